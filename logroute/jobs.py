@@ -19,8 +19,9 @@ from logroute.operators import dimensions as D
 from logroute.operators import logs as L
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job, log_job
+from logroute.plans import reports as REP
 from logroute.sources import raw as R
-from logroute.sources import topics
+from logroute.sources import archive, jdbc, topics
 
 
 def _app_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,3 +302,140 @@ def order_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
         F.col("columns").getItem("user_level").alias("user_level"),
         F.col("columns").getItem("gender").alias("gender"),
     )
+
+
+# ---------------------------------------------------------------- reports
+
+
+def log_split_reconciliation(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """How many messages went to each topic, to rejects, or were re-deliveries."""
+    raw = _app_log(spark, folder)
+    records = L.log_records(raw, tz)
+    acc = L.accepted(records)
+    payload = L.with_payload(L.correct_flags(acc, L.first_visit_days(acc)))
+    return REP.log_split_reconciliation(raw, records, L.fan_out(payload))
+
+
+def daily_active_devices(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Distinct devices and records per event day."""
+    return REP.daily_active_devices(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+
+
+def daily_active_devices_approx(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Estimated distinct devices per event day, for fast dashboards."""
+    return REP.daily_active_devices_approx(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+
+
+def daily_new_visitors(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Devices that remain new visitors, and their records, per event day."""
+    return REP.daily_new_visitors(L.visitor_flags(_app_log(spark, folder), tz))
+
+
+def daily_flag_demotions(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """New-visitor claims lowered to 0 per event day."""
+    return REP.daily_flag_demotions(L.visitor_flags(_app_log(spark, folder), tz))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late events arrive after they happen, per receipt day."""
+    return REP.late_arrival_profile(L.accepted(L.log_records(_app_log(spark, folder))))
+
+
+def app_error_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """App error reports per event day and error code."""
+    return REP.app_error_counts(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+
+
+def page_views_by_page(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Page views per event day and page."""
+    return REP.page_views_by_page(_payload(spark, folder, tz))
+
+
+def start_entry_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """App starts per event day and entry point."""
+    return REP.start_entry_counts(_payload(spark, folder, tz))
+
+
+def display_counts_by_item(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Impressions per event day, item and display type."""
+    return REP.display_counts_by_item(L.display_log(_payload(spark, folder, tz)))
+
+
+def display_item_topk(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """The ten most displayed items of each event day."""
+    return REP.display_item_topk(L.display_log(_payload(spark, folder, tz)))
+
+
+def display_heavy_items_approx(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Items holding at least one percent of a day's impressions."""
+    return REP.display_heavy_items_approx(L.display_log(_payload(spark, folder, tz)))
+
+
+def log_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types seen in the app logs."""
+    return REP.log_field_inventory(_objects(spark, folder))
+
+
+def cdc_route_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, dimension changes, unrouted, rejects and re-deliveries, by sink."""
+    job = _decisions(spark, folder)
+    dims = D.snapshot(C.dimension_rows(job))
+    return REP.cdc_route_reconciliation(R.read_raw(spark, folder, R.DB_CHANGES), job, dims)
+
+
+def unrouted_changes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Source tables and operations that reach the change job without a usable rule."""
+    return REP.unrouted_changes_report(_decisions(spark, folder))
+
+
+def cdc_volume_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily change volume per source table and operation, by outcome."""
+    return REP.cdc_volume_by_table(_decisions(spark, folder))
+
+
+def cdc_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Data fields and JSON types of each source table in the change feed."""
+    return REP.cdc_field_inventory(_changes(spark, folder))
+
+
+# ---------------------------------------------------------------- edges: archive, topics, rules source
+
+
+def raw_log_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every distinct raw line under its receipt day; report each day."""
+    msgs = R.one_per_seq(_app_log(spark, folder))
+    out = session.run_folder(spark, "raw_log_archive")
+    archive.write_archive(msgs, out)
+    return archive.day_report(msgs)
+
+
+def archive_replay(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Rebuild the three log topics from the daily raw archive.
+
+    The archive is written from the raw table first, then read back day by day in
+    line order; each line's position stands in for its arrival order.
+    """
+    out = session.run_folder(spark, "archive_replay")
+    archive.write_archive(R.one_per_seq(_app_log(spark, folder)), out)
+    lines = archive.read_archive(spark, out)
+    replay_raw = lines.select(
+        F.col("line_no").alias("seq"), F.lit(None).cast("timestamp").alias("received_at"), "value"
+    )
+    rows = log_job.log_job_rows(replay_raw, tz)
+    return rows.select(F.col("seq").alias("line_no"), "topic", "pos", "mid", "is_new", "page_id", "value").select(
+        "topic", "line_no", "pos", "mid", "is_new", "page_id", "value"
+    )
+
+
+def topic_sink(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Write the log job's messages to their topics and read back what was written."""
+    msgs = log_job.log_job_rows(_app_log(spark, folder), tz).select("topic", "seq", "pos", "value")
+    out = session.run_folder(spark, "topic_sink")
+    topics.write_folder_topics(msgs, out)
+    back = topics.read_folder_topics(spark, out)
+    return back.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def bind_columns(spark: SparkSession, folder: str, camel: bool = True) -> DataFrame:
+    """Rule rows bound to the typed rule record by (camelCase) column name."""
+    return jdbc.bind_columns(R.read_table(spark, folder, R.RULES), jdbc.RULE_RECORD, camel)
