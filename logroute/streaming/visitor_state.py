@@ -1,0 +1,124 @@
+"""Per-device state of the streaming flag correction.
+
+The state of a device is one text: the day of its first claim to be a new
+visitor.  It never expires.  Within a micro-batch a device's rows arrive in
+chunks and in no particular order, so when the state is still empty the rows of
+the batch are held until the lowest-``seq`` claim is known; once the state is
+set, every chunk is corrected and emitted as it comes.
+
+Besides the corrected records the function emits one *device row* when it sets
+a device's state, so that readers can attach the first claim day to records
+that were emitted before the device ever claimed (their flag is unaffected).
+Rows keyed ``r:<n>`` are rejects routed through the same operator so that one
+query serves all outputs; they pass through untouched and hold no state.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructField, StructType
+
+# The state function runs in Python workers; shipping this module's code with it
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "first_day STRING"
+
+# Columns the correction reads; every other input column passes through.
+KEY = "state_key"
+KIND = "row_kind"
+RECORD = "record"
+DEVICE = "device"
+SEED = "seed"
+
+
+def _correct(pdf: pd.DataFrame, first_day) -> pd.DataFrame:
+    out = pdf.copy()
+    claims = out["is_new_in"] == "1"
+    if first_day is None:
+        demote = pd.Series(False, index=out.index)
+    else:
+        demote = claims & (out["day"] != first_day)
+    out["first_day"] = first_day
+    out["is_new"] = out["is_new_in"].where(~demote, "0")
+    out[KIND] = RECORD
+    return out
+
+
+def _device_row(template: pd.DataFrame, first_day: str, first_seq, columns: list[str]) -> pd.DataFrame:
+    row = {c: None for c in columns}
+    row.update({"mid": template["mid"].iloc[0], "seq": first_seq, "first_day": first_day, "day": first_day})
+    row[KIND] = DEVICE
+    return pd.DataFrame([row], columns=columns)
+
+
+def make_state_function(out_columns: list[str]):
+    """The function for ``applyInPandasWithState`` over rows with ``out_columns``."""
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        state_key = key[0]
+        if state_key is not None and state_key.startswith("r:"):
+            for pdf in pdfs:
+                out = pdf.copy()
+                out["first_day"] = None
+                out["is_new"] = out["is_new_in"]
+                out[KIND] = RECORD
+                yield out[out_columns]
+            return
+        first_day = state.get[0] if state.exists else None
+        if first_day is not None:
+            for pdf in pdfs:
+                pdf = pdf[pdf[KIND] != SEED]
+                if len(pdf):
+                    yield _correct(pdf, first_day)[out_columns]
+            return
+        held = [pdf for pdf in pdfs if len(pdf)]
+        if not held:
+            return
+        rows = pd.concat(held, ignore_index=True)
+        claims = rows[rows["is_new_in"] == "1"]
+        if len(claims):
+            first = claims.loc[claims["seq"].idxmin()]
+            first_day = first["day"]
+            state.update((first_day,))
+            seeded = bool((claims[KIND] == SEED).any() and first[KIND] == SEED)
+            if not seeded:
+                yield _device_row(rows, first_day, first["seq"], out_columns)
+        rows = rows[rows[KIND] != SEED]
+        if len(rows):
+            yield _correct(rows, first_day)[out_columns]
+
+    return fn
+
+
+def with_state_key(parsed: DataFrame, reject_spread: int = 64) -> DataFrame:
+    """Key accepted rows by device and spread rejects over ``reject_spread`` keys."""
+    key = F.when(F.col("reason").isNull(), F.concat(F.lit("m:"), F.col("mid"))).otherwise(
+        F.concat(F.lit("r:"), F.pmod(F.col("seq"), F.lit(reject_spread)).cast("string"))
+    )
+    return parsed.withColumn(KEY, key)
+
+
+def correct_stream(rows: DataFrame) -> DataFrame:
+    """Apply the stateful correction to a streaming frame of parsed rows.
+
+    ``rows`` must carry ``state_key``, ``row_kind``, ``seq``, ``mid``, ``day`` and
+    ``is_new_in``; the output adds ``first_day`` and ``is_new``.
+    """
+    in_cols = rows.columns
+    out_cols = in_cols + ["first_day", "is_new"]
+    typed = rows.select(
+        *in_cols, F.lit(None).cast("string").alias("first_day"), F.lit(None).cast("string").alias("is_new")
+    ).schema
+    # Device rows leave most columns empty, so every output column is nullable.
+    schema = StructType([StructField(f.name, f.dataType, True) for f in typed.fields])
+    return rows.groupBy(KEY).applyInPandasWithState(
+        make_state_function(out_cols), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
