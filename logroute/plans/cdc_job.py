@@ -115,3 +115,15 @@ def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str)
     tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
     write_dimensions(spark, D.snapshot(C.dimension_rows(job)), tables)
     return job
+
+
+def write_decisions_partitioned(job: DataFrame, path: str) -> None:
+    """Write one micro-batch's decisions into its own ``batch=<id>`` partitions."""
+    cols = [c for c in job.columns if c != "pruned_map"]
+    out = job.select(*cols, F.to_json("pruned_map").alias("pruned"))
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", "route")
+        .parquet(path)
+    )

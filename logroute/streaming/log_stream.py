@@ -143,3 +143,107 @@ def read_flags(spark: SparkSession, out: str) -> DataFrame:
     return records.join(devices, "mid", "left").select(
         "seq", "mid", "ts", "day", "is_new_in", F.col("_fd").alias("first_day"), "is_new"
     )
+
+
+# ---------------------------------------------------------------- live dashboard
+
+
+def daily_counts_batch(root: str):
+    """``foreachBatch`` merging one batch's new-visitor counts into the stored table.
+
+    Version ``v=<id>`` is the previous version plus this batch's increments: new
+    devices counted on their first claim day, new records on their event day.
+    A replayed batch is rebuilt from the version before it.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        is_device = F.col(VS.KIND) == VS.DEVICE
+        new_record = (F.col(VS.KIND) == VS.RECORD) & F.col("reason").isNull() & (F.col("is_new") == "1")
+        day = F.when(is_device, F.col("first_day")).otherwise(F.col("day"))
+        inc = batch.groupBy(day.alias("day")).agg(
+            F.count(F.when(is_device, F.lit(1))).alias("d_devices"),
+            F.count(F.when(new_record, F.lit(1))).alias("d_records"),
+        )
+        prev = _previous_counts(spark, root, batch_id)
+        merged = prev.join(inc, "day", "full").select(
+            "day",
+            (F.coalesce(F.col("new_devices"), F.lit(0)) + F.coalesce(F.col("d_devices"), F.lit(0))).alias("new_devices"),
+            (F.coalesce(F.col("new_records"), F.lit(0)) + F.coalesce(F.col("d_records"), F.lit(0))).alias("new_records"),
+        )
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+    return run
+
+
+def _previous_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    empty = spark.createDataFrame([], "day STRING, new_devices BIGINT, new_records BIGINT")
+    try:
+        versions = spark.read.parquet(root).select("v").distinct()
+    except Exception:
+        return empty
+    if before is not None:
+        versions = versions.filter(F.col("v") < before)
+    latest = versions.agg(F.max("v")).first()[0]
+    if latest is None:
+        return empty
+    return spark.read.parquet(f"{root}/v={latest}")
+
+
+def start_daily_new_visitors(
+    raw_stream: DataFrame, root: str, checkpoint: str, tz: str = "UTC", trigger: dict | None = None
+) -> StreamingQuery:
+    corrected = VS.correct_stream(parsed_rows(raw_stream, tz))
+    writer = corrected.writeStream.foreachBatch(daily_counts_batch(root)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+
+
+def read_daily_new_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored per-day counts as of the last committed batch."""
+    counts = _previous_counts(spark, root)
+    return counts.filter(F.col("new_records") > 0).select(
+        "day", F.col("new_devices").cast("bigint"), F.col("new_records").cast("bigint")
+    )
+
+
+# ---------------------------------------------------------------- batch-to-stream handover
+
+
+def seed_rows(first_days: DataFrame, template: DataFrame) -> DataFrame:
+    """Device state saved by a batch run, as rows the state operator takes in.
+
+    Each device's first claim becomes a claim row of kind ``seed`` keyed like its
+    records; the operator adopts it as the device's state and emits nothing for it.
+    """
+    cols = []
+    fields = {f.name: f.dataType for f in template.schema.fields}
+    given = {
+        "seq": F.col("first_seq"),
+        "mid": F.col("mid"),
+        "day": F.col("first_day"),
+        "is_new_in": F.lit("1"),
+        VS.KEY: F.concat(F.lit("m:"), F.col("mid")),
+        VS.KIND: F.lit(VS.SEED),
+    }
+    for name, dtype in fields.items():
+        cols.append((given.get(name, F.lit(None))).cast(dtype).alias(name))
+    return first_days.select(*cols)
+
+
+def start_log_job_from_state(
+    raw_stream: DataFrame,
+    seed_stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    tz: str = "UTC",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The log job continuing from device state saved by a batch run.
+
+    ``seed_stream`` streams the saved state (see ``seed_rows``); it is unioned
+    with the parsed records ahead of the state operator.
+    """
+    rows = parsed_rows(raw_stream, tz)
+    corrected = VS.correct_stream(rows.unionByName(seed_stream.select(*rows.columns)))
+    writer = corrected.writeStream.foreachBatch(write_batch(out)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
