@@ -52,9 +52,8 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         .when(F.col("data").isNull(), F.lit("no_data"))
         .when(~F.coalesce(has_value, F.lit(False)), F.lit("empty_data"))
     )
-    return out.withColumn("reason", reason).withColumn("kept", F.col("ok") & F.col("reason").isNull()).drop(
-        "_table_is_string"
-    )
+    checked = out.withColumn("reason", reason).withColumn("kept", F.col("ok") & F.col("reason").isNull())
+    return J.materialize(checked.drop("_table_is_string"))
 
 
 def clean(changes: DataFrame) -> DataFrame:

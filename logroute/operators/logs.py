@@ -78,7 +78,7 @@ def parse_app_log(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     )
     is_start = F.coalesce(F.col("start_size") > 0, F.lit(False))
     out = out.withColumn("is_start", is_start).withColumn("day", event_day("ts", tz))
-    return out.withColumn("reason", reject_reason())
+    return J.materialize(out.withColumn("reason", reject_reason()))
 
 
 def reject_reason() -> Column:
