@@ -99,10 +99,15 @@ def log_records(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     """Parsed app-log messages, one row per ``seq`` (re-deliveries dropped).
 
     The parse runs before the de-duplicating shuffle, so each message is parsed
-    once and every later branch (rejects, device state, split) reads the same
-    shuffle output.
+    once.  The generator above the de-duplication keeps every later branch's
+    filters (accepted, rejected, claims) above the shuffle, so all branches share
+    one exchange and the raw table is scanned and parsed once per job.
     """
-    return parse_app_log(raw, tz).distinct()
+    parsed = parse_app_log(raw, tz)
+    # Grouping on the columns in their own order (rather than ``distinct``) keeps
+    # the exchange identical in every branch, so Spark reuses it.
+    once = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
+    return J.materialize(once)
 
 
 def accepted(records: DataFrame) -> DataFrame:
