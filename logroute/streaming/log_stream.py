@@ -118,8 +118,16 @@ def start_log_job(
     return writer.start()
 
 
+# Stored layout of the job's outputs; ``batch`` and ``topic`` are folder partitions.
+OUTPUT_SCHEMA = (
+    "seq BIGINT, pos INT, mid STRING, is_new STRING, page_id STRING, value STRING, received_at TIMESTAMP, "
+    "reason STRING, ts BIGINT, day STRING, is_new_in STRING, first_day STRING, batch INT, topic STRING"
+)
+
+
 def read_outputs(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    """Everything the job stored under ``out`` (empty when no batch wrote rows)."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out)
 
 
 def read_topics(spark: SparkSession, out: str) -> DataFrame:
