@@ -46,7 +46,7 @@ def test_golden_visitor_flags(spark):
     assert shanghai[11] == "0"
 
 
-def test_contract_example_order(spark):
+def test_example_order_of_claims(spark):
     # One made-up device claiming on 2, 3, 1 and 2 March, in that arrival order.
     days = [1772409600000, 1772496000000, 1772323200000, 1772409600001]
     values = [json.dumps({"common": _common("x", "1"), "ts": t}) for t in days]
