@@ -60,8 +60,12 @@ def as_array(v: Column | str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
-    """True when ``v`` is a JSON object, False otherwise (including missing)."""
-    return F.coalesce(as_object(v).isNotNull(), F.lit(False))
+    """True when ``v`` is a JSON object, False otherwise (including missing).
+
+    Read from the value's type rather than by converting it to a map, which would
+    copy every field.
+    """
+    return F.coalesce(F.schema_of_variant(_c(v)).startswith("OBJECT"), F.lit(False))
 
 
 def json_type(v: Column | str) -> Column:
