@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # JSON white space under RFC 8259: space, horizontal tab, line feed, carriage return.
 _JSON_SPACE = "[ \\t\\n\\r]*"
 
-# Integer kinds that schema_of_variant reports for JSON integers.
-_INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -62,10 +59,10 @@ def as_array(v: Column | str) -> Column:
 def is_object(v: Column | str) -> Column:
     """True when ``v`` is a JSON object, False otherwise (including missing).
 
-    Read from the value's type rather than by converting it to a map, which would
-    copy every field.
+    Any object converts to the empty struct and nothing else does; unlike a
+    conversion to a map this copies no field.
     """
-    return F.coalesce(F.schema_of_variant(_c(v)).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.try_variant_get(_c(v), "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def json_type(v: Column | str) -> Column:
@@ -89,12 +86,14 @@ def json_type(v: Column | str) -> Column:
 def text(v: Column | str) -> Column:
     """A scalar as text: a string as written, a number or boolean as its JSON text.
 
-    NULL for JSON null, objects, arrays and missing values.
+    NULL for JSON null, objects, arrays and missing values.  Objects and arrays
+    come out of the string conversion as JSON text, so only text that starts
+    like one has its type looked up.
     """
     v = _c(v)
-    kind = F.schema_of_variant(v)
-    scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    return F.when(scalar, F.try_variant_get(v, "$", "string"))
+    s = F.try_variant_get(v, "$", "string")
+    looks_nested = s.substr(1, 1).isin("{", "[")
+    return F.when(looks_nested, F.when(F.schema_of_variant(v) == "STRING", s)).otherwise(s)
 
 
 def integer(v: Column | str, digit_strings: bool = False) -> Column:
@@ -104,11 +103,12 @@ def integer(v: Column | str, digit_strings: bool = False) -> Column:
     (``"1772693591287"``); a sign, spaces or a fraction never do.
     """
     v = _c(v)
-    kind = F.schema_of_variant(v)
-    out = F.when(kind.isin(*_INT_KINDS), F.try_variant_get(v, "$", "bigint"))
+    # The JSON text of a scalar tells an integer literal (-12) from a string ("12")
+    # and from a fraction or exponent (1.5, 1e3), which never count.
+    j = F.to_json(v)
+    out = F.when(F.regexp_like(j, F.lit("^-?[0-9]+$")), F.try_variant_get(v, "$", "bigint"))
     if digit_strings:
-        s = F.try_variant_get(v, "$", "string")
-        out = out.when((kind == "STRING") & F.regexp_like(s, F.lit("^[0-9]+$")), s.try_cast("bigint"))
+        out = out.when(F.regexp_like(j, F.lit('^"[0-9]+"$')), F.try_variant_get(v, "$", "string").try_cast("bigint"))
     return out
 
 

@@ -34,33 +34,66 @@ def snapshot_as_of(dim_rows: DataFrame, at) -> DataFrame:
     return snapshot(dim_rows.filter(F.col("received_at") <= at_col))
 
 
-def history(dim_rows: DataFrame) -> DataFrame:
+def history(dim_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every version of every key with the receipt period it was current.
 
     Columns: ``sink_table, pk, version, seq, valid_from, valid_to,
     ended_by_delete, columns``.  A non-delete change starts a version; the key's
     next applied change (of any kind) ends it.
+
+    No task holds all changes of one key: rows are range-partitioned on (table,
+    key, seq), so a key changed very often spans several partitions.  Each
+    (partition, key) segment computes its own next-change and version counts;
+    a table with one row per segment then carries the first change of the next
+    segment and the versions of earlier segments across partition boundaries.
     """
-    w = Window.partitionBy("sink_table", "pk").orderBy("seq")
-    nxt = dim_rows.select(
-        "sink_table",
-        "pk",
+    spark = dim_rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_version = ~F.coalesce(F.col("op") == DELETE, F.lit(False))
+    ranged = (
+        dim_rows.select("sink_table", "pk", "seq", "received_at", "op", "columns")
+        .repartitionByRange(n, "sink_table", "pk", "seq")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_v", is_version.cast("int"))
+    )
+    seg = ["_part", "sink_table", "pk"]
+    w = Window.partitionBy(*seg).orderBy("seq")
+    rows = ranged.select(
+        *seg,
         "seq",
         "received_at",
         "op",
         "columns",
-        F.lead("received_at").over(w).alias("valid_to"),
+        "_v",
+        F.lead("received_at").over(w).alias("_next_recv"),
         F.lead("op").over(w).alias("_next_op"),
+        F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_seg_version"),
+    )
+    segments = ranged.groupBy(*seg).agg(
+        F.min_by("received_at", "seq").alias("_first_recv"),
+        F.min_by("op", "seq").alias("_first_op"),
+        F.sum("_v").alias("_seg_versions"),
+    )
+    kw = Window.partitionBy("sink_table", "pk").orderBy("_part")
+    segments = segments.select(
+        *seg,
+        F.lead("_first_recv").over(kw).alias("_after_recv"),
+        F.lead("_first_op").over(kw).alias("_after_op"),
+        F.coalesce(F.sum("_seg_versions").over(kw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_offset"
+        ),
     )
-    versions = nxt.filter(~F.coalesce(F.col("op") == DELETE, F.lit(False)))
-    wv = Window.partitionBy("sink_table", "pk").orderBy("seq")
-    return versions.select(
+    joined = rows.filter(F.col("_v") == 1).join(segments, seg)
+    last_in_segment = F.col("_next_recv").isNull()
+    valid_to = F.when(last_in_segment, F.col("_after_recv")).otherwise(F.col("_next_recv"))
+    next_op = F.when(last_in_segment, F.col("_after_op")).otherwise(F.col("_next_op"))
+    return joined.select(
         "sink_table",
         "pk",
-        F.row_number().over(wv).cast("int").alias("version"),
+        (F.col("_offset") + F.col("_seg_version")).cast("int").alias("version"),
         "seq",
         F.col("received_at").alias("valid_from"),
-        "valid_to",
-        F.coalesce(F.col("_next_op") == DELETE, F.lit(False)).alias("ended_by_delete"),
+        valid_to.alias("valid_to"),
+        F.coalesce(next_op == DELETE, F.lit(False)).alias("ended_by_delete"),
         "columns",
     )

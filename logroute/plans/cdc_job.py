@@ -66,7 +66,13 @@ def provision(spark: SparkSession, specs: DataFrame, root: str) -> list[dict]:
         schema = ", ".join(["pk STRING", "last_seq BIGINT"] + [f"`{c}` STRING" for c in cols] + ["bucket INT"])
         path = f"{root.rstrip('/')}/{name}"
         empty = spark.createDataFrame([], schema)
-        empty.write.mode("ignore").partitionBy("bucket").option("extend", row["extend"]).parquet(path)
+        empty.write.mode("ignore").partitionBy("bucket").parquet(path)
+        # The key, the columns and the opaque creation suffix are kept beside the
+        # data as table metadata (readers skip folders starting with "_").
+        spec = spark.createDataFrame(
+            [(name, row["pk"], cols, row["extend"])], "sink_table STRING, pk STRING, columns ARRAY<STRING>, extend STRING"
+        )
+        spec.coalesce(1).write.mode("ignore").json(f"{path}/_table")
         made.append({"sink_table": name, "pk": row["pk"], "columns": cols, "extend": row["extend"], "path": path})
     return made
 

@@ -34,13 +34,20 @@ def log_job_rows(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     return L.fan_out(payload)
 
 
-def run_log_job(spark: SparkSession, raw: DataFrame, out: str, tz: str = "UTC") -> DataFrame:
+class MalformedMessages(ValueError):
+    """Raised by a strict run when any message fails validation."""
+
+
+def run_log_job(spark: SparkSession, raw: DataFrame, out: str, tz: str = "UTC", strict: bool = False) -> DataFrame:
     """Run the job once and write its outputs under ``out``.
 
     The three topics and the quarantine are written by one Spark job into one
     dataset partitioned by ``topic`` (the quarantine is the ``log_rejects``
     partition), so the raw table is read and parsed once.  The write commits as a
     whole.  Returns the delivered messages read back from the topic folders.
+
+    With ``strict`` the job fails instead of quarantining: after the write, any
+    quarantined message raises ``MalformedMessages`` with the first reasons.
     """
     payload, rejects = flagged_payload(raw, tz)
     delivered = L.fan_out(payload).select(
@@ -53,6 +60,10 @@ def run_log_job(spark: SparkSession, raw: DataFrame, out: str, tz: str = "UTC")
         F.lit(None).cast("string").alias("page_id"), "value", "received_at", "reason",
     )
     topics.write_folder_topics(delivered.unionByName(quarantined), out)
+    if strict:
+        bad = read_quarantine(spark, out).groupBy("reason").count().collect()
+        if bad:
+            raise MalformedMessages("messages failed validation: " + ", ".join(f"{r[0]}={r[1]}" for r in bad))
     return read_log_job(spark, out)
 
 

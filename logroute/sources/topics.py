@@ -124,3 +124,18 @@ def _first_start(spark: SparkSession, checkpoint: str) -> str:
         now = spark.sql("select cast(current_timestamp() as string)").first()[0]
         spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("ignore").text(marker)
         return spark.read.text(marker).first()[0]
+
+
+def console_sink(df: DataFrame, label: str, checkpoint: str | None = None, trigger: dict | None = None):
+    """Print a stream's rows with a ``label`` column (page, start, display, ...).
+
+    For watching a job by eye; returns the started query.
+    """
+    writer = df.select(F.lit(label).alias("label"), *df.columns).writeStream.format("console").option(
+        "truncate", "false"
+    )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

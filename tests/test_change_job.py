@@ -172,3 +172,37 @@ def test_matches_reference_sql(spark, data_dir, which, name, sql):
     expected = _duck(data_dir, which).execute(sql).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert _norm(got) == _norm(expected)
+
+
+def _history_by_window(dim_rows):
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("sink_table", "pk").orderBy("seq")
+    nxt = dim_rows.select(
+        "*", F.lead("received_at").over(w).alias("valid_to"), F.lead("op").over(w).alias("_n")
+    ).filter(F.col("op") != "delete")
+    return nxt.select(
+        "sink_table", "pk", F.row_number().over(w).cast("int").alias("version"), "seq",
+        F.col("received_at").alias("valid_from"), "valid_to",
+        F.coalesce(F.col("_n") == "delete", F.lit(False)).alias("ended_by_delete"), F.to_json("columns").alias("c"),
+    )
+
+
+def test_history_splits_hot_keys_exactly(spark):
+    # Made-up change history: key "hot" has most changes, with deletes and repeats.
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 5 else f"k{i % 7}"
+        op = "delete" if i % 11 == 0 else ("insert" if i % 3 else "update")
+        rows.append(("dim_x", key, i + 1, base + dt.timedelta(seconds=i), op, {"id": key, "n": str(i)}))
+    dim_rows = spark.createDataFrame(
+        rows, "sink_table STRING, pk STRING, seq BIGINT, received_at TIMESTAMP, op STRING, columns MAP<STRING,STRING>"
+    )
+    got = D.history(dim_rows, partitions=7).withColumn("c", F.to_json("columns")).drop("columns")
+    expected = _history_by_window(dim_rows)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    current = got.filter(F.col("valid_to").isNull()).select("sink_table", "pk", F.col("seq").alias("last_seq"))
+    snap = D.snapshot(dim_rows).select("sink_table", "pk", "last_seq")
+    assert current.exceptAll(snap).count() == 0 and snap.exceptAll(current).count() == 0
