@@ -30,8 +30,10 @@ def write_archive(messages: DataFrame, root: str, partitions: int | None = None)
     other days are left alone.
     """
     lines = archive_lines(messages)
-    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartitionByRange(n, "seq").sortWithinPartitions("seq")
+    # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions,
+    # which adaptive execution coalesces to the data's size.
+    ranged = lines.repartitionByRange(partitions, "seq") if partitions else lines.repartitionByRange("seq")
+    ordered = ranged.sortWithinPartitions("seq")
     (
         ordered.select("dt", "line")
         .write.mode("overwrite")

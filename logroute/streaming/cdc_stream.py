@@ -29,6 +29,7 @@ from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job
+from logroute.streaming import commits
 from logroute.streaming.log_stream import SERVICE_TRIGGER, distinct_arrivals
 
 DIM_SCHEMA = "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT, op STRING"
@@ -109,11 +110,14 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if commits.is_done(spark, root, batch_id):
+            return
         rules = rules_reader()
         decisions = C.job_rows(C.parse_changes(batch), rules).withColumn("batch", F.lit(batch_id))
         cdc_job.write_decisions_partitioned(decisions, f"{root}/decisions")
         if not _exists(spark, f"{root}/decisions/batch={batch_id}"):
-            return  # an empty micro-batch: nothing to route
+            commits.mark_done(spark, root, batch_id)
+            return
         job = cdc_job.read_decisions(spark, f"{root}/decisions/batch={batch_id}")
         facts = cdc_job.fact_messages(job).withColumn("batch", F.lit(batch_id))
         (
@@ -125,6 +129,7 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
         )
         cdc_job.provision(spark, RU.dim_table_specs(rules), f"{root}/tables")
         upsert_dimensions(spark, root, C.dimension_rows(job), batch_id)
+        commits.mark_done(spark, root, batch_id)
 
     return run
 

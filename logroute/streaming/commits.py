@@ -1,0 +1,30 @@
+"""Completion markers for ``foreachBatch`` writers.
+
+A micro-batch replayed after a failure is skipped when its marker exists: its
+outputs were all written and published, and rewriting them would only pull
+files from under readers.  A batch that failed part-way has no marker and is
+written again, over its own partitions only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _path(spark: SparkSession, root: str, batch_id: int):
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_batches/{batch_id}")
+
+
+def _fs(spark: SparkSession, path):
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    p = _path(spark, root, batch_id)
+    return _fs(spark, p).exists(p)
+
+
+def mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
+    p = _path(spark, root, batch_id)
+    _fs(spark, p).create(p, True).close()

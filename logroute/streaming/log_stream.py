@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.operators import logs as L
+from logroute.streaming import commits
 from logroute.streaming import visitor_state as VS
 
 QUARANTINE = "log_rejects"
@@ -89,6 +90,8 @@ def write_batch(out: str):
     """The ``foreachBatch`` writer: one job, partitions of this batch only."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if commits.is_done(batch.sparkSession, out, batch_id):
+            return
         rows = messages(batch).withColumn("batch", F.lit(batch_id))
         (
             rows.sortWithinPartitions("topic", "seq")
@@ -97,6 +100,7 @@ def write_batch(out: str):
             .partitionBy("batch", "topic")
             .parquet(out)
         )
+        commits.mark_done(batch.sparkSession, out, batch_id)
 
     return write
 
@@ -166,6 +170,8 @@ def daily_counts_batch(root: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if commits.is_done(spark, root, batch_id):
+            return
         is_device = F.col(VS.KIND) == VS.DEVICE
         new_record = (F.col(VS.KIND) == VS.RECORD) & F.col("reason").isNull() & (F.col("is_new") == "1")
         day = F.when(is_device, F.col("first_day")).otherwise(F.col("day"))
@@ -180,6 +186,7 @@ def daily_counts_batch(root: str):
             (F.coalesce(F.col("new_records"), F.lit(0)) + F.coalesce(F.col("d_records"), F.lit(0))).alias("new_records"),
         )
         merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        commits.mark_done(spark, root, batch_id)
 
     return run
 
