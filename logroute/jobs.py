@@ -233,18 +233,28 @@ def cdc_fact_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_rule_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Each clean change's live rule (saved by its receipt) beside its static rule."""
+    """Each clean change's live rule (saved by its receipt) beside its static rule.
+
+    Both lookups are broadcast joins chained on the same rows, so the change feed
+    is read once and never shuffled for the comparison.
+    """
     rules = _rules(spark, folder)
-    ch = _changes(spark, folder)
-    live = C.route_live(ch, rules).select(
-        "seq", "table_name", "op",
+    live = C.route_live(_changes(spark, folder), rules).select(
+        "seq", "table_name", "op", "received_at", "data",
         F.col("rule_seq").alias("live_rule_seq"),
         F.col("sink_type").alias("live_sink_type"),
         F.col("sink_table").alias("live_sink_table"),
     )
-    static = C.route_static(ch, rules).select("seq", F.col("rule_seq").alias("static_rule_seq"))
-    both = live.join(static, "seq")
-    return both.withColumn("changed", ~F.col("live_rule_seq").eqNullSafe(F.col("static_rule_seq")))
+    static = RU.materialized(RU.static_routes(rules)).select(
+        F.col("source_table").alias("_s_src"), F.col("operate_type").alias("_s_op"),
+        F.col("rule_seq").alias("static_rule_seq"),
+    )
+    cond = (F.col("table_name") == F.col("_s_src")) & (F.col("op") == F.col("_s_op"))
+    both = live.join(RU.small_side(static, static.count()), cond, "left")
+    return both.select(
+        "seq", "table_name", "op", "live_rule_seq", "live_sink_type", "live_sink_table", "static_rule_seq",
+        (~F.col("live_rule_seq").eqNullSafe(F.col("static_rule_seq"))).alias("changed"),
+    )
 
 
 def cdc_job_batch(spark: SparkSession, folder: str) -> DataFrame:

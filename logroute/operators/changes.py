@@ -78,13 +78,13 @@ def _match(changes: DataFrame, routes: DataFrame, n_route_rows: int, timed: bool
 
 def route_static(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Clean changes with the rule of ``routing_rules`` (all rules, any save time)."""
-    routes = RU.static_routes(rules)
+    routes = RU.materialized(RU.static_routes(rules))
     return _match(clean(changes), routes, routes.count(), timed=False)
 
 
 def route_live(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Clean changes with the rule in force at their receipt time."""
-    routes = RU.epoch_routes(rules)
+    routes = RU.materialized(RU.epoch_routes(rules))
     return _match(clean(changes), routes, routes.count(), timed=True)
 
 
@@ -131,7 +131,7 @@ def job_rows(changes: DataFrame, rules: DataFrame) -> DataFrame:
     their save time on (never retroactively).  Every record, dirty or not, passes
     one broadcast lookup, so the records are read once and never shuffled here.
     """
-    routes = RU.epoch_routes(rules)
+    routes = RU.materialized(RU.epoch_routes(rules))
     routed = _match(changes, routes, routes.count(), timed=True)
     rule_side = side(F.col("sink_type"))
     has_spec = F.coalesce(F.col("spec_valid"), F.lit(False))

@@ -168,6 +168,20 @@ def static_routes(rules: DataFrame) -> DataFrame:
     return best.join(specs, "sink_table", "left").select("rule_key", *RULE_COLUMNS, "spec_valid", "spec_pk", "spec_columns")
 
 
+def materialized(routes: DataFrame) -> DataFrame:
+    """Compute a derived rule table once and cut its lineage.
+
+    The rule side is tiny but its plan (epochs, specs, de-duplication) is deep;
+    checkpointing it into the session's checkpoint folder means the size check,
+    the broadcast and every later use read a few stored rows instead of
+    re-running that plan.
+    """
+    from logroute.session import checkpoint_root
+
+    checkpoint_root(routes.sparkSession)
+    return routes.checkpoint(eager=True)
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``BROADCAST_RULE_ROWS`` rows."""
     return F.broadcast(df) if rows <= BROADCAST_RULE_ROWS else df

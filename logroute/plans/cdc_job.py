@@ -112,6 +112,7 @@ def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str)
     """Backfill: decide every record, write topics, dimension tables and quarantine.
 
     Layout under ``out``: ``decisions/route=...``, ``topics/topic=...``,
+    ``dim_snapshot/sink_table=...`` (current rows, all tables), the typed tables
     ``dim/<sink_table>/bucket=...`` and ``quarantine``.  Returns the decisions.
     """
     write_decisions(decisions(raw, rules), f"{out}/decisions")
@@ -119,7 +120,11 @@ def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str)
     topics.write_folder_topics(fact_messages(job), f"{out}/topics")
     C.rejects(job).write.mode("overwrite").parquet(f"{out}/quarantine")
     tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
-    write_dimensions(spark, D.snapshot(C.dimension_rows(job)), tables)
+    # One aggregation for all tables, staged by table; each typed table then
+    # reads only its own partition.
+    D.snapshot(C.dimension_rows(job)).write.mode("overwrite").partitionBy("sink_table").parquet(f"{out}/dim_snapshot")
+    snapshot = spark.read.parquet(f"{out}/dim_snapshot")
+    write_dimensions(spark, snapshot, tables)
     return job
 
 

@@ -206,3 +206,24 @@ def test_history_splits_hot_keys_exactly(spark):
     current = got.filter(F.col("valid_to").isNull()).select("sink_table", "pk", F.col("seq").alias("last_seq"))
     snap = D.snapshot(dim_rows).select("sink_table", "pk", "last_seq")
     assert current.exceptAll(snap).count() == 0 and snap.exceptAll(current).count() == 0
+
+
+def test_batch_job_stores_dimension_tables(spark, sf001):
+    import tempfile
+
+    from logroute.plans import cdc_job
+
+    raw = spark.read.parquet(os.path.join(sf001, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    rules = spark.read.parquet(os.path.join(sf001, "table_process.parquet")).select(*RU.RULE_COLUMNS)
+    out = tempfile.mkdtemp(prefix="cdc-batch-")
+    job = cdc_job.run_cdc_job(spark, raw, rules, out)
+    tables = cdc_job.provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
+    stored = cdc_job.read_dimensions(spark, tables).withColumn("columns", F.to_json("columns"))
+    expected = D.snapshot(C.dimension_rows(job)).withColumn("columns", F.to_json("columns"))
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+    facts = spark.read.parquet(f"{out}/topics")
+    assert facts.count() == job.filter(F.col("route") == "fact").count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == job.filter(F.col("route") == "reject").count()
+    spec = spark.read.json(f"{out}/dim/dim_sku_info/_table").first()
+    assert spec.extend.strip() == "SALT_BUCKETS = 3" and spec.pk == "id"
