@@ -449,3 +449,13 @@ def topic_sink(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 def bind_columns(spark: SparkSession, folder: str, camel: bool = True) -> DataFrame:
     """Rule rows bound to the typed rule record by (camelCase) column name."""
     return jdbc.bind_columns(R.read_table(spark, folder, R.RULES), jdbc.RULE_RECORD, camel)
+
+
+def page_transitions(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Moves between pages per event day, from the page log."""
+    return REP.page_transitions(_payload(spark, folder, tz))
+
+
+def new_visitor_retention(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Devices of each first-visit day that are active on each later day."""
+    return REP.new_visitor_retention(L.visitor_flags(_app_log(spark, folder), tz))

@@ -272,3 +272,32 @@ def cdc_field_inventory(changes: DataFrame) -> DataFrame:
     return fields.groupBy("table_name", "field", J.json_type("v").alias("json_type")).agg(
         F.count(F.lit(1)).alias("changes")
     )
+
+
+def page_transitions(payload: DataFrame) -> DataFrame:
+    """Per event day, how often visitors moved from one page to another.
+
+    ``day, last_page_id, page_id, moves, devices`` over page-log records with a
+    page id; a null ``last_page_id`` is an entry into the page flow.
+    """
+    pages = payload.filter(~F.col("is_start") & F.col("page_id").isNotNull() & F.col("day").isNotNull())
+    return pages.groupBy("day", "last_page_id", "page_id").agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("mid").alias("devices")
+    )
+
+
+def new_visitor_retention(flags: DataFrame) -> DataFrame:
+    """For each first-visit day, how many of its new devices are active on each
+    day from then on: ``first_day, day, days_after, devices``.
+
+    Active days are folded to one row per (device, day) first, so a device with
+    many records costs one row per day it was seen.
+    """
+    active = flags.filter(F.col("first_day").isNotNull() & F.col("day").isNotNull()).select(
+        "mid", "first_day", "day"
+    ).distinct()
+    later = active.filter(F.col("day") >= F.col("first_day"))
+    days_after = F.datediff(F.to_date("day", "yyyyMMdd"), F.to_date("first_day", "yyyyMMdd"))
+    return later.groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("devices")).select(
+        "first_day", "day", days_after.alias("days_after"), "devices"
+    )

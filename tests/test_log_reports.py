@@ -77,3 +77,36 @@ def test_daily_new_visitors_and_demotions(spark, case):
         for r in jobs.daily_flag_demotions(spark, folder).collect()
     }
     assert got_dem == {k: (v[0], v[1], len(v[2]), v[3]) for k, v in dem.items()}
+
+
+def test_page_transitions_and_retention(spark, case, data_dir):
+    import json
+
+    folder, (flags, _, accepted) = case
+    raw = spark.read.parquet(os.path.join(folder, "app_log_raw.parquet")).select("seq", "value")
+    docs = {}
+    for r in raw.collect():
+        docs.setdefault(r.seq, r.value)
+    moves = defaultdict(lambda: [0, set()])
+    for seq, f in accepted.items():
+        if f["is_start"] or f["day"] is None:
+            continue
+        page = json.loads(docs[seq]).get("page")
+        page = page if isinstance(page, dict) else {}
+        pid = page.get("page_id")
+        if not isinstance(pid, str):
+            continue
+        last = page.get("last_page_id")
+        last = last if isinstance(last, str) else None
+        m = moves[(f["day"], last, pid)]
+        m[0] += 1
+        m[1].add(f["mid"])
+    got = {(r.day, r.last_page_id, r.page_id): (r.moves, r.devices) for r in jobs.page_transitions(spark, folder).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in moves.items()}
+
+    active = defaultdict(set)
+    for mid, ts, day, is_new_in, first_day, is_new in flags.values():
+        if first_day is not None and day is not None and day >= first_day:
+            active[(first_day, day)].add(mid)
+    got_ret = {(r.first_day, r.day): r.devices for r in jobs.new_visitor_retention(spark, folder).collect()}
+    assert got_ret == {k: len(v) for k, v in active.items()}
