@@ -34,31 +34,28 @@ def snapshot_as_of(dim_rows: DataFrame, at) -> DataFrame:
     return snapshot(dim_rows.filter(F.col("received_at") <= at_col))
 
 
-def history(dim_rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def history(dim_rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Every version of every key with the receipt period it was current.
 
     Columns: ``sink_table, pk, version, seq, valid_from, valid_to,
     ended_by_delete, columns``.  A non-delete change starts a version; the key's
     next applied change (of any kind) ends it.
 
-    No task holds all changes of one key: rows are range-partitioned on (table,
-    key, seq), so a key changed very often spans several partitions.  Each
-    (partition, key) segment computes its own next-change and version counts;
-    a table with one row per segment then carries the first change of the next
-    segment and the versions of earlier segments across partition boundaries.
+    No task holds all changes of one key: changes are cut into segments by key
+    and receipt-time chunk (``chunk_seconds``; arrival order follows receipt time,
+    so chunks follow ``seq``).  Each segment computes its own next-change and
+    version counts; a table with one row per segment then carries the first
+    change of the next segment and the versions of earlier segments across the
+    cuts.  The cut is a pure function of each row, so every use of it agrees.
     """
-    spark = dim_rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_version = ~F.coalesce(F.col("op") == DELETE, F.lit(False))
-    ranged = (
-        dim_rows.select("sink_table", "pk", "seq", "received_at", "op", "columns")
-        .repartitionByRange(n, "sink_table", "pk", "seq")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_v", is_version.cast("int"))
-    )
-    seg = ["_part", "sink_table", "pk"]
+    chunk = F.floor(F.unix_seconds("received_at") / F.lit(chunk_seconds)).cast("bigint")
+    cut = dim_rows.select("sink_table", "pk", "seq", "received_at", "op", "columns").withColumn(
+        "_chunk", chunk
+    ).withColumn("_v", is_version.cast("int"))
+    seg = ["sink_table", "pk", "_chunk"]
     w = Window.partitionBy(*seg).orderBy("seq")
-    rows = ranged.select(
+    rows = cut.select(
         *seg,
         "seq",
         "received_at",
@@ -69,12 +66,12 @@ def history(dim_rows: DataFrame, partitions: int | None = None) -> DataFrame:
         F.lead("op").over(w).alias("_next_op"),
         F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_seg_version"),
     )
-    segments = ranged.groupBy(*seg).agg(
+    segments = cut.groupBy(*seg).agg(
         F.min_by("received_at", "seq").alias("_first_recv"),
         F.min_by("op", "seq").alias("_first_op"),
         F.sum("_v").alias("_seg_versions"),
     )
-    kw = Window.partitionBy("sink_table", "pk").orderBy("_part")
+    kw = Window.partitionBy("sink_table", "pk").orderBy("_chunk")
     segments = segments.select(
         *seg,
         F.lead("_first_recv").over(kw).alias("_after_recv"),

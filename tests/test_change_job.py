@@ -189,6 +189,7 @@ def _history_by_window(dim_rows):
 
 
 def test_history_splits_hot_keys_exactly(spark):
+    # The hot key's 320 changes fall into about 30 receipt-time chunks.
     # Made-up change history: key "hot" has most changes, with deletes and repeats.
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = []
@@ -199,7 +200,7 @@ def test_history_splits_hot_keys_exactly(spark):
     dim_rows = spark.createDataFrame(
         rows, "sink_table STRING, pk STRING, seq BIGINT, received_at TIMESTAMP, op STRING, columns MAP<STRING,STRING>"
     )
-    got = D.history(dim_rows, partitions=7).withColumn("c", F.to_json("columns")).drop("columns")
+    got = D.history(dim_rows, chunk_seconds=13).withColumn("c", F.to_json("columns")).drop("columns")
     expected = _history_by_window(dim_rows)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -227,3 +228,13 @@ def test_batch_job_stores_dimension_tables(spark, sf001):
     assert quarantine.count() == job.filter(F.col("route") == "reject").count()
     spec = spark.read.json(f"{out}/dim/dim_sku_info/_table").first()
     assert spec.extend.strip() == "SALT_BUCKETS = 3" and spec.pk == "id"
+
+
+def test_history_matches_window_on_table(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    rules = spark.read.parquet(os.path.join(sf001, "table_process.parquet")).select(*RU.RULE_COLUMNS)
+    dim_rows = C.dimension_rows(C.job_rows(C.parse_changes(raw), rules))
+    for chunk in (3600, 600):
+        got = D.history(dim_rows, chunk_seconds=chunk).withColumn("c", F.to_json("columns")).drop("columns")
+        expected = _history_by_window(dim_rows)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
