@@ -65,6 +65,22 @@ def is_object(v: Column | str) -> Column:
     return F.coalesce(F.try_variant_get(_c(v), "$", "struct<>").isNotNull(), F.lit(False))
 
 
+def object_at(doc: Column | str, path: str) -> Column:
+    """The object at ``path`` as ``map<string, variant>`` (NULL if not an object),
+    read in one step without an intermediate VARIANT."""
+    return F.try_variant_get(_c(doc), path, "map<string,variant>")
+
+
+def array_at(doc: Column | str, path: str) -> Column:
+    """The array at ``path`` as ``array<variant>`` (NULL if not an array)."""
+    return F.try_variant_get(_c(doc), path, "array<variant>")
+
+
+def is_object_at(doc: Column | str, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object."""
+    return F.coalesce(F.try_variant_get(_c(doc), path, "struct<>").isNotNull(), F.lit(False))
+
+
 def json_type(v: Column | str) -> Column:
     """JSON type name of a VARIANT: object, array, string, number, boolean or null.
 

@@ -53,18 +53,18 @@ def parse_app_log(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     doc = J.strict_object("value")
     parsed = raw.select("seq", "received_at", "value", doc.alias("_doc"))
     d = F.col("_doc")
-    displays = J.as_array(J.field(d, "$.displays"))
+    displays = J.array_at(d, "$.displays")
     out = parsed.select(
         "seq",
         "received_at",
         "value",
         d.isNotNull().alias("ok"),
-        J.is_object(J.field(d, "$.common")).alias("has_common"),
+        J.is_object_at(d, "$.common").alias("has_common"),
         J.text(J.field(d, "$.common.mid")).alias("mid"),
         J.text(J.field(d, "$.common.is_new")).alias("is_new_in"),
         J.integer(J.field(d, "$.ts"), digit_strings=True).alias("ts"),
-        F.size(J.as_object(J.field(d, "$.start"))).alias("_start_size"),
-        J.is_object(J.field(d, "$.page")).alias("page_is_object"),
+        F.size(J.object_at(d, "$.start")).alias("_start_size"),
+        J.is_object_at(d, "$.page").alias("page_is_object"),
         J.text(J.field(d, "$.page.page_id")).alias("page_id"),
         J.text(J.field(d, "$.page.last_page_id")).alias("last_page_id"),
         F.size(displays).alias("_n_displays"),
@@ -192,7 +192,7 @@ def display_messages(doc: Column, page_id: Column) -> Column:
     ``value`` is the element with its ``page_id`` set to the parent's page id
     (JSON null when the parent has none); nothing else of the parent is copied.
     """
-    arr = J.as_array(J.field(doc, "$.displays"))
+    arr = J.array_at(doc, "$.displays")
     return F.transform(
         arr,
         lambda e, i: F.struct(
