@@ -34,7 +34,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     parsed = distinct.withColumn("_doc", J.strict_object("value"))
     d = F.col("_doc")
     table = J.field(d, "$.table")
-    data = J.as_object(J.field(d, "$.data"))
+    data = J.object_at(d, "$.data")
     out = parsed.select(
         "seq",
         "received_at",
