@@ -152,8 +152,9 @@ def new_visitor_page_views(spark: SparkSession, folder: str, tz: str = "UTC") ->
 
 # ---------------------------------------------------------------- change job
 
-# Default moment for the as-of views: the middle of the shop's receipt span.
-DEFAULT_AT = "2026-03-08 00:00:00"
+# Default moment for the as-of views: the middle of the shop's receipt span, in
+# UTC.  A moment given without an offset is read in the session time zone.
+DEFAULT_AT = "2026-03-08T00:00:00Z"
 
 
 def _rules(spark: SparkSession, folder: str) -> DataFrame:
