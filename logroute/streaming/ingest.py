@@ -25,7 +25,10 @@ def ingest_batch(archive_root: str, topic_root: str):
         rows = batch.select(
             F.lit(RAW_LOG_TOPIC).alias("topic"), "seq", "received_at", utc_date("received_at").alias("dt"), "value",
             F.lit(batch_id).alias("batch"),
-        ).sortWithinPartitions("seq")
+        )
+        # Range partitions on seq keep a day's part files of this batch in seq
+        # order when listed by name.
+        rows = rows.repartitionByRange("seq").sortWithinPartitions("seq")
         (
             rows.select("dt", "batch", F.coalesce(F.col("value"), F.lit("")).alias("line"))
             .write.mode("overwrite")
