@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import defaultdict
 import json
 import os
 
@@ -238,3 +239,114 @@ def test_history_matches_window_on_table(spark, sf001):
         got = D.history(dim_rows, chunk_seconds=chunk).withColumn("c", F.to_json("columns")).drop("columns")
         expected = _history_by_window(dim_rows)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_job_matches_brute_force(spark, data_dir, which):
+    from cdc_oracle import decide
+    from logroute import jobs
+
+    folder = os.path.join(data_dir, which)
+    rules = [r.asDict() for r in spark.read.parquet(os.path.join(folder, "table_process.parquet")).collect()]
+    raw = spark.read.parquet(os.path.join(folder, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    once = {}
+    for r in raw.collect():
+        once.setdefault(r.seq, (r.received_at, r.value))
+    expected = {seq: decide(rules, t, v) for seq, (t, v) in once.items()}
+    got = {}
+    for r in jobs._decisions(spark, folder).collect():
+        payload = json.loads(r.payload) if r.payload is not None else None
+        got[r.seq] = (r.route, r.reason, r.sink, r.rule_seq, r.table_name, r.op, payload)
+    assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_snapshot_matches_brute_force(spark, data_dir, which):
+    from cdc_oracle import decide, specs_in_force
+    from log_oracle import text
+    from logroute import jobs
+
+    folder = os.path.join(data_dir, which)
+    rules = [r.asDict() for r in spark.read.parquet(os.path.join(folder, "table_process.parquet")).collect()]
+    raw = spark.read.parquet(os.path.join(folder, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    once = {}
+    for r in raw.collect():
+        once.setdefault(r.seq, (r.received_at, r.value))
+    last = {}
+    for seq in sorted(once):
+        t, v = once[seq]
+        route, _, sink, _, _, op, payload = decide(rules, t, v)
+        if route != "dimension":
+            continue
+        cols, pk, _ = specs_in_force(rules, t)[sink]
+        key = text(json.loads(v)["data"][pk])
+
+        def as_text(x):
+            if isinstance(x, (dict, list)):
+                return json.dumps(x, separators=(",", ":"))
+            if isinstance(x, float):
+                return repr(x)
+            return text(x)
+
+        last[(sink, key)] = (op, {c: as_text(payload.get(c)) for c in dict.fromkeys(cols)}, seq)
+
+    def numeric(cols):
+        out = {}
+        for k, v in cols.items():
+            try:
+                out[k] = float(v) if v is not None and not v.strip().startswith(("{", "[")) else v
+            except ValueError:
+                out[k] = v
+        return out
+
+    expected = {k: (numeric(cols), seq) for k, (op, cols, seq) in last.items() if op != "delete"}
+    got = {
+        (r.sink_table, r.pk): (numeric(dict(r.columns)), r.last_seq) for r in jobs.dim_snapshot(spark, folder).collect()
+    }
+    assert got == expected
+
+
+def test_order_enrich_matches_brute_force(spark, data_dir):
+    from cdc_oracle import decide, specs_in_force
+    from log_oracle import text
+    from logroute import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rules = [r.asDict() for r in spark.read.parquet(os.path.join(folder, "table_process.parquet")).collect()]
+    raw = spark.read.parquet(os.path.join(folder, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    once = {}
+    for r in raw.collect():
+        once.setdefault(r.seq, (r.received_at, r.value))
+    changes = defaultdict(list)
+    facts = []
+    for seq in sorted(once):
+        t, v = once[seq]
+        route, _, sink, _, _, op, payload = decide(rules, t, v)
+        if route == "dimension" and sink == "dim_user_info":
+            _, pk, _ = specs_in_force(rules, t)[sink]
+            changes[text(json.loads(v)["data"][pk])].append((seq, t, op, payload))
+        elif route == "fact" and sink == "dwd_order_info":
+            facts.append((seq, t, payload))
+    versions = defaultdict(list)
+    for key, rows in changes.items():
+        for i, (seq, t, op, payload) in enumerate(rows):
+            if op != "delete":
+                valid_to = rows[i + 1][1] if i + 1 < len(rows) else None
+                versions[key].append((t, valid_to, payload))
+    expected = {}
+    for seq, t, payload in facts:
+        uid = text(payload.get("user_id")) if "user_id" in payload else None
+        match = [p for (vf, vt, p) in versions.get(uid, []) if vf <= t and (vt is None or vt > t)]
+        user = match[0] if match else None
+        expected[seq] = (
+            text(payload.get("id")) if "id" in payload else None,
+            uid,
+            user is not None,
+            text(user.get("user_level")) if user else None,
+            text(user.get("gender")) if user else None,
+        )
+    got = {
+        r.seq: (r.order_id, r.user_id, r.matched, r.user_level, r.gender)
+        for r in jobs.order_user_enrich(spark, folder).collect()
+    }
+    assert got == expected
