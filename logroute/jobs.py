@@ -229,7 +229,7 @@ def cdc_fact_topics(spark: SparkSession, folder: str) -> DataFrame:
     view = C.pruned(F.col("data"), F.col("sink_columns"), F.col("sink_type"))
     msgs = facts.select(F.col("sink_table").alias("topic"), "seq", C.map_json(view).alias("value"))
     out = session.run_folder(spark, "cdc_fact_topics")
-    topics.write_folder_topics(msgs, out)
+    topics.write_folder_topics(msgs, out, in_seq_order=True)
     return topics.read_folder_topics(spark, out).select("topic", "seq", "value")
 
 

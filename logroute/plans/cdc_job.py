@@ -117,7 +117,7 @@ def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str)
     """
     write_decisions(decisions(raw, rules), f"{out}/decisions")
     job = read_decisions(spark, f"{out}/decisions")
-    topics.write_folder_topics(fact_messages(job), f"{out}/topics")
+    topics.write_folder_topics(fact_messages(job), f"{out}/topics", in_seq_order=True)
     C.rejects(job).write.mode("overwrite").parquet(f"{out}/quarantine")
     tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
     # One aggregation for all tables, staged by table; each typed table then

@@ -33,7 +33,9 @@ def write_archive(messages: DataFrame, root: str, partitions: int | None = None)
     # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions,
     # which adaptive execution coalesces to the data's size.
     ranged = lines.repartitionByRange(partitions, "seq") if partitions else lines.repartitionByRange("seq")
-    ordered = ranged.sortWithinPartitions("seq")
+    # Sorted by the folder column first: the file writer then keeps this order
+    # instead of re-sorting by day, which would not preserve seq order.
+    ordered = ranged.sortWithinPartitions("dt", "seq")
     (
         ordered.select("dt", "line")
         .write.mode("overwrite")

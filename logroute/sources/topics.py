@@ -20,19 +20,24 @@ RAW_LOG_TOPIC = "ods_base_log"
 DB_TOPIC = "ods_base_db_m"
 
 
-def write_folder_topics(df: DataFrame, root: str, mode: str = "overwrite") -> None:
+def write_folder_topics(df: DataFrame, root: str, mode: str = "overwrite", in_seq_order: bool = False) -> None:
     """Write rows with a ``topic`` column into one folder per topic under ``root``.
 
     Each task sorts its rows by topic and ``seq`` before writing, so it writes one
-    file per topic with messages in arrival order.  Nothing is re-shuffled: a
-    topic with most of the messages is still written by every task in parallel.
+    file per topic with messages in arrival order, and a topic with most of the
+    messages is still written by every task in parallel.  With ``in_seq_order``
+    the rows are first range-partitioned on ``seq``, so a topic's part files,
+    taken in name order, hold its messages in arrival order end to end (at the
+    cost of one more shuffle of the messages).
     """
+    if in_seq_order:
+        df = df.repartitionByRange("seq")
     ordered = df.sortWithinPartitions("topic", "seq") if "seq" in df.columns else df
     ordered.write.mode(mode).partitionBy("topic").parquet(root)
 
 
-def append_folder_topics(df: DataFrame, root: str) -> None:
-    write_folder_topics(df, root, mode="append")
+def append_folder_topics(df: DataFrame, root: str, in_seq_order: bool = False) -> None:
+    write_folder_topics(df, root, mode="append", in_seq_order=in_seq_order)
 
 
 def read_folder_topics(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:

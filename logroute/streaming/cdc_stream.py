@@ -121,7 +121,8 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
         job = cdc_job.read_decisions(spark, f"{root}/decisions/batch={batch_id}")
         facts = cdc_job.fact_messages(job).withColumn("batch", F.lit(batch_id))
         (
-            facts.sortWithinPartitions("topic", "seq")
+            facts.repartitionByRange("seq")
+            .sortWithinPartitions("batch", "topic", "seq")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch", "topic")

@@ -28,7 +28,7 @@ def ingest_batch(archive_root: str, topic_root: str):
         )
         # Range partitions on seq keep a day's part files of this batch in seq
         # order when listed by name.
-        rows = rows.repartitionByRange("seq").sortWithinPartitions("seq")
+        rows = rows.repartitionByRange("seq").sortWithinPartitions("dt", "batch", "seq")
         (
             rows.select("dt", "batch", F.coalesce(F.col("value"), F.lit("")).alias("line"))
             .write.mode("overwrite")

@@ -94,7 +94,7 @@ def write_batch(out: str):
             return
         rows = messages(batch).withColumn("batch", F.lit(batch_id))
         (
-            rows.sortWithinPartitions("topic", "seq")
+            rows.sortWithinPartitions("batch", "topic", "seq")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch", "topic")
