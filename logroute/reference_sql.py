@@ -42,3 +42,29 @@ select rule_seq as ruleSeq, source_table as sourceTable, operate_type as operate
        sink_pk as sinkPk, sink_extend as sinkExtend
 from table_process
 """
+
+# Dimension tables to provision: the first insert-to-hbase rule per source table,
+# then the smallest rule_seq per sink table; trimmed column list, key or 'id'.
+DIM_TABLE_SPECS_SQL = """
+with cand as (
+  select * from table_process where operate_type = 'insert' and sink_type = 'hbase'
+), first_per_source as (
+  select * from (
+    select *, row_number() over (partition by source_table order by rule_seq) as rn from cand
+  ) where rn = 1
+), spec as (
+  select * from (
+    select *, row_number() over (partition by sink_table order by rule_seq) as rn2 from first_per_source
+  ) where rn2 = 1
+), shaped as (
+  select sink_table, source_table, rule_seq,
+         list_filter(list_transform(string_split(coalesce(sink_columns, ''), ','), lambda x: trim(x)), lambda x: x <> '')
+           as columns,
+         coalesce(trim(sink_pk), 'id') as pk,
+         coalesce(sink_extend, '') as extend
+  from spec
+)
+select sink_table, source_table, rule_seq, columns, pk, extend,
+       len(columns) > 0 and list_contains(columns, pk) as valid
+from shaped
+"""

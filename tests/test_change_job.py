@@ -163,6 +163,7 @@ def _norm(rows):
         ("routing_rules_as_of", reference_sql.ROUTING_RULES_AS_OF_SQL),
         ("bind_columns", reference_sql.BIND_COLUMNS_SQL),
         ("delivery_dedup", reference_sql.DELIVERY_DEDUP_SQL),
+        ("dim_table_specs", reference_sql.DIM_TABLE_SPECS_SQL),
     ],
 )
 def test_matches_reference_sql(spark, data_dir, which, name, sql):
