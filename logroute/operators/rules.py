@@ -119,6 +119,8 @@ def rule_epochs(rules: DataFrame) -> DataFrame:
     time) and ``epoch_end`` (the next save time, NULL for the last epoch).
     """
     times = rules.select(F.col("updated_at").alias("epoch_start")).distinct()
+    # The rule table is an administrator's table of a few rows (one per source
+    # table and operation, plus edits), so its save times are ordered in one task.
     w_all = Window.orderBy("epoch_start")
     epochs = times.select(
         "epoch_start",

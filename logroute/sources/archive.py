@@ -74,8 +74,17 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     splits = df.groupBy("dt", "_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
-    w = Window.orderBy("dt", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(w), F.lit(0)))
+    # Offsets in two levels: splits are numbered within their own day (one window
+    # per day), and days are offset by the line totals of earlier days (one row
+    # per day), so no step gathers every split of the archive in one task.
+    in_day = Window.partitionBy("dt").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_in_day", F.coalesce(F.sum("_lines").over(in_day), F.lit(0)))
+    days = splits.groupBy("dt").agg(F.sum("_lines").alias("_day_lines"))
+    before = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("dt", F.coalesce(F.sum("_day_lines").over(before), F.lit(0)).alias("_day_offset"))
+    offsets = splits.join(days, "dt").select(
+        "dt", "_file", "_block", "_first_row", "_lines", (F.col("_day_offset") + F.col("_in_day")).alias("_offset")
+    )
     numbered = df.join(offsets.drop("_lines"), ["dt", "_file", "_block"])
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1
     return numbered.select(

@@ -163,3 +163,22 @@ def test_fact_topics_in_seq_order(spark, data_dir):
         for f in sorted(glob.glob(os.path.join(topic_dir, "part-*.parquet"))):
             seqs.extend(pq.read_table(f, columns=["seq"]).column("seq").to_pylist())
         assert seqs == sorted(seqs)
+
+
+def test_archive_round_trip_many_splits(spark, sf):
+    import tempfile
+
+    from logroute.sources import archive
+    from logroute.sources import raw as R
+
+    folder, once = sf
+    out = tempfile.mkdtemp(prefix="archive-")
+    archive.write_archive(R.one_per_seq(R.read_raw(spark, folder, R.APP_LOG)), out, partitions=8)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = archive.read_archive(spark, out).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line_no for r in lines] == list(range(1, len(once) + 1))
+    assert [r.value for r in lines] == [once[s] or None for s in sorted(once)]
