@@ -287,33 +287,36 @@ def dim_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Order facts with the user version current at the order's receipt."""
+    """Order facts with the user version current when the order was received."""
     job = _decisions(spark, folder)
-    facts = job.filter((F.col("route") == C.FACT) & (F.col("sink") == "dwd_order_info"))
-    orders = facts.select(
+    facts = job.filter((F.col("route") == C.FACT) & (F.col("sink") == "dwd_order_info")).select(
         "seq",
         "received_at",
         C.variant_text(F.element_at("pruned_map", "id")).alias("order_id"),
         C.variant_text(F.element_at("pruned_map", "user_id")).alias("user_id"),
     )
-    users = D.history(C.dimension_rows(job).filter(F.col("sink_table") == "dim_user_info")).select(
-        F.col("pk").alias("_pk"), "valid_from", "valid_to", "columns"
-    )
-    cond = (
-        (F.col("user_id") == F.col("_pk"))
-        & (F.col("valid_from") <= F.col("received_at"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("received_at")))
-    )
-    joined = orders.join(users, cond, "left")
-    return joined.select(
+    users = D.history(C.dimension_rows(job).filter(F.col("sink_table") == "dim_user_info"))
+    enriched = D.enrich_as_of(facts, "user_id", users, ["user_level", "gender"])
+    return enriched.select("seq", "order_id", "user_id", "matched", "user_level", "gender")
+
+
+def order_detail_sku_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-detail facts with the sku version (price, trademark) current at receipt."""
+    job = _decisions(spark, folder)
+    facts = job.filter((F.col("route") == C.FACT) & (F.col("sink") == "dwd_order_detail")).select(
         "seq",
-        "order_id",
-        "user_id",
-        F.col("_pk").isNotNull().alias("matched"),
-        F.col("columns").getItem("user_level").alias("user_level"),
-        F.col("columns").getItem("gender").alias("gender"),
+        "received_at",
+        C.variant_text(F.element_at("pruned_map", "id")).alias("detail_id"),
+        C.variant_text(F.element_at("pruned_map", "sku_id")).alias("sku_id"),
     )
+    skus = D.history(C.dimension_rows(job).filter(F.col("sink_table") == "dim_sku_info"))
+    enriched = D.enrich_as_of(facts, "sku_id", skus, ["price", "tm_id"])
+    return enriched.select("seq", "detail_id", "sku_id", "matched", "price", "tm_id")
+
 
+def dimension_change_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Applied dimension changes per table and receipt day, by operation."""
+    return D.change_rates(C.dimension_rows(_decisions(spark, folder)))
 
 # ---------------------------------------------------------------- reports
 

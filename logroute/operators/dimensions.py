@@ -94,3 +94,39 @@ def history(dim_rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
         F.coalesce(next_op == DELETE, F.lit(False)).alias("ended_by_delete"),
         "columns",
     )
+
+
+def enrich_as_of(facts: DataFrame, key: str, versions: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach to each fact the dimension version current at its receipt.
+
+    ``facts`` needs ``received_at`` and the text ``key``; ``versions`` are rows of
+    ``history`` for one table.  A version matches when its key equals the fact's
+    and its period [valid_from, valid_to) holds the receipt time.  The join is on
+    the key with the period as a condition, so a hot key's facts can be split
+    by adaptive execution; each fact matches at most one version.
+    """
+    v = versions.select(
+        F.col("pk").alias("_pk"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), "columns"
+    )
+    cond = (
+        (F.col(key) == F.col("_pk"))
+        & (F.col("_from") <= F.col("received_at"))
+        & (F.col("_to").isNull() | (F.col("_to") > F.col("received_at")))
+    )
+    joined = facts.join(v, cond, "left")
+    extra = [F.col("columns").getItem(c).alias(c) for c in columns]
+    return joined.select(*facts.columns, F.col("_pk").isNotNull().alias("matched"), *extra)
+
+
+def change_rates(dim_rows: DataFrame) -> DataFrame:
+    """Applied dimension changes per table and UTC receipt day, by operation."""
+    from logroute.functions.time import utc_date
+
+    rows = dim_rows.select("sink_table", utc_date("received_at").alias("dt"), "op", "pk")
+    return rows.groupBy("sink_table", "dt").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("op") == "insert", F.lit(1))).alias("inserts"),
+        F.count(F.when(F.col("op") == "update", F.lit(1))).alias("updates"),
+        F.count(F.when(F.col("op") == DELETE, F.lit(1))).alias("deletes"),
+        F.count_distinct("pk").alias("keys_touched"),
+    )

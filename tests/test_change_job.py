@@ -351,3 +351,74 @@ def test_order_enrich_matches_brute_force(spark, data_dir):
         for r in jobs.order_user_enrich(spark, folder).collect()
     }
     assert got == expected
+
+
+def _dimension_changes(spark, folder, sink_filter):
+    from cdc_oracle import decide, specs_in_force
+    from log_oracle import text
+
+    rules = [r.asDict() for r in spark.read.parquet(os.path.join(folder, "table_process.parquet")).collect()]
+    raw = spark.read.parquet(os.path.join(folder, "db_change_raw.parquet")).select("seq", "received_at", "value")
+    once = {}
+    for r in raw.collect():
+        once.setdefault(r.seq, (r.received_at, r.value))
+    dims, facts = [], []
+    for seq in sorted(once):
+        t, v = once[seq]
+        route, _, sink, _, _, op, payload = decide(rules, t, v)
+        if route == "dimension" and sink_filter(sink):
+            _, pk, _ = specs_in_force(rules, t)[sink]
+            dims.append((sink, text(json.loads(v)["data"][pk]), seq, t, op, payload))
+        elif route == "fact":
+            facts.append((sink, seq, t, payload))
+    return dims, facts
+
+
+def test_sku_enrich_and_change_rates(spark, data_dir):
+    from log_oracle import text
+    from logroute import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    dims, facts = _dimension_changes(spark, folder, lambda s: True)
+    per_key = defaultdict(list)
+    for sink, key, seq, t, op, payload in dims:
+        per_key[(sink, key)].append((t, op, payload))
+    versions = defaultdict(list)
+    for (sink, key), rows in per_key.items():
+        for i, (t, op, payload) in enumerate(rows):
+            if op != "delete":
+                versions[(sink, key)].append((t, rows[i + 1][0] if i + 1 < len(rows) else None, payload))
+    expected = {}
+    for sink, seq, t, payload in facts:
+        if sink != "dwd_order_detail":
+            continue
+        sku = text(payload.get("sku_id")) if "sku_id" in payload else None
+        match = [p for (vf, vt, p) in versions.get(("dim_sku_info", sku), []) if vf <= t and (vt is None or vt > t)]
+        m = match[0] if match else None
+
+        def num(x):
+            return None if x is None else float(x)
+
+        expected[seq] = (
+            text(payload.get("id")), sku, m is not None,
+            num(m.get("price")) if m else None, text(m.get("tm_id")) if m else None,
+        )
+    got = {
+        r.seq: (r.detail_id, r.sku_id, r.matched, None if r.price is None else float(r.price), r.tm_id)
+        for r in jobs.order_detail_sku_enrich(spark, folder).collect()
+    }
+    assert got == expected
+
+    rates = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for sink, key, seq, t, op, payload in dims:
+        r = rates[(sink, t.strftime("%Y-%m-%d"))]
+        r[0] += 1
+        r[1] += op == "insert"
+        r[2] += op == "update"
+        r[3] += op == "delete"
+        r[4].add(key)
+    got_rates = {
+        (r.sink_table, r.dt): (r.changes, r.inserts, r.updates, r.deletes, r.keys_touched)
+        for r in jobs.dimension_change_rates(spark, folder).collect()
+    }
+    assert got_rates == {k: (v[0], v[1], v[2], v[3], len(v[4])) for k, v in rates.items()}
