@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.operators import logs as L
+from logroute.sources import topics
 from logroute.streaming import commits
 from logroute.streaming import visitor_state as VS
 
@@ -86,8 +87,14 @@ def messages(corrected: DataFrame) -> DataFrame:
     return rows.select(*OUTPUT_COLUMNS)
 
 
-def write_batch(out: str):
-    """The ``foreachBatch`` writer: one job, partitions of this batch only."""
+def write_batch(out: str, kafka: dict | None = None):
+    """The ``foreachBatch`` writer: one job, partitions of this batch only.
+
+    With ``kafka`` (``{"kafka.bootstrap.servers": ...}`` and other producer
+    options) the batch's topic messages are also published, unkeyed, to Kafka
+    topics named like the folders, after the folder write; Kafka delivery is
+    at least once, the folders remain the exactly-once record.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if commits.is_done(batch.sparkSession, out, batch_id):
@@ -100,6 +107,13 @@ def write_batch(out: str):
             .partitionBy("batch", "topic")
             .parquet(out)
         )
+        if kafka:
+            published = read_outputs(batch.sparkSession, out).filter(
+                (F.col("batch") == batch_id) & F.col("topic").isin(L.START_TOPIC, L.PAGE_TOPIC, L.DISPLAY_TOPIC)
+            )
+            options = dict(kafka)
+            servers = options.pop("kafka.bootstrap.servers")
+            topics.write_kafka_topics(published, servers, **options)
         commits.mark_done(batch.sparkSession, out, batch_id)
 
     return write
@@ -112,10 +126,11 @@ def start_log_job(
     tz: str = "UTC",
     trigger: dict | None = None,
     query_name: str | None = None,
+    kafka: dict | None = None,
 ) -> StreamingQuery:
     """Start the log job over ``raw_stream``; ``trigger`` defaults to every 10 s."""
     corrected = VS.correct_stream(parsed_rows(raw_stream, tz))
-    writer = corrected.writeStream.foreachBatch(write_batch(out)).option("checkpointLocation", checkpoint)
+    writer = corrected.writeStream.foreachBatch(write_batch(out, kafka)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or SERVICE_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
