@@ -67,9 +67,13 @@ def kafka_source(
     bootstrap_servers: str,
     starting: str = "latest",
     group_prefix: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Stream of a Kafka topic's messages as ``seq, received_at, value``.
 
+    Extra ``options`` go to the reader, e.g. ``maxOffsetsPerTrigger`` to bound
+    micro-batches.
+
     ``seq`` orders messages by broker timestamp, then partition, then offset,
     packed into one sortable number per message; ``value`` is the message text.
     A restarted query resumes from its checkpoint whatever ``starting`` says.
@@ -82,6 +86,8 @@ def kafka_source(
     )
     if group_prefix:
         reader = reader.option("groupIdPrefix", group_prefix)
+    for key, value in options.items():
+        reader = reader.option(key, value)
     msgs = reader.load()
     # Broker time in ms, then partition, then offset: sortable and unique while a
     # partition receives fewer than 10,000 messages per millisecond.
