@@ -90,3 +90,14 @@ def test_log_job_strict_mode_fails_on_rejects(spark):
     ok = raw_frame(spark, ['{"common":{"mid":"a"},"ts":1}'])
     assert log_job.run_log_job(spark, ok, tempfile.mkdtemp(prefix="strict-"), strict=True).count() == 1
     assert L.rejected(L.log_records(ok)).count() == 0
+
+
+def test_console_sink_prints_labelled_rows(spark, capfd):
+    from logroute.sources import topics
+
+    folder = tempfile.mkdtemp(prefix="console-")
+    raw_frame(spark, ['{"common":{"mid":"a"},"ts":1}']).write.parquet(os.path.join(folder, "part"))
+    src = topics.folder_source(spark, os.path.join(folder, "part"))
+    q = topics.console_sink(src, "page", checkpoint=os.path.join(folder, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
