@@ -62,6 +62,8 @@ def stored_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFram
     if manifest.isEmpty() or not _exists(spark, path):
         return spark.createDataFrame([], DIM_SCHEMA)
     data = spark.read.parquet(path)
+    # The manifest has one row per (dimension table, bucket): at most the number
+    # of dimension rules times DIM_BUCKETS, whatever the data volume.
     current = data.join(
         F.broadcast(manifest.withColumnRenamed("version", "v")), ["sink_table", "bucket", "v"]
     )
