@@ -42,24 +42,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers ``v=<n>`` present under ``path`` (a folder listing)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            out.append(int(name[2:]))
+    return out
+
+
 def current_manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The latest committed bucket manifest (of a batch before ``before``)."""
     path = f"{root}/dims/manifest"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    versions = spark.read.parquet(path).select("v").distinct()
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    latest = versions.agg(F.max("v")).first()[0]
-    if latest is None:
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    if not versions:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.parquet(f"{path}/v={latest}").select("sink_table", "bucket", "version")
+    return spark.read.parquet(f"{path}/v={max(versions)}").select("sink_table", "bucket", "version")
 
 
 def stored_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """Stored dimension rows (tombstones included) of the buckets in ``manifest``."""
     path = f"{root}/dims/data"
-    if manifest.isEmpty() or not _exists(spark, path):
+    if not _exists(spark, path):
         return spark.createDataFrame([], DIM_SCHEMA)
     data = spark.read.parquet(path)
     # The manifest has one row per (dimension table, bucket): at most the number
@@ -90,8 +100,10 @@ def upsert_dimensions(spark: SparkSession, root: str, dim_changes: DataFrame, ba
     """Merge one batch's dimension changes into the touched buckets and publish."""
     base = current_manifest(spark, root, before=batch_id)
     keyed = dim_changes.withColumn("bucket", cdc_job.bucket_of(F.col("pk")))
-    touched = keyed.select("sink_table", "bucket").distinct()
-    if touched.isEmpty():
+    # At most (dimension tables x DIM_BUCKETS) rows, so they come to the driver.
+    touched_rows = keyed.select("sink_table", "bucket").distinct().collect()
+    touched = spark.createDataFrame(touched_rows, "sink_table STRING, bucket INT")
+    if not touched_rows:
         manifest = base
     else:
         old_manifest = base.join(touched, ["sink_table", "bucket"])
