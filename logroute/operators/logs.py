@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from logroute.functions import json as J
 from logroute.functions.time import event_day
 
+# Names of the three detail topics the log job writes; consumers subscribe to them.
 START_TOPIC = "dwd_start_log"
 PAGE_TOPIC = "dwd_page_log"
 DISPLAY_TOPIC = "dwd_display_log"

@@ -33,6 +33,8 @@ RULE_COLUMNS = (
     "updated_at",
 )
 
+# Words the rule table uses: sink types for facts (a topic) and dimensions (a keyed
+# table), and the operations a rule can match.
 FACT_SINK = "kafka"
 DIMENSION_SINK = "hbase"
 OPERATIONS = ("insert", "update", "delete")

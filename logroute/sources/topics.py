@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logroute.sources.raw import RAW_SCHEMA
 
+# Names of the raw topics: collected app-log lines and captured database changes.
 RAW_LOG_TOPIC = "ods_base_log"
 DB_TOPIC = "ods_base_db_m"
 
