@@ -97,7 +97,7 @@ def daily_flag_demotions(flags: DataFrame) -> DataFrame:
 
 def late_arrival_profile(payload: DataFrame) -> DataFrame:
     rows = payload.filter(F.col("ts").isNotNull())
-    lag = F.unix_millis("received_at") - F.col("ts")
+    lag = F.try_subtract(F.unix_millis("received_at"), F.col("ts"))
     event_days = F.floor(F.col("ts") / F.lit(86_400_000))
     rows = rows.select(
         utc_date("received_at").alias("dt"),

@@ -131,3 +131,18 @@ def test_laws_on_table(spark, sf001):
     assert flags.filter((F.col("is_new") == "1") & (F.col("is_new_in") != "1")).count() == 0
     per_device_days = flags.filter(F.col("is_new") == "1").groupBy("mid").agg(F.countDistinct("day").alias("n"))
     assert per_device_days.filter(F.col("n") > 1).count() == 0
+
+
+def test_absurd_event_times_never_fail_the_job(spark):
+    # Made-up event times at and beyond the limits of a BIGINT and of the calendar.
+    times = [9223372036854775807, -9223372036854775808, "99999999999999999999", 253402300800000, 1772380800000]
+    values = [
+        json.dumps({"common": _common(f"m{i}", "1"), "ts": t, "page": {"page_id": "p"}}) for i, t in enumerate(times)
+    ]
+    raw = raw_frame(spark, values)
+    for tz in ("UTC", "Asia/Shanghai"):
+        days = {r.seq: r.day for r in L.visitor_flags(raw, tz).collect()}
+        assert days[1] is None and days[2] is None and days[4] is None
+        assert days[5] == ("20260301" if tz == "UTC" else "20260302")
+    assert {r.seq: r.reason for r in L.rejected(L.log_records(raw)).collect()} == {3: "claim_without_ts"}
+    assert log_job.log_job_rows(raw).count() == 4
