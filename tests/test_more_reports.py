@@ -182,3 +182,23 @@ def test_archive_round_trip_many_splits(spark, sf):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r.line_no for r in lines] == list(range(1, len(once) + 1))
     assert [r.value for r in lines] == [once[s] or None for s in sorted(once)]
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf):
+    from pyspark.sql import functions as F
+
+    folder, _ = sf
+    names = ["visitor_flag", "late_arrival_profile", "cdc_volume_by_table", "routing_rules_as_of"]
+    seen = {}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for name in names:
+                df = getattr(jobs, name)(spark, folder)
+                cols = [F.unix_micros(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+                seen.setdefault(name, []).append(sorted(map(tuple, df.select(*cols).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for name, runs in seen.items():
+        assert runs[0] == runs[1] == runs[2], name
