@@ -153,14 +153,26 @@ def corrected_flag(is_new_in: Column, day: Column, first_day: Column) -> Column:
     return F.when(F.coalesce(demote, F.lit(False)), F.lit("0")).otherwise(is_new_in)
 
 
-def correct_flags(accepted_records: DataFrame, first_days: DataFrame) -> DataFrame:
+# Salts per device in the flag join: a device's records are spread over this many
+# join keys, and the per-device table (one row per device) is repeated as often.
+JOIN_SALTS = 8
+
+
+def correct_flags(accepted_records: DataFrame, first_days: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
     """Attach ``first_day`` and the corrected ``is_new`` to every accepted record.
 
-    An equi-join on ``mid``: adaptive execution broadcasts ``first_days`` when its
-    measured size is small and otherwise splits the partitions of hot devices.
+    An equi-join on (``mid``, salt): each record takes ``seq`` modulo ``salts`` as
+    its salt and the per-device table is repeated for every salt, so a device
+    sending a large share of all messages is spread over ``salts`` join keys.
+    Both sides are then read from shuffles on the join keys, so adaptive
+    execution can still broadcast the per-device side when it is measured small
+    or split skewed partitions further.
     """
-    fv = first_days.select("mid", "first_day")
-    joined = accepted_records.join(fv, "mid", "left")
+    fv = first_days.select(
+        "mid", "first_day", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
+    )
+    rec = accepted_records.withColumn("_salt", F.pmod(F.col("seq"), F.lit(salts)).cast("int"))
+    joined = rec.join(fv, ["mid", "_salt"], "left").drop("_salt")
     return joined.withColumn("is_new", corrected_flag(F.col("is_new_in"), F.col("day"), F.col("first_day")))
 
 
