@@ -20,7 +20,7 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 _BIN_WORDS = 1 << 20
-_RUN_SLOTS = 1 << 16
+_RUN_SLOTS = 1 << 13
 _ROUNDS = 24
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
@@ -100,7 +100,9 @@ def _slots(sources: DataFrame, block_words: int) -> DataFrame:
     first = F.coalesce(F.sum("due").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     due = due.withColumn("first", first).withColumn("all_slots", F.sum("due").over(everything)).where("due > 0")
-    runs = due.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("due") - 1, F.lit(_RUN_SLOTS)))).repartition("number", "run")
+    runs = due.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("due") - 1, F.lit(_RUN_SLOTS))))
+    # A given number of partitions: runs are few and small until their slots are drawn.
+    runs = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run")
     last = F.least(F.col("run") + _RUN_SLOTS, F.col("due")) - 1
     slots = runs.withColumn("n", F.explode(F.sequence("run", last)))
     slots = slots.withColumn("repeat", F.floor(F.col("n") / F.col("blocks")))
@@ -123,7 +125,8 @@ def mix_sources(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_W
     begin = F.greatest(F.col("block") * block_words, "start")
     end = F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
     pieces = pieces.select("number", "block", "doc_id", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
-    mixed = _slots(sources, block_words).join(pieces, ["number", "block"])
+    # Spark measures the slots by the runs they are drawn from and would broadcast them.
+    mixed = _slots(sources, block_words).hint("merge").join(pieces, ["number", "block"])
     return mixed.select("shard", "slot", "repeat", "doc_id", "first_word", "n_words")
 
 
