@@ -67,8 +67,8 @@ def daily_active_devices(payload: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_devices_approx(payload: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per day (1% standard error, exact
+def daily_active_devices_approx(payload: DataFrame, rsd: float = 0.003) -> DataFrame:
+    """HyperLogLog++ estimate of distinct devices per day (0.3% standard error, exact
     in practice for small days), beside the exact record count."""
     rows = payload.filter(F.col("day").isNotNull())
     return rows.groupBy("day").agg(
@@ -143,7 +143,7 @@ def page_views_by_page(payload: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("mid").alias("devices"),
         _count_if(F.col("is_new") == "1").alias("new_views"),
-        F.sum("_during").alias("total_during_ms"),
+        F.try_sum("_during").alias("total_during_ms"),
     )
 
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from logroute.session import path_exists
 from logroute.sources.raw import RAW_SCHEMA
 
 # Names of the raw topics: collected app-log lines and captured database changes.
@@ -37,13 +39,11 @@ def write_folder_topics(df: DataFrame, root: str, mode: str = "overwrite", in_se
     ordered.write.mode(mode).partitionBy("topic").parquet(root)
 
 
-def append_folder_topics(df: DataFrame, root: str, in_seq_order: bool = False) -> None:
-    write_folder_topics(df, root, mode="append", in_seq_order=in_seq_order)
-
-
 def read_folder_topics(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
     """Messages of all topics under ``root`` (or only ``names``), with ``topic``."""
-    df = spark.read.parquet(root)
+    # Folder names are text: a topic called 007 must not be read as the number 7.
+    fields = [StructField("topic", StringType()) if f.name == "topic" else f for f in spark.read.parquet(root).schema]
+    df = spark.read.schema(StructType(fields)).parquet(root)
     if names is not None:
         df = df.filter(F.col("topic").isin(list(names)))
     return df
@@ -62,6 +62,16 @@ def write_kafka_topics(df: DataFrame, bootstrap_servers: str, **options: str) ->
     writer.save()
 
 
+def message_seq() -> Column:
+    """One number for a Kafka message, from its whole ``partition`` and ``offset``.
+
+    It is unique in a topic of up to 65,536 partitions and grows with the offset, so it
+    follows arrival order within a partition, and between partitions as far as they fill
+    alike.
+    """
+    return F.col("offset").cast("bigint") * 65_536 + F.col("partition")
+
+
 def kafka_source(
     spark: SparkSession,
     topic: str,
@@ -75,8 +85,7 @@ def kafka_source(
     Extra ``options`` go to the reader, e.g. ``maxOffsetsPerTrigger`` to bound
     micro-batches.
 
-    ``seq`` orders messages by broker timestamp, then partition, then offset,
-    packed into one sortable number per message; ``value`` is the message text.
+    ``value`` is the message text; for ``seq`` see ``message_seq``.
     A restarted query resumes from its checkpoint whatever ``starting`` says.
     """
     reader = (
@@ -90,14 +99,7 @@ def kafka_source(
     for key, value in options.items():
         reader = reader.option(key, value)
     msgs = reader.load()
-    # Broker time in ms, then partition, then offset: sortable and unique while a
-    # partition receives fewer than 10,000 messages per millisecond.
-    seq = (
-        F.unix_millis("timestamp") * F.lit(1_000_000)
-        + (F.col("partition") % 100) * F.lit(10_000)
-        + (F.col("offset") % 10_000)
-    )
-    return msgs.select(seq.alias("seq"), F.col("timestamp").alias("received_at"), F.col("value").cast("string"))
+    return msgs.select(message_seq().alias("seq"), F.col("timestamp").alias("received_at"), F.col("value").cast("string"))
 
 
 def folder_source(
@@ -112,7 +114,8 @@ def folder_source(
     Files are taken oldest first, so landing files in arrival order gives
     micro-batches cut in ``seq`` order.  With ``starting="latest"`` only messages
     received after the query first started are read: that moment is stored once
-    beside the query's ``checkpoint`` and reused on every restart.
+    beside the query's ``checkpoint``.  A query that has a checkpoint goes on as it
+    began, whatever ``starting`` says.
     """
     reader = spark.readStream.schema(RAW_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -121,21 +124,22 @@ def folder_source(
     if starting == "latest":
         if checkpoint is None:
             raise ValueError("starting='latest' needs the query's checkpoint folder")
-        df = df.filter(F.col("received_at") > F.lit(_first_start(spark, checkpoint)).cast("timestamp"))
-    elif starting != "earliest":
+    if checkpoint is not None and starting in ("earliest", "latest"):
+        marker = checkpoint.rstrip("/") + "_first_start"
+        began = path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
+        if path_exists(spark, marker) if began else starting == "latest":
+            df = df.filter(F.col("received_at") > F.lit(_first_start(spark, marker)).cast("timestamp"))
+    elif starting not in ("earliest", "latest"):
         raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
     return df
 
 
-def _first_start(spark: SparkSession, checkpoint: str) -> str:
-    """The query's first start time, recorded beside its checkpoint on first use."""
-    marker = checkpoint.rstrip("/") + "_first_start"
-    try:
-        return spark.read.text(marker).first()[0]
-    except Exception:
+def _first_start(spark: SparkSession, marker: str) -> str:
+    """The query's first start time, recorded in ``marker`` on first use."""
+    if not path_exists(spark, marker):
         now = spark.sql("select cast(current_timestamp() as string)").first()[0]
         spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("ignore").text(marker)
-        return spark.read.text(marker).first()[0]
+    return spark.read.text(marker).first()[0]
 
 
 def console_sink(df: DataFrame, label: str, checkpoint: str | None = None, trigger: dict | None = None):

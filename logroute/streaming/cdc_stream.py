@@ -29,19 +29,13 @@ from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job
-from logroute.streaming import commits
+from logroute.session import path_exists
 from logroute.streaming.log_stream import SERVICE_TRIGGER, distinct_arrivals
 
 DIM_SCHEMA = "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT, op STRING"
 MANIFEST_SCHEMA = "sink_table STRING, bucket INT, version BIGINT"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers ``v=<n>`` present under ``path`` (a folder listing)."""
     jvm = spark.sparkContext._jvm
@@ -69,7 +63,7 @@ def current_manifest(spark: SparkSession, root: str, before: int | None = None)
 def stored_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """Stored dimension rows (tombstones included) of the buckets in ``manifest``."""
     path = f"{root}/dims/data"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], DIM_SCHEMA)
     data = spark.read.parquet(path)
     # The manifest has one row per (dimension table, bucket): at most the number
@@ -124,13 +118,10 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits.is_done(spark, root, batch_id):
-            return
         rules = rules_reader()
         decisions = C.job_rows(C.parse_changes(batch), rules).withColumn("batch", F.lit(batch_id))
         cdc_job.write_decisions_partitioned(decisions, f"{root}/decisions")
-        if not _exists(spark, f"{root}/decisions/batch={batch_id}"):
-            commits.mark_done(spark, root, batch_id)
+        if not path_exists(spark, f"{root}/decisions/batch={batch_id}"):
             return
         job = cdc_job.read_decisions(spark, f"{root}/decisions/batch={batch_id}")
         facts = cdc_job.fact_messages(job).withColumn("batch", F.lit(batch_id))
@@ -144,7 +135,6 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
         )
         cdc_job.provision(spark, RU.dim_table_specs(rules), f"{root}/tables")
         upsert_dimensions(spark, root, C.dimension_rows(job), batch_id)
-        commits.mark_done(spark, root, batch_id)
 
     return run
 

@@ -14,14 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logroute.functions.time import utc_date
 from logroute.sources.topics import RAW_LOG_TOPIC
-from logroute.streaming import commits
 from logroute.streaming.log_stream import SERVICE_TRIGGER, distinct_arrivals
 
 
 def ingest_batch(archive_root: str, topic_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if commits.is_done(batch.sparkSession, topic_root, batch_id):
-            return
         rows = batch.select(
             F.lit(RAW_LOG_TOPIC).alias("topic"), "seq", "received_at", utc_date("received_at").alias("dt"), "value",
             F.lit(batch_id).alias("batch"),
@@ -42,7 +39,6 @@ def ingest_batch(archive_root: str, topic_root: str):
             .partitionBy("batch")
             .parquet(topic_root)
         )
-        commits.mark_done(batch.sparkSession, topic_root, batch_id)
 
     return run
 

@@ -1,6 +1,6 @@
 """The log job as one checkpointed Structured Streaming query.
 
-raw messages → drop re-deliveries (receipt-time watermark) → parse and validate
+raw messages → drop re-deliveries → parse and validate
 → exchange on device → stateful flag correction → one array of output messages
 per row → one idempotent write per micro-batch.
 
@@ -18,18 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.operators import logs as L
+from logroute.session import path_exists
 from logroute.sources import topics
-from logroute.streaming import commits
 from logroute.streaming import visitor_state as VS
 
 QUARANTINE = "log_rejects"
 DEVICES = "_devices"
 
-# Re-deliveries carry the original receipt time; within this delay they are
-# matched against kept seqs, beyond it they are older than the watermark and
-# dropped as late.  New messages arrive in receipt order and are never late.
-DEDUP_DELAY = "1 hour"
-
 SERVICE_TRIGGER = {"processingTime": "10 seconds"}
 
 OUTPUT_COLUMNS = (
@@ -38,9 +33,13 @@ OUTPUT_COLUMNS = (
 )
 
 
-def distinct_arrivals(raw_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies of a raw stream (same ``seq``, same receipt time)."""
-    return raw_stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def distinct_arrivals(raw_stream: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a raw stream (same ``seq``).
+
+    The seqs seen so far are kept for good, so a copy is recognised however late it
+    comes, and a new message is never taken for late, however far it lags behind.
+    """
+    return raw_stream.dropDuplicates(["seq"])
 
 
 def parsed_rows(raw_stream: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -97,8 +96,6 @@ def write_batch(out: str, kafka: dict | None = None):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if commits.is_done(batch.sparkSession, out, batch_id):
-            return
         rows = messages(batch).withColumn("batch", F.lit(batch_id))
         (
             rows.sortWithinPartitions("batch", "topic", "seq")
@@ -114,7 +111,6 @@ def write_batch(out: str, kafka: dict | None = None):
             options = dict(kafka)
             servers = options.pop("kafka.bootstrap.servers")
             topics.write_kafka_topics(published, servers, **options)
-        commits.mark_done(batch.sparkSession, out, batch_id)
 
     return write
 
@@ -185,8 +181,6 @@ def daily_counts_batch(root: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits.is_done(spark, root, batch_id):
-            return
         is_device = F.col(VS.KIND) == VS.DEVICE
         new_record = (F.col(VS.KIND) == VS.RECORD) & F.col("reason").isNull() & (F.col("is_new") == "1")
         day = F.when(is_device, F.col("first_day")).otherwise(F.col("day"))
@@ -201,17 +195,15 @@ def daily_counts_batch(root: str):
             (F.coalesce(F.col("new_records"), F.lit(0)) + F.coalesce(F.col("d_records"), F.lit(0))).alias("new_records"),
         )
         merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-        commits.mark_done(spark, root, batch_id)
 
     return run
 
 
 def _previous_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     empty = spark.createDataFrame([], "day STRING, new_devices BIGINT, new_records BIGINT")
-    try:
-        versions = spark.read.parquet(root).select("v").distinct()
-    except Exception:
+    if not path_exists(spark, root):
         return empty
+    versions = spark.read.parquet(root).select("v").distinct()
     if before is not None:
         versions = versions.filter(F.col("v") < before)
     latest = versions.agg(F.max("v")).first()[0]

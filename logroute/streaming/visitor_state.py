@@ -1,7 +1,8 @@
 """Per-device state of the streaming flag correction.
 
 The state of a device is one text: the day of its first claim to be a new
-visitor.  It never expires.  Within a micro-batch a device's rows arrive in
+visitor, empty when that claim's event time is in no calendar year.  It never
+expires.  Within a micro-batch a device's rows arrive in
 chunks and in no particular order, so when the state is still empty the rows of
 the batch are held until the lowest-``seq`` claim is known; once the state is
 set, every chunk is corrected and emitted as it comes.
@@ -42,10 +43,7 @@ SEED = "seed"
 def _correct(pdf: pd.DataFrame, first_day) -> pd.DataFrame:
     out = pdf.copy()
     claims = out["is_new_in"] == "1"
-    if first_day is None:
-        demote = pd.Series(False, index=out.index)
-    else:
-        demote = claims & (out["day"] != first_day)
+    demote = claims & (out["day"].fillna("") != (first_day or ""))
     out["first_day"] = first_day
     out["is_new"] = out["is_new_in"].where(~demote, "0")
     out[KIND] = RECORD
@@ -72,8 +70,8 @@ def make_state_function(out_columns: list[str]):
                 out[KIND] = RECORD
                 yield out[out_columns]
             return
-        first_day = state.get[0] if state.exists else None
-        if first_day is not None:
+        if state.exists:
+            first_day = state.get[0] or None
             for pdf in pdfs:
                 pdf = pdf[pdf[KIND] != SEED]
                 if len(pdf):
@@ -84,10 +82,11 @@ def make_state_function(out_columns: list[str]):
             return
         rows = pd.concat(held, ignore_index=True)
         claims = rows[rows["is_new_in"] == "1"]
+        first_day = None
         if len(claims):
             first = claims.loc[claims["seq"].idxmin()]
-            first_day = first["day"]
-            state.update((first_day,))
+            first_day = first["day"] or None
+            state.update((first_day or "",))
             seeded = bool((claims[KIND] == SEED).any() and first[KIND] == SEED)
             if not seeded:
                 yield _device_row(rows, first_day, first["seq"], out_columns)
