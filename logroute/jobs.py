@@ -65,10 +65,9 @@ def _objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Typed fields the log job reads from each JSON-object message."""
-    rec = L.log_records(_app_log(spark, folder)).filter(F.col("ok"))
-    return rec.select(
-        "seq", "mid", "is_new_in", "ts", "page_id", "has_common", "start_size", "n_displays"
-    ).withColumnRenamed("is_new_in", "is_new")
+    fields = ["mid", "is_new_in", "ts", "page_id", "has_common", "start_size", "n_displays"]
+    rec = L.log_records(_app_log(spark, folder), columns=["ok", *fields]).filter(F.col("ok"))
+    return rec.select("seq", *fields).withColumnRenamed("is_new_in", "is_new")
 
 
 def json_set_field(
@@ -97,12 +96,12 @@ def event_day(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the log job cannot process, with the first check each fails."""
-    return L.rejected(L.log_records(_app_log(spark, folder)))
+    return L.rejected(L.parse_app_log(_app_log(spark, folder))).distinct()
 
 
 def first_visit_day(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Each device's first new-visitor claim in arrival order, and its claim counts."""
-    acc = L.accepted(L.log_records(_app_log(spark, folder), tz))
+    acc = L.accepted(L.log_records(_app_log(spark, folder), tz, ["mid", "day", "is_new_in"]))
     return L.first_visit_days(acc)
 
 
@@ -145,8 +144,8 @@ def log_job_batch(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFram
 
 def new_visitor_page_views(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Page views by devices that are still new visitors after correction."""
-    payload = _payload(spark, folder, tz)
-    views = payload.filter(~F.col("is_start") & (F.col("is_new") == "1") & F.col("page_id").isNotNull())
+    flags = L.visitor_flags(_app_log(spark, folder), tz, ["is_start", "page_id"])
+    views = flags.filter(~F.col("is_start") & (F.col("is_new") == "1") & F.col("page_id").isNotNull())
     return views.select("seq", "mid", "ts", "day", "page_id")
 
 
@@ -326,18 +325,18 @@ def log_split_reconciliation(spark: SparkSession, folder: str, tz: str = "UTC")
     raw = _app_log(spark, folder)
     records = L.log_records(raw, tz)
     acc = L.accepted(records)
-    payload = L.with_payload(L.correct_flags(acc, L.first_visit_days(acc)))
+    payload = L.with_payload(L.correct_claims(acc, L.first_visit_days(acc)))
     return REP.log_split_reconciliation(raw, records, L.fan_out(payload))
 
 
 def daily_active_devices(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Distinct devices and records per event day."""
-    return REP.daily_active_devices(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+    return REP.daily_active_devices(L.accepted(L.log_records(_app_log(spark, folder), tz, ["mid", "day", "is_start"])))
 
 
 def daily_active_devices_approx(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Estimated distinct devices per event day, for fast dashboards."""
-    return REP.daily_active_devices_approx(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+    return REP.daily_active_devices_approx(L.accepted(L.log_records(_app_log(spark, folder), tz, ["mid", "day"])))
 
 
 def daily_new_visitors(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -352,22 +351,25 @@ def daily_flag_demotions(spark: SparkSession, folder: str, tz: str = "UTC") -> D
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How late events arrive after they happen, per receipt day."""
-    return REP.late_arrival_profile(L.accepted(L.log_records(_app_log(spark, folder))))
+    return REP.late_arrival_profile(L.accepted(L.log_records(_app_log(spark, folder), columns=["received_at", "ts"])))
 
 
 def app_error_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """App error reports per event day and error code."""
-    return REP.app_error_counts(L.accepted(L.log_records(_app_log(spark, folder), tz)))
+    records = L.log_records(_app_log(spark, folder), tz, ["mid", "day", "page_is_object"], L.error_details())
+    return REP.app_error_counts(L.accepted(records))
 
 
 def page_views_by_page(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Page views per event day and page."""
-    return REP.page_views_by_page(_payload(spark, folder, tz))
+    return REP.page_views_by_page(
+        L.visitor_flags(_app_log(spark, folder), tz, ["is_start", "page_id"], L.page_details())
+    )
 
 
 def start_entry_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """App starts per event day and entry point."""
-    return REP.start_entry_counts(_payload(spark, folder, tz))
+    return REP.start_entry_counts(L.visitor_flags(_app_log(spark, folder), tz, ["is_start"], L.start_details()))
 
 
 def display_counts_by_item(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -414,7 +416,9 @@ def cdc_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Moves between pages per event day, from the page log."""
-    return REP.page_transitions(_payload(spark, folder, tz))
+    return REP.page_transitions(
+        L.accepted(L.log_records(_app_log(spark, folder), tz, ["mid", "day", "is_start", "page_id", "last_page_id"]))
+    )
 
 
 def new_visitor_retention(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:

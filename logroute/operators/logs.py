@@ -18,6 +18,8 @@ Shape of the work, per raw message:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ REJECT_REASONS = (
 )
 
 
-def parse_app_log(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+def parse_app_log(raw: DataFrame, tz: str = "UTC", details: dict[str, Column] | None = None) -> DataFrame:
     """Typed view of raw app-log messages.
 
     Keeps ``seq``, ``received_at`` and ``value`` and adds, all as plain scalars so
@@ -49,7 +51,8 @@ def parse_app_log(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     ``ok`` (exactly one JSON object), ``mid``, ``is_new_in``, ``ts``, ``day``,
     ``has_common``, ``start_size``, ``is_start``, ``page_is_object``, ``page_id``,
     ``last_page_id``, ``n_displays`` (array length or NULL), ``bad_element`` and
-    ``reason`` (first failed check, NULL when accepted).
+    ``reason`` (first failed check, NULL when accepted).  ``details`` names further
+    columns, as expressions over the parsed text ``_doc`` (see ``page_details``).
     """
     doc = J.strict_object("value")
     parsed = raw.select("seq", "received_at", "value", doc.alias("_doc"))
@@ -70,6 +73,7 @@ def parse_app_log(raw: DataFrame, tz: str = "UTC") -> DataFrame:
         J.text(J.field(d, "$.page.last_page_id")).alias("last_page_id"),
         F.size(displays).alias("_n_displays"),
         F.exists(displays, lambda e: ~J.is_object(e)).alias("bad_element"),
+        *[c.alias(name) for name, c in (details or {}).items()],
     )
     # size(NULL) is -1 outside ANSI mode and NULL inside it; both mean "absent".
     start_size = F.when(F.col("_start_size") >= 0, F.col("_start_size"))
@@ -96,15 +100,46 @@ def reject_reason() -> Column:
     )
 
 
-def log_records(raw: DataFrame, tz: str = "UTC") -> DataFrame:
+def page_details() -> dict[str, Column]:
+    """Milliseconds spent on the page."""
+    return {"during_time": J.integer(J.field("_doc", "$.page.during_time"))}
+
+
+def start_details() -> dict[str, Column]:
+    """How the app was started and how long it took to load."""
+    return {
+        "entry": J.text(J.field("_doc", "$.start.entry")),
+        "loading_time": J.integer(J.field("_doc", "$.start.loading_time")),
+    }
+
+
+def error_details() -> dict[str, Column]:
+    """The error a record carries: whether there is one, its code and message length."""
+    msg = J.field("_doc", "$.err.msg")
+    return {
+        "has_error": J.is_object_at("_doc", "$.err"),
+        "error_code": J.text(J.field("_doc", "$.err.error_code")),
+        "msg_chars": F.when(J.json_type(msg) == "string", J.code_points(J.text(msg))),
+    }
+
+
+def log_records(
+    raw: DataFrame, tz: str = "UTC", columns: Sequence[str] | None = None, details: dict[str, Column] | None = None
+) -> DataFrame:
     """Parsed app-log messages, one row per ``seq`` (re-deliveries dropped).
 
+    With ``columns``, only ``seq``, ``reason``, those and the ``details`` are kept and
+    shuffled.  Copies are identical in every column, so the rows are the same; a report
+    that does not read the message text should leave ``value`` out.
+
     The parse runs before the de-duplicating shuffle, so each message is parsed
     once.  The generator above the de-duplication keeps every later branch's
     filters (accepted, rejected, claims) above the shuffle, so all branches share
     one exchange and the raw table is scanned and parsed once per job.
     """
-    parsed = parse_app_log(raw, tz)
+    parsed = parse_app_log(raw, tz, details)
+    if columns is not None:
+        parsed = parsed.select("seq", "reason", *columns, *(details or {}))
     # Grouping on the columns in their own order (rather than ``distinct``) keeps
     # the exchange identical in every branch, so Spark reuses it.
     once = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
@@ -176,9 +211,26 @@ def correct_flags(accepted_records: DataFrame, first_days: DataFrame, salts: int
     return joined.withColumn("is_new", corrected_flag(F.col("is_new_in"), F.col("day"), F.col("first_day")))
 
 
-def visitor_flags(raw: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Batch flag correction over a raw app-log table (distinct seqs, accepted only)."""
-    acc = accepted(log_records(raw, tz))
+def correct_claims(accepted_records: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Accepted records with the corrected ``is_new``, without ``first_day``.
+
+    Only a claim can change, so only claims are joined to the devices; all other
+    records pass by without a second shuffle of their text.
+    """
+    claimed = correct_flags(claims(accepted_records), first_days).drop("first_day")
+    others = accepted_records.filter(~F.col("is_new_in").eqNullSafe("1"))
+    return claimed.unionByName(others.withColumn("is_new", F.col("is_new_in")))
+
+
+def visitor_flags(
+    raw: DataFrame, tz: str = "UTC", columns: Sequence[str] = (), details: dict[str, Column] | None = None
+) -> DataFrame:
+    """Batch flag correction over a raw app-log table (distinct seqs, accepted only).
+
+    Returns ``seq, mid, ts, day, is_new_in, first_day, is_new`` and the parsed
+    ``columns`` and ``details`` asked for.
+    """
+    acc = accepted(log_records(raw, tz, ["mid", "ts", "day", "is_new_in", *columns], details))
     return correct_flags(acc, first_visit_days(acc))
 
 

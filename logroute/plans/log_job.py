@@ -24,7 +24,7 @@ def flagged_payload(raw: DataFrame, tz: str = "UTC") -> tuple[DataFrame, DataFra
     """(accepted records with corrected flag and output text, rejected records)."""
     records = L.log_records(raw, tz)
     acc = L.accepted(records)
-    flagged = L.correct_flags(acc, L.first_visit_days(acc))
+    flagged = L.correct_claims(acc, L.first_visit_days(acc))
     return L.with_payload(flagged), L.rejected(records)
 
 

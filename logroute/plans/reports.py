@@ -114,48 +114,27 @@ def late_arrival_profile(payload: DataFrame) -> DataFrame:
 
 
 def app_error_counts(payload: DataFrame) -> DataFrame:
-    doc = F.parse_json("value")
-    rows = payload.filter(F.col("day").isNotNull()).select(
-        "day", "mid", "page_is_object", doc.alias("_d")
-    )
-    err = J.field("_d", "$.err")
-    msg = J.field("_d", "$.err.msg")
-    rows = rows.filter(J.is_object(err)).select(
-        "day",
-        "mid",
-        "page_is_object",
-        J.text(J.field("_d", "$.err.error_code")).alias("error_code"),
-        F.when(J.json_type(msg) == "string", J.code_points(J.text(msg))).alias("_msg_len"),
-    )
+    rows = payload.filter(F.col("day").isNotNull() & F.col("has_error"))
     return rows.groupBy("day", "error_code").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("mid").alias("devices"),
         _count_if(F.col("page_is_object")).alias("with_page"),
-        F.max("_msg_len").cast("bigint").alias("max_msg_chars"),
+        F.max("msg_chars").cast("bigint").alias("max_msg_chars"),
     )
 
 
 def page_views_by_page(payload: DataFrame) -> DataFrame:
-    pages = payload.filter(~F.col("is_start") & F.col("page_id").isNotNull() & F.col("day").isNotNull())
-    during = J.integer(J.field(F.parse_json("value"), "$.page.during_time"))
-    rows = pages.select("day", "page_id", "mid", "is_new", during.alias("_during"))
+    rows = payload.filter(~F.col("is_start") & F.col("page_id").isNotNull() & F.col("day").isNotNull())
     return rows.groupBy("day", "page_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("mid").alias("devices"),
         _count_if(F.col("is_new") == "1").alias("new_views"),
-        F.try_sum("_during").alias("total_during_ms"),
+        F.try_sum("during_time").alias("total_during_ms"),
     )
 
 
 def start_entry_counts(payload: DataFrame) -> DataFrame:
-    doc = F.parse_json("value")
-    rows = payload.filter(F.col("is_start") & F.col("day").isNotNull()).select(
-        "day",
-        "mid",
-        "is_new",
-        J.text(J.field(doc, "$.start.entry")).alias("entry"),
-        J.integer(J.field(doc, "$.start.loading_time")).alias("loading_time"),
-    )
+    rows = payload.filter(F.col("is_start") & F.col("day").isNotNull())
     return rows.groupBy("day", "entry").agg(
         F.count(F.lit(1)).alias("starts"),
         F.count_distinct("mid").alias("devices"),

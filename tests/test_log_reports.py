@@ -110,3 +110,10 @@ def test_page_transitions_and_retention(spark, case, data_dir):
             active[(first_day, day)].add(mid)
     got_ret = {(r.first_day, r.day): r.devices for r in jobs.new_visitor_retention(spark, folder).collect()}
     assert got_ret == {k: len(v) for k, v in active.items()}
+
+
+@pytest.mark.parametrize("name", ["daily_active_devices", "first_visit_day", "visitor_flag", "page_views_by_page"])
+def test_reports_shuffle_no_message_text(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [seq" in line]
+    assert grouped and not any("value#" in line for line in grouped)
