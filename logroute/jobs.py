@@ -250,7 +250,7 @@ def cdc_rule_refresh(spark: SparkSession, folder: str) -> DataFrame:
         F.col("rule_seq").alias("static_rule_seq"),
     )
     cond = (F.col("table_name") == F.col("_s_src")) & (F.col("op") == F.col("_s_op"))
-    both = live.join(RU.small_side(static, static.count()), cond, "left")
+    both = live.join(RU.small_side(static), cond, "left")
     return both.select(
         "seq", "table_name", "op", "live_rule_seq", "live_sink_type", "live_sink_table", "static_rule_seq",
         (~F.col("live_rule_seq").eqNullSafe(F.col("static_rule_seq"))).alias("changed"),

@@ -60,7 +60,7 @@ def clean(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("kept"))
 
 
-def _match(changes: DataFrame, routes: DataFrame, n_route_rows: int, timed: bool) -> DataFrame:
+def _match(changes: DataFrame, routes: DataFrame, timed: bool) -> DataFrame:
     r = routes.select(
         F.col("source_table").alias("_src"),
         F.col("operate_type").alias("_op"),
@@ -68,24 +68,23 @@ def _match(changes: DataFrame, routes: DataFrame, n_route_rows: int, timed: bool
     )
     cond = (F.col("table_name") == F.col("_src")) & (F.col("op") == F.col("_op"))
     if timed:
-        cond = cond & (F.col("received_at") >= F.col("epoch_start")) & (
-            F.col("epoch_end").isNull() | (F.col("received_at") < F.col("epoch_end"))
+        cond = cond & (F.col("received_at") >= F.col("valid_from")) & (
+            F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))
         )
-    joined = changes.join(RU.small_side(r, n_route_rows), cond, "left")
-    drop = ["_src", "_op"] + (["epoch", "epoch_start", "epoch_end"] if timed else [])
+    joined = changes.join(RU.small_side(r), cond, "left")
+    drop = ["_src", "_op"] + (["valid_from", "valid_to"] if timed else [])
     return joined.drop(*drop)
 
 
 def route_static(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Clean changes with the rule of ``routing_rules`` (all rules, any save time)."""
     routes = RU.materialized(RU.static_routes(rules))
-    return _match(clean(changes), routes, routes.count(), timed=False)
+    return _match(clean(changes), routes, timed=False)
 
 
 def route_live(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Clean changes with the rule in force at their receipt time."""
-    routes = RU.materialized(RU.epoch_routes(rules))
-    return _match(clean(changes), routes, routes.count(), timed=True)
+    return _match(clean(changes), RU.materialized(RU.live_routes(rules)), timed=True)
 
 
 def side(sink_type: Column) -> Column:
@@ -131,8 +130,7 @@ def job_rows(changes: DataFrame, rules: DataFrame) -> DataFrame:
     their save time on (never retroactively).  Every record, dirty or not, passes
     one broadcast lookup, so the records are read once and never shuffled here.
     """
-    routes = RU.materialized(RU.epoch_routes(rules))
-    routed = _match(changes, routes, routes.count(), timed=True)
+    routed = _match(changes, RU.materialized(RU.live_routes(rules)), timed=True)
     rule_side = side(F.col("sink_type"))
     has_spec = F.coalesce(F.col("spec_valid"), F.lit(False))
     key_value = F.element_at(F.col("data"), F.col("spec_pk"))

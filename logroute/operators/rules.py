@@ -6,12 +6,10 @@ rules share a (table, operation), the one with the largest ``rule_seq`` routes;
 for provisioning dimension tables the first insert-to-``hbase`` rule of a source
 table wins.  Rules take effect from the moment they are saved (``updated_at``).
 
-Time-dependent routing is expressed through *rule epochs*: the distinct save
-times cut the time line into intervals during which the rule set is constant.
-Every rule belongs to the epochs from its own save time on, so the rules in
-force and the dimension specs of each epoch come from the same grouping code as
-the static case, with the epoch as an extra key.  Changes then meet their epoch
-with one broadcast equi-join plus a range condition on the receipt time.
+For routing over time each rule gets the period in which it is in force, cut where
+the spec of its dimension table changes, so the rows follow the number of rules.
+Changes then meet their rule with one broadcast equi-join on table and operation
+plus a range condition on the receipt time.
 """
 
 from __future__ import annotations
@@ -39,9 +37,9 @@ FACT_SINK = "kafka"
 DIMENSION_SINK = "hbase"
 OPERATIONS = ("insert", "update", "delete")
 
-# Above this many (epoch, rule) rows the rule side is joined by shuffle instead of
-# being broadcast to every task.
-BROADCAST_RULE_ROWS = 200_000
+# Above this size the rule side is joined by shuffle instead of being broadcast to
+# every task.
+BROADCAST_BYTES = 32 << 20
 
 
 class EmptyRuleTable(ValueError):
@@ -59,17 +57,17 @@ def column_list(sink_columns: Column | str) -> Column:
     return F.filter(parts, lambda x: x != F.lit(""))
 
 
-def latest_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def latest_rules(rules: DataFrame) -> DataFrame:
     """One rule per (source_table, operate_type), the largest ``rule_seq`` winning.
 
     Rules with a null source table or operation are ignored.  ``rule_key`` is
-    ``source_table:operate_type``.  ``by`` adds grouping keys such as an epoch.
+    ``source_table:operate_type``.
     """
     usable = rules.filter(F.col("source_table").isNotNull() & F.col("operate_type").isNotNull())
-    w = Window.partitionBy(*by, "source_table", "operate_type").orderBy(F.col("rule_seq").desc())
+    w = Window.partitionBy("source_table", "operate_type").orderBy(F.col("rule_seq").desc())
     best = usable.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     key = F.concat_ws(":", "source_table", "operate_type").alias("rule_key")
-    return best.select(*by, key, *RULE_COLUMNS)
+    return best.select(key, *RULE_COLUMNS)
 
 
 def routing_rules(rules: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def rules_as_of(rules: DataFrame, at: Column | str) -> DataFrame:
     return latest_rules(rules.filter(F.col("updated_at") <= at_col))
 
 
-def dim_table_specs(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def dim_table_specs(rules: DataFrame) -> DataFrame:
     """Dimension tables to provision, one per ``sink_table``.
 
     Candidates are insert-to-``hbase`` rules.  Per source table the candidate with
@@ -96,14 +94,13 @@ def dim_table_specs(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and ``valid`` says the key is among non-empty columns.
     """
     cand = rules.filter((F.col("operate_type") == "insert") & (F.col("sink_type") == DIMENSION_SINK))
-    w_src = Window.partitionBy(*by, "source_table").orderBy("rule_seq")
+    w_src = Window.partitionBy("source_table").orderBy("rule_seq")
     first_src = cand.withColumn("_rn", F.row_number().over(w_src)).filter(F.col("_rn") == 1).drop("_rn")
-    w_sink = Window.partitionBy(*by, "sink_table").orderBy("rule_seq")
+    w_sink = Window.partitionBy("sink_table").orderBy("rule_seq")
     spec = first_src.withColumn("_rn", F.row_number().over(w_sink)).filter(F.col("_rn") == 1).drop("_rn")
     columns = column_list("sink_columns")
     pk = F.coalesce(_trim_ws(F.col("sink_pk")), F.lit("id"))
     out = spec.select(
-        *by,
         "sink_table",
         "source_table",
         "rule_seq",
@@ -114,49 +111,86 @@ def dim_table_specs(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("valid", (F.size("columns") > 0) & F.array_contains("columns", F.col("pk")))
 
 
-def rule_epochs(rules: DataFrame) -> DataFrame:
-    """Each rule repeated for every epoch in which it is saved.
-
-    Columns: the rule columns plus ``epoch`` (0, 1, ...), ``epoch_start`` (a save
-    time) and ``epoch_end`` (the next save time, NULL for the last epoch).
+def _periods(rules: DataFrame, keys: Sequence[str], best) -> DataFrame:
+    """The rules that win among those saved so far with the same ``keys``, each with the
+    period in which it does: ``valid_from`` (its save time) up to ``valid_to``, when the
+    next winner is saved (NULL for the last).  ``best`` is the aggregate over ``rule_seq``
+    that names the winner.
     """
-    times = rules.select(F.col("updated_at").alias("epoch_start")).distinct()
-    # The rule table is an administrator's table of a few rows (one per source
-    # table and operation, plus edits), so its save times are ordered in one task.
-    w_all = Window.orderBy("epoch_start")
-    epochs = times.select(
-        "epoch_start",
-        (F.row_number().over(w_all) - 1).alias("epoch"),
-        F.lead("epoch_start").over(w_all).alias("epoch_end"),
-    )
-    last = F.max("_first").over(Window.partitionBy(F.lit(1)))
-    ranked = rules.join(epochs.select(F.col("epoch_start").alias("updated_at"), F.col("epoch").alias("_first")), "updated_at")
-    spread = ranked.withColumn("_last", last).select(
-        *RULE_COLUMNS, F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("epoch")
+    saved = rules.filter(F.col("updated_at").isNotNull())
+    by_time = Window.partitionBy(*keys).orderBy("updated_at")
+    winners = saved.withColumn("_best", best("rule_seq").over(by_time)).filter(F.col("rule_seq") == F.col("_best"))
+    changed = F.lag("rule_seq").over(by_time)
+    winners = winners.drop("_best").dropDuplicates([*keys, "updated_at"]).filter(F.col("rule_seq").isNotNull())
+    winners = winners.withColumn("_last", changed).filter(~F.col("_last").eqNullSafe(F.col("rule_seq"))).drop("_last")
+    return winners.withColumn("valid_from", F.col("updated_at")).withColumn(
+        "valid_to", F.lead("updated_at").over(by_time)
     )
-    return spread.join(epochs, "epoch")
 
 
-def epoch_routes(rules: DataFrame) -> DataFrame:
-    """Per epoch and (source_table, operate_type): the rule in force and, for
-    ``hbase`` rules, the spec of its sink table in that epoch.
+def spec_periods(rules: DataFrame) -> DataFrame:
+    """The spec of every dimension table over time.
 
-    Columns: ``epoch, epoch_start, epoch_end``, the rule columns, ``spec_valid``,
-    ``spec_pk`` and ``spec_columns`` (NULL when the epoch has no spec for the sink).
+    Columns: ``sink_table, spec_from, spec_to`` and the rule that gives the spec.  A
+    table whose sources all moved elsewhere has no row for that time.
     """
-    spread = rule_epochs(rules)
-    bounds = spread.select("epoch", "epoch_start", "epoch_end").distinct()
-    best = latest_rules(spread.drop("epoch_start", "epoch_end"), by=["epoch"])
-    specs = dim_table_specs(spread.drop("epoch_start", "epoch_end"), by=["epoch"]).select(
-        "epoch",
-        "sink_table",
-        F.col("valid").alias("spec_valid"),
-        F.col("pk").alias("spec_pk"),
-        F.col("columns").alias("spec_columns"),
+    cand = rules.filter((F.col("operate_type") == "insert") & (F.col("sink_type") == DIMENSION_SINK))
+    # A source's first rule decides whatever its sink, so sinks are compared afterwards.
+    offers = _periods(cand, ["source_table"], F.min).filter(F.col("sink_table").isNotNull())
+    times = offers.select("sink_table", F.explode(F.array("valid_from", "valid_to")).alias("spec_from"))
+    times = times.filter(F.col("spec_from").isNotNull()).distinct()
+    by_time = Window.partitionBy("sink_table").orderBy("spec_from")
+    times = times.withColumn("spec_to", F.lead("spec_from").over(by_time))
+    offer = offers.select(F.col("sink_table").alias("_sink"), "valid_from", "valid_to", F.struct(*RULE_COLUMNS).alias("_rule"))
+    open_then = (F.col("valid_from") <= F.col("spec_from")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("spec_from"))
     )
-    with_spec = best.join(specs, ["epoch", "sink_table"], "left")
-    return with_spec.join(bounds, "epoch").select(
-        "epoch", "epoch_start", "epoch_end", "rule_key", *RULE_COLUMNS, "spec_valid", "spec_pk", "spec_columns"
+    best = times.join(offer, (F.col("sink_table") == F.col("_sink")) & open_then, "left").groupBy(
+        "sink_table", "spec_from", "spec_to"
+    ).agg(F.min_by("_rule", "_rule.rule_seq").alias("_rule"))
+    # Neighbouring times with the same rule are one period.
+    same = F.lag("_rule.rule_seq").over(by_time).eqNullSafe(F.col("_rule.rule_seq")) & (F.row_number().over(by_time) > 1)
+    merged = best.withColumn("_same", same).filter(~F.col("_same")).withColumn("spec_to", F.lead("spec_from").over(by_time))
+    return merged.select("sink_table", "spec_from", "spec_to", "_rule")
+
+
+def live_routes(rules: DataFrame) -> DataFrame:
+    """The rule in force for each (source_table, operate_type) over time and, for
+    ``hbase`` rules, the spec of its sink table at that time.
+
+    Columns: ``valid_from, valid_to`` (NULL while still in force), the rule columns,
+    ``spec_valid``, ``spec_pk`` and ``spec_columns`` (NULL without a spec).  A rule has
+    one row, and one more for each change of its table's spec while it is in force.
+    """
+    usable = rules.filter(F.col("source_table").isNotNull() & F.col("operate_type").isNotNull())
+    routes = _periods(usable, ["source_table", "operate_type"], F.max)
+    columns = column_list("_rule.sink_columns")
+    pk = F.coalesce(_trim_ws(F.col("_rule.sink_pk")), F.lit("id"))
+    given = F.col("_rule").isNotNull()
+    specs = spec_periods(rules).select(
+        F.col("sink_table").alias("_sink"),
+        "spec_from",
+        "spec_to",
+        F.when(given, (F.size(columns) > 0) & F.array_contains(columns, pk)).alias("spec_valid"),
+        F.when(given, pk).alias("spec_pk"),
+        F.when(given, columns).alias("spec_columns"),
+    )
+    # Before a table's first spec it has none; that stretch is a period of its own.
+    first = specs.groupBy("_sink").agg(F.min("spec_from").alias("spec_to")).select(
+        "_sink", F.lit(None).cast("timestamp").alias("spec_from"), "spec_to",
+        F.lit(None).cast("boolean").alias("spec_valid"), F.lit(None).cast("string").alias("spec_pk"),
+        F.lit(None).cast("array<string>").alias("spec_columns"),
+    )
+    overlap = (
+        (F.col("sink_table") == F.col("_sink"))
+        & (F.col("spec_to").isNull() | (F.col("spec_to") > F.col("valid_from")))
+        & (F.col("spec_from").isNull() | F.col("valid_to").isNull() | (F.col("spec_from") < F.col("valid_to")))
+    )
+    # greatest and least pass over NULLs, the open ends.
+    return routes.join(specs.unionByName(first), overlap, "left").select(
+        F.greatest("valid_from", "spec_from").alias("valid_from"),
+        F.least("valid_to", "spec_to").alias("valid_to"),
+        *RULE_COLUMNS, "spec_valid", "spec_pk", "spec_columns",
     )
 
 
@@ -175,7 +209,7 @@ def static_routes(rules: DataFrame) -> DataFrame:
 def materialized(routes: DataFrame) -> DataFrame:
     """Compute a derived rule table once and cut its lineage.
 
-    The rule side is tiny but its plan (epochs, specs, de-duplication) is deep;
+    The rule side is tiny but its plan (periods, specs, de-duplication) is deep;
     checkpointing it into the session's checkpoint folder means the size check,
     the broadcast and every later use read a few stored rows instead of
     re-running that plan.
@@ -186,9 +220,13 @@ def materialized(routes: DataFrame) -> DataFrame:
     return routes.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``BROADCAST_RULE_ROWS`` rows."""
-    return F.broadcast(df) if rows <= BROADCAST_RULE_ROWS else df
+def small_side(routes: DataFrame) -> DataFrame:
+    """``routes`` marked for broadcast when its text takes at most ``BROADCAST_BYTES``.
+
+    A larger one is left to a shuffle join, whose skewed keys adaptive execution splits.
+    """
+    size = routes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(routes) if size <= BROADCAST_BYTES else routes
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch change job: raw change records → fact topics, dimension tables, quarantine.
 
 The job decides once per record (``changes.job_rows``: one broadcast lookup of
-the rule epochs, no shuffle besides de-duplication) and writes those decisions
+the rules, no shuffle besides de-duplication) and writes those decisions
 as a table partitioned by route.  Facts, dimension tables and the quarantine are
 then read from their own route partitions, so the raw feed is parsed once.
 """
