@@ -148,18 +148,6 @@ def with_field(obj: Column, key: str, value: Column) -> Column:
     return F.to_variant_object(F.map_concat(kept, F.create_map(F.lit(key), value)))
 
 
-def set_nested_field(doc: Column | str, parent: str, key: str, value: Column) -> Column:
-    """Set ``parent.key`` of a VARIANT object to ``value`` (a VARIANT).
-
-    The parent must be an object (otherwise the result is NULL); all other fields,
-    at every depth, keep their JSON values.
-    """
-    top = as_object(doc)
-    inner = as_object(top.getItem(parent))
-    new_inner = with_field(inner, key, value)
-    return F.when(inner.isNotNull(), with_field(top, parent, new_inner))
-
-
 def set_path(doc: Column | str, path: str, value: Column) -> Column:
     """Set the field at a dotted ``path`` (``common.is_new``) of a VARIANT object.
 

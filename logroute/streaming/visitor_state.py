@@ -108,9 +108,11 @@ def with_state_key(parsed: DataFrame, reject_spread: int = 64) -> DataFrame:
 def correct_stream(rows: DataFrame) -> DataFrame:
     """Apply the stateful correction to a streaming frame of parsed rows.
 
-    ``rows`` must carry ``state_key``, ``row_kind``, ``seq``, ``mid``, ``day`` and
+    ``rows`` must carry ``state_key``, ``row_kind``, ``seq``, ``mid``, ``ts``, ``day`` and
     ``is_new_in``; the output adds ``first_day`` and ``is_new``.
     """
+    # pandas would hold a BIGINT column with NULLs as floats and lose its last digits.
+    rows = rows.withColumn("ts", F.col("ts").cast("string"))
     in_cols = rows.columns
     out_cols = in_cols + ["first_day", "is_new"]
     typed = rows.select(
@@ -118,6 +120,7 @@ def correct_stream(rows: DataFrame) -> DataFrame:
     ).schema
     # Device rows leave most columns empty, so every output column is nullable.
     schema = StructType([StructField(f.name, f.dataType, True) for f in typed.fields])
-    return rows.groupBy(KEY).applyInPandasWithState(
+    corrected = rows.groupBy(KEY).applyInPandasWithState(
         make_state_function(out_cols), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return corrected.withColumn("ts", F.col("ts").cast("bigint"))

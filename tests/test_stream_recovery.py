@@ -1,12 +1,14 @@
 """Streams lose nothing and restart after a crash; sources start where they should."""
 
+import json
 import os
 
 from conftest import raw_frame
 from pyspark.sql import functions as F
 
+from logroute.operators import logs
 from logroute.sources import topics
-from logroute.streaming import ingest
+from logroute.streaming import ingest, log_stream
 
 ONCE = {"availableNow": True}
 
@@ -46,3 +48,19 @@ def test_ingest_keeps_late_lines_drops_copies_and_survives_a_lost_commit(spark,
 def test_topic_names_stay_text(spark, tmp_path):
     topics.write_folder_topics(spark.createDataFrame([("007", 1, "x")], "topic STRING, seq BIGINT, value STRING"), str(tmp_path / "t"))
     assert topics.read_folder_topics(spark, str(tmp_path / "t")).first().topic == "007"
+
+
+def test_log_stream_equals_batch_for_late_and_extreme_event_times(spark, tmp_path):
+    """Made-up log lines: a first claim outside the calendar, a `ts` beyond the whole
+    numbers a double holds, one without `ts`, and copies that come in a later batch."""
+    landed, out, state = (str(tmp_path / x) for x in ("landed", "out", "state"))
+    claims = [("1", 9007199254740993), ("1", 1772380800000), ("0", 9007199254740993), ("0", None), ("1", 1772467200000)]
+    lines = [json.dumps({"common": {"mid": "m", "is_new": n}, "ts": ts, "page": {"page_id": "p"}}) for n, ts in claims]
+    raw = raw_frame(spark, lines)
+    for part in (raw.where("seq <= 3"), raw.where("seq >= 3")):
+        land(part, landed)
+        source = topics.folder_source(spark, landed)
+        log_stream.start_log_job(source, out, state, trigger=ONCE).awaitTermination()
+    got = {(r.seq, r.ts, r.is_new) for r in log_stream.read_flags(spark, out).collect()}
+    assert log_stream.read_flags(spark, out).count() == len(lines)
+    assert got == {(r.seq, r.ts, r.is_new) for r in logs.visitor_flags(raw).collect()}
