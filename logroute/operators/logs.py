@@ -1,8 +1,8 @@
 """The log job's operators: validate, correct the new-visitor flag, split.
 
 Every function takes and returns DataFrames and works the same on batch and
-streaming input, except the flag correction, whose streaming form keeps device
-state (see ``logroute.streaming.visitor_state``).
+streaming input, except the flag correction, whose streaming form keeps the devices'
+first claims (see ``logroute.streaming.first_claims``).
 
 Shape of the work, per raw message:
 

@@ -1,0 +1,80 @@
+"""First new-visitor claims of all devices, kept for the streaming flag correction.
+
+Every micro-batch stores the devices that claim for the first time in it as one run, a
+Parquet folder.  ``FAN`` runs of a level are copied together into one run of the next, so
+that a batch reads a few dozen folders however long the stream has run, and a claim is
+copied once per level.  The names of the runs follow from the batch's number: a replayed
+batch reads what it read before and rewrites its own run.  Claims never expire.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logroute.operators import logs as L
+
+FAN = 32
+SCHEMA = "mid STRING, first_seq BIGINT, first_day STRING"
+
+
+def runs_before(batch_id: int) -> list[str]:
+    """The runs that together hold the claims of all batches before ``batch_id``."""
+    names, level = [], 0
+    while batch_id:
+        names += [f"{level}/{i}" for i in range(batch_id - batch_id % FAN, batch_id)]
+        batch_id //= FAN
+        level += 1
+    return names
+
+
+def _read(spark: SparkSession, store: str, names: list[str]) -> DataFrame:
+    if not names:
+        return spark.createDataFrame([], SCHEMA)
+    return spark.read.schema(SCHEMA).parquet(*[f"{store}/{name}" for name in names])
+
+
+def add_run(claims: DataFrame, store: str, batch_id: int) -> None:
+    """Stores the first claims of one batch and merges the runs that it completes."""
+    claims.write.mode("overwrite").parquet(f"{store}/0/{batch_id}")
+    done, level = batch_id + 1, 0
+    while done % FAN == 0:
+        merged = _read(claims.sparkSession, store, [f"{level}/{i}" for i in range(done - FAN, done)])
+        done, level = done // FAN, level + 1
+        merged.write.mode("overwrite").parquet(f"{store}/{level}/{done - 1}")
+
+
+def corrected_batches(
+    store: str, write: Callable[[DataFrame, DataFrame, int], None], saved: DataFrame | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that corrects the flags of parsed messages.
+
+    ``write`` gets all messages of the batch with ``is_new`` (NULL for rejected ones), the
+    devices whose first claim is in it (``mid, first_seq, first_day``) and its number.
+    ``saved`` holds first claims from before the stream began.
+
+    Claims are folded to one row per device before they meet the stored ones, and only
+    messages that claim are joined to the devices, spread over several keys per device.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        earlier = _read(batch.sparkSession, store, runs_before(batch_id))
+        if saved is not None:
+            earlier = earlier.unionByName(saved.select(*earlier.columns))
+        batch = batch.persist()
+        own = L.first_visit_days(L.accepted(batch)).select("mid", "first_seq", "first_day").persist()
+        try:
+            own.count()  # with its size known, Spark broadcasts it if small and leaves the stored claims in place
+            known = earlier.join(own.select("mid"), "mid")
+            fresh = own.join(known, "mid", "left_anti")
+            accepted = L.correct_claims(L.accepted(batch), known.unionByName(fresh))
+            rejected = batch.where("reason IS NOT NULL").withColumn("is_new", F.lit(None).cast("string"))
+            write(accepted.unionByName(rejected), fresh, batch_id)
+            add_run(fresh, store, batch_id)
+        finally:
+            own.unpersist()
+            batch.unpersist()
+
+    return run

@@ -1,14 +1,14 @@
 """The log job as one checkpointed Structured Streaming query.
 
-raw messages → drop re-deliveries → parse and validate
-→ exchange on device → stateful flag correction → one array of output messages
-per row → one idempotent write per micro-batch.
+raw messages → drop re-deliveries → parse and validate → per micro-batch: correct
+the flags with the stored first claims → one array of output messages per row →
+one idempotent write.
 
 Every micro-batch writes all its outputs (the three topics, the quarantine and
 the devices whose first claim it saw) in one Spark job into
 ``<out>/batch=<id>/topic=<name>/``.  A replayed batch rewrites exactly its own
-partitions, so readers see each message once; the checkpoint holds the read
-position and the device state.
+partitions, so readers see each message once; the checkpoint folder holds the read
+position and the devices' first claims.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logroute.operators import logs as L
 from logroute.session import path_exists
 from logroute.sources import topics
-from logroute.streaming import visitor_state as VS
+from logroute.streaming.first_claims import corrected_batches
 
 QUARANTINE = "log_rejects"
 DEVICES = "_devices"
@@ -43,9 +43,8 @@ def distinct_arrivals(raw_stream: DataFrame) -> DataFrame:
 
 
 def parsed_rows(raw_stream: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Parsed, keyed rows ready for the state operator."""
-    parsed = L.parse_app_log(distinct_arrivals(raw_stream), tz)
-    return VS.with_state_key(parsed).withColumn(VS.KIND, F.lit(VS.RECORD))
+    """Every message once, parsed and checked."""
+    return L.parse_app_log(distinct_arrivals(raw_stream), tz)
 
 
 def _msg(topic: Column, pos: Column, page_id: Column, value: Column, reason: Column) -> Column:
@@ -56,7 +55,7 @@ def _msg(topic: Column, pos: Column, page_id: Column, value: Column, reason: Col
 
 
 def messages(corrected: DataFrame) -> DataFrame:
-    """All output rows of corrected rows, built as one array per row and inlined."""
+    """All output rows of corrected and rejected messages, built as one array per row and inlined."""
     payload = L.with_payload(corrected)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
@@ -74,20 +73,19 @@ def messages(corrected: DataFrame) -> DataFrame:
     has_shows = ~F.col("is_start") & F.coalesce(F.col("n_displays") > 0, F.lit(False))
     accepted = F.when(has_shows, F.concat(F.array(main), shows)).otherwise(F.array(main))
     reject = F.array(_msg(F.lit(QUARANTINE), null_i, null_s, F.col("value"), F.col("reason")))
-    device = F.array(_msg(F.lit(DEVICES), null_i, null_s, null_s, null_s))
-    out = (
-        F.when(F.col(VS.KIND) == VS.DEVICE, device)
-        .when(F.col("reason").isNotNull(), reject)
-        .otherwise(accepted)
-    )
-    rows = payload.select(
-        "seq", "mid", "is_new", "received_at", "ts", "day", "is_new_in", "first_day", F.inline(out)
+    out = F.when(F.col("reason").isNotNull(), reject).otherwise(accepted)
+    return payload.select("seq", "mid", "is_new", "received_at", "ts", "day", "is_new_in", F.inline(out))
+
+
+def device_rows(first_claims: DataFrame) -> DataFrame:
+    """One output row for every device whose first claim has come."""
+    return first_claims.select(
+        F.lit(DEVICES).alias("topic"), "mid", F.col("first_seq").alias("seq"), F.col("first_day").alias("day"), "first_day"
     )
-    return rows.select(*OUTPUT_COLUMNS)
 
 
 def write_batch(out: str, kafka: dict | None = None):
-    """The ``foreachBatch`` writer: one job, partitions of this batch only.
+    """Writes a corrected batch: one job, partitions of this batch only.
 
     With ``kafka`` (``{"kafka.bootstrap.servers": ...}`` and other producer
     options) the batch's topic messages are also published, unkeyed, to Kafka
@@ -95,8 +93,9 @@ def write_batch(out: str, kafka: dict | None = None):
     at least once, the folders remain the exactly-once record.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = messages(batch).withColumn("batch", F.lit(batch_id))
+    def write(batch: DataFrame, first_claims: DataFrame, batch_id: int) -> None:
+        rows = messages(batch).unionByName(device_rows(first_claims), allowMissingColumns=True)
+        rows = rows.select(*OUTPUT_COLUMNS, F.lit(batch_id).alias("batch"))
         (
             rows.sortWithinPartitions("batch", "topic", "seq")
             .write.mode("overwrite")
@@ -115,6 +114,10 @@ def write_batch(out: str, kafka: dict | None = None):
     return write
 
 
+def _claims_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/first_claims"
+
+
 def start_log_job(
     raw_stream: DataFrame,
     out: str,
@@ -123,10 +126,19 @@ def start_log_job(
     trigger: dict | None = None,
     query_name: str | None = None,
     kafka: dict | None = None,
+    saved: DataFrame | None = None,
+    after: int | None = None,
 ) -> StreamingQuery:
-    """Start the log job over ``raw_stream``; ``trigger`` defaults to every 10 s."""
-    corrected = VS.correct_stream(parsed_rows(raw_stream, tz))
-    writer = corrected.writeStream.foreachBatch(write_batch(out, kafka)).option("checkpointLocation", checkpoint)
+    """Start the log job over ``raw_stream``; ``trigger`` defaults to every 10 s.
+
+    To go on from a batch run, pass its stored first claims (``mid, first_seq, first_day``)
+    as ``saved`` and the last ``seq`` it covered as ``after``: copies of messages up to there
+    may still arrive and are left out.
+    """
+    if after is not None:
+        raw_stream = raw_stream.where(F.col("seq") > after)
+    batches = corrected_batches(_claims_folder(checkpoint), write_batch(out, kafka), saved)
+    writer = parsed_rows(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or SERVICE_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
@@ -171,101 +183,43 @@ def read_flags(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- live dashboard
 
 
+COUNTS_SCHEMA = "day STRING, new_devices BIGINT, new_records BIGINT"
+
+
 def daily_counts_batch(root: str):
-    """``foreachBatch`` merging one batch's new-visitor counts into the stored table.
+    """Merges one corrected batch's new-visitor counts into the stored table.
 
     Version ``v=<id>`` is the previous version plus this batch's increments: new
     devices counted on their first claim day, new records on their event day.
     A replayed batch is rebuilt from the version before it.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, first_claims: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        is_device = F.col(VS.KIND) == VS.DEVICE
-        new_record = (F.col(VS.KIND) == VS.RECORD) & F.col("reason").isNull() & (F.col("is_new") == "1")
-        day = F.when(is_device, F.col("first_day")).otherwise(F.col("day"))
-        inc = batch.groupBy(day.alias("day")).agg(
-            F.count(F.when(is_device, F.lit(1))).alias("d_devices"),
-            F.count(F.when(new_record, F.lit(1))).alias("d_records"),
-        )
-        prev = _previous_counts(spark, root, batch_id)
-        merged = prev.join(inc, "day", "full").select(
-            "day",
-            (F.coalesce(F.col("new_devices"), F.lit(0)) + F.coalesce(F.col("d_devices"), F.lit(0))).alias("new_devices"),
-            (F.coalesce(F.col("new_records"), F.lit(0)) + F.coalesce(F.col("d_records"), F.lit(0))).alias("new_records"),
-        )
+        none = F.lit(0).cast("bigint")
+        devices = first_claims.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_devices"))
+        records = batch.where("is_new = '1'").groupBy("day").agg(F.count(F.lit(1)).alias("new_records"))
+        counts = devices.withColumn("new_records", none).unionByName(records.withColumn("new_devices", none))
+        if batch_id:
+            counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/v={batch_id - 1}"))
+        merged = counts.groupBy("day").agg(F.sum("new_devices").alias("new_devices"), F.sum("new_records").alias("new_records"))
         merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
-    return run
-
-
-def _previous_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    empty = spark.createDataFrame([], "day STRING, new_devices BIGINT, new_records BIGINT")
-    if not path_exists(spark, root):
-        return empty
-    versions = spark.read.parquet(root).select("v").distinct()
-    if before is not None:
-        versions = versions.filter(F.col("v") < before)
-    latest = versions.agg(F.max("v")).first()[0]
-    if latest is None:
-        return empty
-    return spark.read.parquet(f"{root}/v={latest}")
+    return write
 
 
 def start_daily_new_visitors(
     raw_stream: DataFrame, root: str, checkpoint: str, tz: str = "UTC", trigger: dict | None = None
 ) -> StreamingQuery:
-    corrected = VS.correct_stream(parsed_rows(raw_stream, tz))
-    writer = corrected.writeStream.foreachBatch(daily_counts_batch(root)).option("checkpointLocation", checkpoint)
+    batches = corrected_batches(_claims_folder(checkpoint), daily_counts_batch(root))
+    writer = parsed_rows(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
 
 
 def read_daily_new_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """The stored per-day counts as of the last committed batch."""
-    counts = _previous_counts(spark, root)
-    return counts.filter(F.col("new_records") > 0).select(
-        "day", F.col("new_devices").cast("bigint"), F.col("new_records").cast("bigint")
-    )
-
-
-# ---------------------------------------------------------------- batch-to-stream handover
-
-
-def seed_rows(first_days: DataFrame, template: DataFrame) -> DataFrame:
-    """Device state saved by a batch run, as rows the state operator takes in.
-
-    Each device's first claim becomes a claim row of kind ``seed`` keyed like its
-    records; the operator adopts it as the device's state and emits nothing for it.
-    """
-    cols = []
-    fields = {f.name: f.dataType for f in template.schema.fields}
-    given = {
-        "seq": F.col("first_seq"),
-        "mid": F.col("mid"),
-        "day": F.col("first_day"),
-        "is_new_in": F.lit("1"),
-        VS.KEY: F.concat(F.lit("m:"), F.col("mid")),
-        VS.KIND: F.lit(VS.SEED),
-    }
-    for name, dtype in fields.items():
-        cols.append((given.get(name, F.lit(None))).cast(dtype).alias(name))
-    return first_days.select(*cols)
-
-
-def start_log_job_from_state(
-    raw_stream: DataFrame,
-    seed_stream: DataFrame,
-    out: str,
-    checkpoint: str,
-    tz: str = "UTC",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """The log job continuing from device state saved by a batch run.
-
-    ``seed_stream`` streams the saved state (see ``seed_rows``); it is unioned
-    with the parsed records ahead of the state operator.
-    """
-    rows = parsed_rows(raw_stream, tz)
-    corrected = VS.correct_stream(rows.unionByName(seed_stream.select(*rows.columns)))
-    writer = corrected.writeStream.foreachBatch(write_batch(out)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    """The stored per-day counts as of the last batch."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    latest = spark.read.schema(f"{COUNTS_SCHEMA}, v BIGINT").parquet(root)
+    newest = latest.agg(F.max("v").alias("v"))
+    return latest.join(F.broadcast(newest), "v").where("new_records > 0").select("day", "new_devices", "new_records")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logroute.operators import logs
 from logroute.sources import topics
-from logroute.streaming import ingest, log_stream
+from logroute.streaming import first_claims, ingest, log_stream
 
 ONCE = {"availableNow": True}
 
@@ -64,3 +64,13 @@ def test_log_stream_equals_batch_for_late_and_extreme_event_times(spark, tmp_pat
     got = {(r.seq, r.ts, r.is_new) for r in log_stream.read_flags(spark, out).collect()}
     assert log_stream.read_flags(spark, out).count() == len(lines)
     assert got == {(r.seq, r.ts, r.is_new) for r in logs.visitor_flags(raw).collect()}
+
+
+def test_stored_claims_are_whole_at_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(first_claims, "FAN", 2)
+    store = str(tmp_path)
+    for batch in range(5):
+        first_claims.add_run(spark.createDataFrame([(f"m{batch}", batch, None)], first_claims.SCHEMA), store, batch)
+        runs = [f"{store}/{name}" for name in first_claims.runs_before(batch + 1)]
+        assert len(runs) <= 2
+        assert sorted(r.first_seq for r in spark.read.parquet(*runs).collect()) == list(range(batch + 1))
