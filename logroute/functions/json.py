@@ -128,6 +128,12 @@ def integer(v: Column | str, digit_strings: bool = False) -> Column:
     return out
 
 
+def number(v: Column | str) -> Column:
+    """A JSON number as DOUBLE, else NULL."""
+    v = _c(v)
+    return F.when(json_type(v) == "number", F.try_variant_get(v, "$", "double"))
+
+
 def to_text(doc: Column | str) -> Column:
     """Compact JSON text of a VARIANT; null-valued fields are written as null."""
     return F.to_json(_c(doc))

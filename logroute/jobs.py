@@ -20,6 +20,7 @@ from logroute.operators import logs as L
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job, log_job
 from logroute.plans import reports as REP
+from logroute.plans import shop_reports
 from logroute.sources import raw as R
 from logroute.sources import archive, jdbc, topics
 
@@ -317,6 +318,55 @@ def dimension_change_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Applied dimension changes per table and receipt day, by operation."""
     return D.change_rates(C.dimension_rows(_decisions(spark, folder)))
 
+
+def dim_bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension tables with the rows that existed before the change capture began."""
+    out = session.run_folder(spark, "dim_bootstrap_load")
+    return cdc_job.load_bootstrapped(spark, _changes(spark, folder), _rules(spark, folder), out)
+
+
+def rule_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes without a usable rule at their receipt, delivered by the rules saved since."""
+    out = session.run_folder(spark, "rule_backfill")
+    late = cdc_job.deliver_missed(spark, _changes(spark, folder), _rules(spark, folder), out)
+    return late.select("seq", "route", "sink", "rule_seq", "payload")
+
+
+# ---------------------------------------------------------------- shop reports
+
+
+def order_wide_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their order, user, province, sku and trademark, stored for later jobs."""
+    out = session.run_folder(spark, "order_wide_job")
+    shop_reports.order_lines(_changes(spark, folder), _rules(spark, folder)).write.parquet(f"{out}/lines")
+    return spark.read.parquet(f"{out}/lines")
+
+
+def sales_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales in total and by province, trademark and user level."""
+    return shop_reports.sales_by_dimension(order_wide_job(spark, folder))
+
+
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's statuses and payment."""
+    return shop_reports.order_lifecycle(_changes(spark, folder))
+
+
+def visit_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each device, cut after ``gap_minutes`` without a view."""
+    return shop_reports.visit_sessions(_app_log(spark, folder), gap_minutes * 60_000)
+
+
+def display_click_through(spark: SparkSession, folder: str, tz: str = "UTC", within_hours: int = 24) -> DataFrame:
+    """Impressions that led the device to open the item within ``within_hours``."""
+    return shop_reports.display_click_through(_app_log(spark, folder), tz, within_hours * 3_600_000)
+
+
+def sku_daily_stats(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Every sku's day from impression to sale."""
+    return shop_reports.sku_daily_stats(_app_log(spark, folder), _changes(spark, folder), tz)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -9,6 +9,8 @@ changes; only de-duplication of re-delivered records does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ REJECT = "reject"
 def parse_changes(raw: DataFrame) -> DataFrame:
     """One row per distinct change record with its parsed fields.
 
-    Columns: ``seq, received_at, value, ok, table_name, op, data`` (the ``data``
-    object as ``map<string, variant>``), ``kept`` and ``reason`` (why a JSON
+    Columns: ``seq, received_at, value, ok, table_name, op, ts`` (commit time, epoch
+    seconds), ``data`` (the object as ``map<string, variant>``), ``kept`` and ``reason`` (why a JSON
     object is dirty: no_table, no_data or empty_data; not_json_object for text
     that is not one JSON object).
     """
@@ -43,6 +45,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         J.text(table).alias("table_name"),
         (J.json_type(table) == "string").alias("_table_is_string"),
         J.text(J.field(d, "$.type")).alias("op"),
+        J.integer(J.field(d, "$.ts")).alias("ts"),
         data.alias("data"),
     )
     has_value = F.exists(F.map_values("data"), lambda v: ~F.is_variant_null(v))
@@ -56,6 +59,15 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     return J.materialize(checked.drop("_table_is_string"))
 
 
+BOOTSTRAPPED = "bootstrapped"
+
+
+def bootstrap_as_insert(changes: DataFrame) -> DataFrame:
+    """Treats rows copied from before the capture as inserts, marked in ``bootstrapped``."""
+    copied = F.coalesce(F.col("op") == "bootstrap-insert", F.lit(False))
+    return changes.withColumn(BOOTSTRAPPED, copied).withColumn("op", F.when(copied, "insert").otherwise(F.col("op")))
+
+
 def clean(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("kept"))
 
@@ -122,15 +134,17 @@ def variant_text(v: Column) -> Column:
     return F.when(kind.isin("object", "array"), F.to_json(v)).when(kind != "null", J.text(v))
 
 
-def job_rows(changes: DataFrame, rules: DataFrame) -> DataFrame:
+def job_rows(changes: DataFrame, rules: DataFrame, extra: Sequence[str] = (), live: bool = True) -> DataFrame:
     """The change job's decision for every distinct record.
 
     Columns: ``seq, received_at, route, reason, sink, rule_seq, table_name, op,
-    payload, sink_type, pk, pruned_map, spec_columns, value``.  Rules apply from
-    their save time on (never retroactively).  Every record, dirty or not, passes
+    payload, sink_type, pk, pruned_map, spec_columns, value`` and the ``extra`` ones of
+    ``changes``.  Rules apply from their save time on, never retroactively; without
+    ``live`` the rules saved last apply to all changes.  Every record, dirty or not, passes
     one broadcast lookup, so the records are read once and never shuffled here.
     """
-    routed = _match(changes, RU.materialized(RU.live_routes(rules)), timed=True)
+    routes = RU.live_routes(rules) if live else RU.static_routes(rules)
+    routed = _match(changes, RU.materialized(routes), timed=live)
     rule_side = side(F.col("sink_type"))
     has_spec = F.coalesce(F.col("spec_valid"), F.lit(False))
     key_value = F.element_at(F.col("data"), F.col("spec_pk"))
@@ -170,6 +184,7 @@ def job_rows(changes: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(is_dim, variant_text(key_value)).alias("pk"),
         F.when(is_dim, F.col("spec_columns")).alias("spec_columns"),
         "value",
+        *extra,
     )
     return out.withColumn("payload", F.when(F.col("route").isin(FACT, DIMENSION), map_json(F.col("pruned_map"))))
 
@@ -179,8 +194,9 @@ def rejects(job: DataFrame) -> DataFrame:
     return job.filter(F.col("route") == REJECT).select("seq", "received_at", "reason", "value")
 
 
-def dimension_rows(job: DataFrame) -> DataFrame:
-    """Applied dimension changes as ``sink_table, pk, seq, received_at, op, columns``.
+def dimension_rows(job: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Applied dimension changes as ``sink_table, pk, seq, received_at, op, columns``
+    and the ``extra`` columns of ``job``.
 
     ``columns`` maps every spec column to the change's pruned value as text.
     """
@@ -190,5 +206,5 @@ def dimension_rows(job: DataFrame) -> DataFrame:
         F.transform(F.col("_cols"), lambda c: variant_text(F.element_at(F.col("pruned_map"), c))),
     )
     return dims.select(
-        F.col("sink").alias("sink_table"), "pk", "seq", "received_at", "op", cols.alias("columns")
+        F.col("sink").alias("sink_table"), "pk", "seq", "received_at", "op", cols.alias("columns"), *extra
     )

@@ -8,24 +8,29 @@ by ``seq`` rather than by arrival makes replays and stale changes lose.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELETE = "delete"
 
 
-def snapshot(dim_rows: DataFrame) -> DataFrame:
-    """Current row of every live key: ``sink_table, pk, columns, last_seq``.
+def snapshot(dim_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Current row of every live key: ``sink_table, pk, columns, last_seq`` and the
+    ``extra`` columns of the change that decided it.
 
     One aggregation per key with ``max_by`` on ``seq``; it runs partially on the
     map side, so a key changed very often is folded before the shuffle.
     """
     last = dim_rows.groupBy("sink_table", "pk").agg(
         F.max("seq").alias("last_seq"),
-        F.max_by(F.struct("op", "columns"), "seq").alias("_last"),
+        F.max_by(F.struct("op", "columns", *extra), "seq").alias("_last"),
     )
     live = last.filter(~F.coalesce(F.col("_last.op") == DELETE, F.lit(False)))
-    return live.select("sink_table", "pk", F.col("_last.columns").alias("columns"), "last_seq")
+    return live.select(
+        "sink_table", "pk", F.col("_last.columns").alias("columns"), "last_seq", *[f"_last.{c}" for c in extra]
+    )
 
 
 def snapshot_as_of(dim_rows: DataFrame, at) -> DataFrame:
@@ -96,26 +101,42 @@ def history(dim_rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     )
 
 
-def enrich_as_of(facts: DataFrame, key: str, versions: DataFrame, columns: list[str]) -> DataFrame:
+def enrich_as_of(
+    facts: DataFrame, key: str, versions: DataFrame, columns: list[str], chunk_seconds: int = 3600
+) -> DataFrame:
     """Attach to each fact the dimension version current at its receipt.
 
     ``facts`` needs ``received_at`` and the text ``key``; ``versions`` are rows of
-    ``history`` for one table.  A version matches when its key equals the fact's
-    and its period [valid_from, valid_to) holds the receipt time.  The join is on
-    the key with the period as a condition, so a hot key's facts can be split
-    by adaptive execution; each fact matches at most one version.
+    ``history`` for one table.  Adds ``matched`` and the version's ``columns``.
+
+    Facts and versions are put in one order of receipt, where each fact takes the last
+    version before it, so the work grows with their number, not with facts times
+    versions.  A key is cut into segments of ``chunk_seconds``, which carry their last
+    version on to later ones; no task needs to hold all facts of one key.
     """
-    v = versions.select(
-        F.col("pk").alias("_pk"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), "columns"
-    )
-    cond = (
-        (F.col(key) == F.col("_pk"))
-        & (F.col("_from") <= F.col("received_at"))
-        & (F.col("_to").isNull() | (F.col("_to") > F.col("received_at")))
+    chunk = F.floor(F.unix_seconds("_at") / F.lit(chunk_seconds)).cast("bigint")
+    found = F.struct("seq", F.col("valid_to").alias("to"), *[F.col("columns").getItem(c).alias(c) for c in columns])
+    starts = versions.select(F.col("pk").alias("_pk"), F.col("valid_from").alias("_at"), found.alias("_version"))
+    asked = facts.select(F.col(key).alias("_pk"), F.col("received_at").alias("_at"), F.struct(*facts.columns).alias("_fact"))
+    rows = starts.unionByName(asked, allowMissingColumns=True).withColumn("_chunk", chunk)
+
+    in_order = Window.partitionBy("_pk", "_chunk").orderBy("_at", F.col("_fact").isNotNull(), "_version.seq")
+    rows = rows.withColumn("_here", F.last("_version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = starts.withColumn("_chunk", chunk).groupBy("_pk", "_chunk").agg(
+        F.max_by("_version", F.struct("_at", "_version.seq")).alias("_version")
     )
-    joined = facts.join(v, cond, "left")
-    extra = [F.col("columns").getItem(c).alias(c) for c in columns]
-    return joined.select(*facts.columns, F.col("_pk").isNotNull().alias("matched"), *extra)
+    # Chunks with facts but no version need a row too, to take over the last version before them.
+    segments = segments.unionByName(
+        asked.withColumn("_chunk", chunk).select("_pk", "_chunk").distinct(), allowMissingColumns=True
+    ).groupBy("_pk", "_chunk").agg(F.first("_version", ignorenulls=True).alias("_version"))
+    before = Window.partitionBy("_pk").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select("_pk", "_chunk", F.last("_version", ignorenulls=True).over(before).alias("_before"))
+
+    joined = rows.where("_fact IS NOT NULL").join(segments, ["_pk", "_chunk"], "left")
+    version = F.coalesce("_here", "_before")
+    current = F.col("_pk").isNotNull() & (version["to"].isNull() | (version["to"] > F.col("_at")))
+    joined = joined.withColumn("_found", F.when(current, version))
+    return joined.select("_fact.*", F.col("_found").isNotNull().alias("matched"), *[f"_found.{c}" for c in columns])
 
 
 def change_rates(dim_rows: DataFrame) -> DataFrame:

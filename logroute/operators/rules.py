@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logroute.session import stored
+
 RULE_COLUMNS = (
     "rule_seq",
     "source_table",
@@ -214,10 +216,7 @@ def materialized(routes: DataFrame) -> DataFrame:
     the broadcast and every later use read a few stored rows instead of
     re-running that plan.
     """
-    from logroute.session import checkpoint_root
-
-    checkpoint_root(routes.sparkSession)
-    return routes.checkpoint(eager=True)
+    return stored(routes)
 
 
 def small_side(routes: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ then read from their own route partitions, so the raw feed is parsed once.
 
 from __future__ import annotations
 
-import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from logroute.operators import changes as C
 from logroute.operators import dimensions as D
@@ -22,8 +23,6 @@ from logroute.sources import topics
 # the buckets its keys fall in.
 DIM_BUCKETS = 16
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
 
 def decisions(raw: DataFrame, rules: DataFrame) -> DataFrame:
     return C.job_rows(C.parse_changes(raw), rules)
@@ -54,18 +53,18 @@ def provision(spark: SparkSession, specs: DataFrame, root: str) -> list[dict]:
     A table is a Parquet folder ``<root>/<sink_table>`` with ``pk``, ``last_seq``
     and one text column per spec column, bucketed by a hash of ``pk``.  Specs are
     rules, a handful of rows, so this loop runs on the driver over rules only.
-    Table and column names must be plain identifiers; the creation suffix is kept
-    as a table property and never pasted into SQL.
+    Names may hold any characters; the creation suffix is kept as a table property and
+    never pasted into SQL.
     """
     made = []
     for row in specs.filter(F.col("valid")).collect():
         name = row["sink_table"]
         cols = list(dict.fromkeys(row["columns"]))
-        if not _IDENT.match(name) or not all(_IDENT.match(c) for c in cols):
-            raise ValueError(f"dimension table {name!r} has a name or column that is not a plain identifier")
-        schema = ", ".join(["pk STRING", "last_seq BIGINT"] + [f"`{c}` STRING" for c in cols] + ["bucket INT"])
-        path = f"{root.rstrip('/')}/{name}"
-        empty = spark.createDataFrame([], schema)
+        schema = StructType().add("pk", StringType()).add("last_seq", LongType())
+        for c in cols:
+            schema.add(c, StringType())
+        path = f"{root.rstrip('/')}/{quote(name, safe='')}"
+        empty = spark.createDataFrame([], schema.add("bucket", IntegerType()))
         empty.write.mode("ignore").partitionBy("bucket").parquet(path)
         # The key, the columns and the opaque creation suffix are kept beside the
         # data as table metadata (readers skip folders starting with "_").
@@ -93,12 +92,16 @@ def write_dimensions(spark: SparkSession, snapshot: DataFrame, tables: list[dict
         table_frame(snapshot, t).write.mode("overwrite").partitionBy("bucket").parquet(t["path"])
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def read_dimensions(spark: SparkSession, tables: list[dict]) -> DataFrame:
     """All stored dimension tables as ``sink_table, pk, columns, last_seq``."""
     frames = []
     for t in tables:
         df = spark.read.parquet(t["path"])
-        m = F.map_from_arrays(F.array(*[F.lit(c) for c in t["columns"]]), F.array(*[F.col(f"`{c}`") for c in t["columns"]]))
+        m = F.map_from_arrays(F.array(*[F.lit(c) for c in t["columns"]]), F.array(*[df[_quoted(c)] for c in t["columns"]]))
         frames.append(df.select(F.lit(t["sink_table"]).alias("sink_table"), "pk", m.alias("columns"), "last_seq"))
     if not frames:
         return spark.createDataFrame([], "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT")
@@ -128,6 +131,40 @@ def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str)
     return job
 
 
+def load_bootstrapped(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str) -> DataFrame:
+    """Fills the dimension tables, rows copied from before the capture included.
+
+    A copied row counts as an insert at its place in the feed, so it undoes no later change.
+    """
+    job = C.job_rows(C.bootstrap_as_insert(changes), rules, [C.BOOTSTRAPPED])
+    D.snapshot(C.dimension_rows(job, [C.BOOTSTRAPPED]), [C.BOOTSTRAPPED]).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_dimensions(spark, rows, provision(spark, RU.dim_table_specs(rules), f"{out}/dim"))
+    return rows.withColumnRenamed(C.BOOTSTRAPPED, "from_bootstrap")
+
+
+def deliver_missed(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str) -> DataFrame:
+    """Delivers the changes that had no usable rule at their receipt by today's rules.
+
+    Facts go to the topics that the rules name.  Dimension changes take their place among
+    those applied before, so they undo no later change.  Returns the delivered changes.
+    """
+    job = C.job_rows(changes, rules, ["data"])
+    missed = job.where(F.col("route") == C.UNROUTED).select(
+        "seq", "received_at", "value", "table_name", "op", "data",
+        F.lit(True).alias("kept"), F.lit(None).cast("string").alias("reason"),
+    )
+    late = C.job_rows(missed, rules, live=False).where(F.col("route").isin(C.FACT, C.DIMENSION))
+    # JSON text, as files cannot hold maps of variants in every format version.
+    late.withColumn("pruned", F.to_json("pruned_map")).drop("pruned_map").write.parquet(f"{out}/delivered")
+    late = read_decisions(spark, f"{out}/delivered")
+    topics.write_folder_topics(fact_messages(late), f"{out}/topics", in_seq_order=True)
+    D.snapshot(C.dimension_rows(job).unionByName(C.dimension_rows(late))).write.parquet(f"{out}/rows")
+    tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
+    write_dimensions(spark, spark.read.parquet(f"{out}/rows"), tables)
+    return late
+
+
 def write_decisions_partitioned(job: DataFrame, path: str) -> None:
     """Write one micro-batch's decisions into its own ``batch=<id>`` partitions."""
     cols = [c for c in job.columns if c != "pruned_map"]

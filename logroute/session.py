@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options a job needs from its session.  AQE re-plans joins at run time (turning a
 # small side into a broadcast and splitting skewed partitions of a hot device or
@@ -51,6 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once below the checkpoint root, for plans that read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logroute.functions.time import utc_date
+from logroute.sources.topics import RAW_LOG_TOPIC, read_folder_topics, write_folder_topics
 
 
 def archive_lines(messages: DataFrame) -> DataFrame:
@@ -57,38 +58,59 @@ def day_report(messages: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archived lines with ``line_no``: their position day by day, in line order.
+    """Archived lines with ``line_no``, their position day by day in line order, and
+    ``day_line``, their position within the day.  An archive written in batches lists
+    each day's batches in turn.
 
     Lines of one file split arrive in order within one task, so a split's lines
     are numbered from the task's running row id; the splits themselves (one row
     each) are put in (day, file, offset) order and their line counts summed to
     give each split's starting number.  An empty line reads back as a null value.
     """
-    df = spark.read.text(root).select(
+    files = spark.read.text(root, lineSep="\n")
+    df = files.select(
         "dt",
+        (F.col("batch") if "batch" in files.columns else F.lit(0)).alias("_batch"),
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    splits = df.groupBy("dt", "_file", "_block").agg(
+    splits = df.groupBy("dt", "_batch", "_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
     # Offsets in two levels: splits are numbered within their own day (one window
     # per day), and days are offset by the line totals of earlier days (one row
     # per day), so no step gathers every split of the archive in one task.
-    in_day = Window.partitionBy("dt").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_day = Window.partitionBy("dt").orderBy("_batch", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_in_day", F.coalesce(F.sum("_lines").over(in_day), F.lit(0)))
     days = splits.groupBy("dt").agg(F.sum("_lines").alias("_day_lines"))
     before = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("dt", F.coalesce(F.sum("_day_lines").over(before), F.lit(0)).alias("_day_offset"))
     offsets = splits.join(days, "dt").select(
-        "dt", "_file", "_block", "_first_row", "_lines", (F.col("_day_offset") + F.col("_in_day")).alias("_offset")
+        "dt", "_batch", "_file", "_block", "_first_row", "_in_day", "_day_offset"
     )
-    numbered = df.join(offsets.drop("_lines"), ["dt", "_file", "_block"])
-    line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1
+    numbered = df.join(offsets, ["dt", "_batch", "_file", "_block"])
+    day_line = F.col("_in_day") + (F.col("_row") - F.col("_first_row")) + 1
     return numbered.select(
         F.col("dt").cast("string").alias("dt"),
-        line_no.alias("line_no"),
+        (F.col("_day_offset") + day_line).alias("line_no"),
+        day_line.alias("day_line"),
         F.when(F.col("line") != "", F.col("line")).alias("value"),
     )
+
+
+def restore_topic(spark: SparkSession, root: str, out: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Publishes the archived lines of the receipt days ``first`` to ``last`` to the raw log
+    topic again, unparsed and in order, and returns them."""
+    lines = read_archive(spark, root)
+    if first is not None:
+        lines = lines.where(F.col("dt") >= first)
+    if last is not None:
+        lines = lines.where(F.col("dt") <= last)
+    messages = lines.select(
+        F.lit(RAW_LOG_TOPIC).alias("topic"), "dt", F.col("line_no").alias("seq"), F.col("day_line").alias("line_no"),
+        F.coalesce("value", F.lit("")).alias("value"),
+    )
+    write_folder_topics(messages, out, in_seq_order=True)
+    return read_folder_topics(spark, out).select("topic", F.col("dt").cast("string"), "line_no", "value")
