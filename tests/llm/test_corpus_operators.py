@@ -274,6 +274,19 @@ def test_repeated_passages(spark, texts):
     assert repeated_passages.repeated_passages(frame(spark, docs).limit(0)).count() == 0
 
 
+def test_passages_are_found_behind_smaller_documents_with_parts_of_them(spark):
+    rng = random.Random(11)
+    around = lambda inner: " ".join([invented(rng, 60), *inner, invented(rng, 60)])
+    passages = [invented(rng, 50).split() for _ in range(16)]
+    parts = [around(x[:n]) for x, n in zip(passages, [30, 35, 40, 45] * 4)] + [around(x[-25:]) for x in passages]
+    docs = parts + [around(x) for x in passages] + [around(x) for x in passages]
+    got = repeated_passages.repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words, r.similarity) for r in got) == [(48 + i, 32 + i, 60, 50, 1) for i in range(16)]
+    docs = [around(x[20:26] + invented(rng, 40).split() + x) for x in passages[:3]] + [around(x) for x in passages[:3]]
+    got = repeated_passages.repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words, r.source_first_word) for r in got) == [(3 + i, i, 60, 50, 106) for i in range(3)]
+
+
 def test_compact_windows_are_the_minima_of_long_runs():
     values = np.random.default_rng(9).integers(0, 2**63, 300).astype(np.uint64)
     places, first, last = repeated_passages.compact_windows(values, 20)
