@@ -4,11 +4,15 @@ A pass orders all vectors lexicographically by the signs of many random projecti
 vectors with a small angle tend to stand close together, and compares each with its
 neighbours in that order.  Links of all passes are united.  Inside the groups that result,
 every two vectors are then compared to count links.
+
+The more vectors there are and the denser they lie, the more of them stand between two that
+link.  Probes, placed just within linking distance of some of the vectors, tell how often a
+pass would miss such a link, and so how many passes are needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,8 @@ from logroute.llm.graphs import components, roots
 PASSES = 16
 WINDOW = 256
 BLOCK = 1024
+PROBES = 512
+MISSED = 0.0001  # links inside a dense topic are missed more often than those of probes
 _BITS = 62
 
 
@@ -31,6 +37,94 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def _keys(x: np.ndarray, turn: int) -> np.ndarray:
+    """The signs of a pass's projections as integers that sort like them."""
+    size = x.shape[1]
+    signs = x @ np.random.default_rng([turn, size]).normal(size=(size, _BITS)) > 0
+    return signs @ (1 << np.arange(_BITS - 1, -1, -1))
+
+
+def _probes(vectors: DataFrame, cosine: float) -> dict[int, np.ndarray]:
+    """By size, one vector at just `cosine` from each of `PROBES` vectors, in a random direction."""
+    some = vectors.where("size > 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).select("size", "embedding").toArrow()
+    found = {}
+    for size in np.unique(some["size"].to_numpy()).tolist():
+        x = _unit(some.filter(pa.array(some["size"].to_numpy() == size))["embedding"])
+        aside = np.random.default_rng(size).normal(size=x.shape)
+        aside -= (aside * x).sum(axis=1, keepdims=True) * x
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        found[size] = cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * aside
+    return found
+
+
+def _folded(vectors: DataFrame, start: dict[int, np.ndarray], fold: Callable[[np.ndarray, np.ndarray], None], join: tuple) -> dict[int, np.ndarray]:
+    """Folds the vectors of each size into a copy of its `start` in every task, and joins the
+    copies: their entries [:, 0] by the first function of `join`, [:, 1] by the second."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = {size: x.copy() for size, x in start.items()}
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.intersect1d(sizes, [*state]).tolist():
+                fold(_unit(batch.filter(pa.array(sizes == size)).column("embedding")), state[size])
+        for size, x in state.items():
+            low, high = x[:, 0].ravel(), x[:, 1].ravel()
+            yield pa.record_batch([pa.array(np.full(len(low), size, np.int32)), pa.array(np.arange(len(low))), pa.array(low), pa.array(high)], ["size", "at", "low", "high"])
+
+    rows = vectors.select("size", "embedding").mapInArrow(run, "size int, at bigint, low bigint, high bigint")
+    rows = rows.groupBy("size", "at").agg(join[0]("low").alias("low"), join[1]("high").alias("high")).toArrow().sort_by("at")
+    found = {}
+    for size, x in start.items():
+        some = rows.filter(pa.array(rows["size"].to_numpy() == size))
+        found[size] = np.stack([some[side].to_numpy().reshape(len(x), -1) for side in ("low", "high")], axis=1)
+    return found
+
+
+def _meeting(vectors: DataFrame, probes: dict[int, np.ndarray], cosine: float, window: int, turns: range) -> np.ndarray:
+    """For each pass and probe, how likely the probe would be compared with a vector it links to."""
+    at = {size: np.stack([_keys(x, turn) for turn in turns]) for size, x in probes.items()}
+    none = np.array([-1, 1 << _BITS])[:, None]
+
+    def nearest(x: np.ndarray, ends: np.ndarray) -> None:
+        size = x.shape[1]
+        row, probe = np.nonzero(x @ probes[size].T >= cosine - 1e-9)
+        for k, turn in enumerate(turns if len(row) else ()):
+            keys, own = _keys(x, turn)[row], at[size][k][probe]
+            below = keys <= own
+            np.maximum.at(ends[k, 0], probe[below], keys[below])
+            np.minimum.at(ends[k, 1], probe[~below], keys[~below])
+
+    ends = _folded(vectors, {size: np.tile(none, (len(turns), 1, x.shape[1])) for size, x in at.items()}, nearest, (F.max, F.min))
+
+    def between(x: np.ndarray, gaps: np.ndarray) -> None:
+        size = x.shape[1]
+        for k, turn in enumerate(turns):
+            keys = np.sort(_keys(x, turn))
+            middle = np.searchsorted(keys, at[size][k], "right")
+            gaps[k, 0] += middle - np.searchsorted(keys, ends[size][k, 0], "right")
+            gaps[k, 1] += np.searchsorted(keys, ends[size][k, 1]) - middle
+
+    gaps = _folded(vectors, {size: np.zeros_like(x) for size, x in ends.items()}, between, (F.sum, F.sum))
+    # Two places share a block and the window behind it the more surely, the closer they are.
+    likely = [np.where(ends[size] == none, 0, np.clip((BLOCK + window - 1 - gaps[size]) / BLOCK, 0, 1)).max(axis=1) for size in probes]
+    return np.concatenate(likely, axis=1)
+
+
+def passes_needed(vectors: DataFrame, cosine: float, window: int, least: int) -> int:
+    """The number of passes, `least` or more, after which probes miss at most `MISSED` of their links.
+
+    Reads `vec_id`, `size` and `embedding`.
+    """
+    probes = _probes(vectors, cosine)
+    missed, done = np.ones(sum(map(len, probes.values()))), 0
+    while len(missed):
+        for likely in _meeting(vectors, probes, cosine, window, range(done, done + max(PASSES, done))):
+            missed, done = missed * (1 - likely), done + 1
+            if done >= least and missed.mean() <= MISSED:
+                return done
+    return least
+
+
 def _in_order(vectors: DataFrame, passes: int) -> DataFrame:
     """For each pass the place of every vector in the order of its projections' signs.
 
@@ -44,10 +138,8 @@ def _in_order(vectors: DataFrame, passes: int) -> DataFrame:
                 some = batch.filter(pa.array(sizes == size))
                 x = _unit(some.column("embedding"))
                 for turn in range(passes):
-                    signs = x @ np.random.default_rng([turn, size]).normal(size=(size, _BITS)) > 0
-                    keys = signs @ (1 << np.arange(_BITS - 1, -1, -1))
                     turns = pa.array(np.full(len(x), turn, np.int32))
-                    yield pa.record_batch([*some.columns, turns, pa.array(keys)], [*some.schema.names, "turn", "key"])
+                    yield pa.record_batch([*some.columns, turns, pa.array(_keys(x, turn))], [*some.schema.names, "turn", "key"])
 
     schema = "vec_id bigint, embedding array<double>, size int, turn int, key bigint"
     keyed = vectors.select("vec_id", "embedding", "size").mapInArrow(project, schema)
@@ -73,8 +165,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int = PASSES,
     left out; of rows that repeat one, the greatest embedding counts.
 
     Equal vectors are compared as one.  Every vector meets at least `window` neighbours on
-    either side in each pass, across the borders of partitions.  Links are kept as spanning
-    forests, so a large group gives a row for each vector, not for each pair.
+    either side in each pass, across the borders of partitions.  There are `passes` of them, or
+    as many more as the number and density of the vectors ask for, so that few links are
+    missed where no other link joins their ends.  Links are kept as spanning forests, so a
+    large group gives a row for each vector, not for each pair.
     """
     rows = vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -95,7 +189,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, passes: int = PASSES,
             found.append(pa.table({"a": ids, "b": root}).filter(pa.array(ids != root)))
         return pa.concat_tables(found)
 
-    placed = _in_order(one.withColumnRenamed("first_id", "vec_id"), passes)
+    distinct = one.withColumnRenamed("first_id", "vec_id")
+    placed = _in_order(distinct, passes_needed(distinct, cosine, window, passes))
     block, rest = F.floor(F.col("place") / BLOCK), F.col("place") % BLOCK
     blocks = F.when((rest < window) & (block > 0), F.array(block - 1, block)).otherwise(F.array(block))
     links = placed.select("vec_id", "size", "embedding", F.explode(blocks).alias("block")).groupBy("block").applyInArrow(link, "a bigint, b bigint")

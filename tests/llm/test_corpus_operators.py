@@ -247,6 +247,20 @@ def test_near_vectors(spark):
     assert near_vectors.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_more_vectors_get_more_passes(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(6000, 32))
+    x[3000:] += 2 * rng.normal(size=32)  # half of them lie close together
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=(400, 32))
+    aside -= (aside * x[::15]).sum(axis=1, keepdims=True) * x[::15]
+    x = np.r_[x, 0.91 * x[::15] + math.sqrt(1 - 0.91**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)]
+    vectors = spark.createDataFrame([*enumerate(x.tolist())], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = rows_by_id(near_vectors.near_vectors(vectors, passes=1, window=16), "vec_id")
+    linked = np.argwhere(np.triu(x @ x.T >= 0.9, 1)).tolist()
+    assert len(linked) >= 400 and sum(got[a].component_id == got[b].component_id for a, b in linked) >= 0.99 * len(linked)
+
+
 def test_boilerplate_lines(spark):
     sources = [None, *"abcdefghijk"]
     texts = [f"line {i}\n\n  Shared by all \nonly here {i}" for i in range(24)] + [None, ""]
