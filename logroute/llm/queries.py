@@ -18,6 +18,7 @@ from logroute.llm import (
     repeated_passages,
     source_mix,
     text_quality,
+    url_filter,
 )
 from logroute.llm.frames import documents
 
@@ -98,3 +99,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 85 % or more."""
     return near_copies.near_copies(documents(spark, folder), width=3, percent=85)
+
+
+# Sites to leave out of a crawl and the parts of them to keep.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('net', '/', 'block'),
+        ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'),
+        ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules for its address and its aliases."""
+    judged = url_filter.judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), spark.sql(URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
