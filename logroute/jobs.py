@@ -96,8 +96,10 @@ def event_day(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the log job cannot process, with the first check each fails."""
-    return L.rejected(L.parse_app_log(_app_log(spark, folder))).distinct()
+    """Quarantines the messages the log job cannot process, with the first check each fails."""
+    out = session.run_folder(spark, "log_rejects")
+    L.rejected(L.parse_app_log(_app_log(spark, folder))).distinct().write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def first_visit_day(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -182,8 +184,11 @@ def routing_rules_as_of(spark: SparkSession, folder: str, at: str = DEFAULT_AT)
 
 
 def dim_table_specs(spark: SparkSession, folder: str) -> DataFrame:
-    """Dimension tables to provision, derived from all rules."""
-    return RU.dim_table_specs(_rules(spark, folder))
+    """Dimension tables derived from all rules; valid ones are created in the catalog."""
+    specs = session.stored(RU.dim_table_specs(_rules(spark, folder)))
+    out = session.run_folder(spark, "dim_table_specs")
+    cdc_job.provision(spark, specs, session.database_of(out), out)
+    return specs
 
 
 def routing_rule_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,18 +267,24 @@ def cdc_job_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the change job: topics, dimension tables and quarantine written; the
     decision of every record returned."""
     out = session.run_folder(spark, "cdc_job_batch")
-    job = cdc_job.run_cdc_job(spark, R.read_raw(spark, folder, R.DB_CHANGES), _rules(spark, folder), out)
+    job = cdc_job.run_cdc_job(spark, R.read_raw(spark, folder, R.DB_CHANGES), _rules(spark, folder), out, session.database_of(out))
     return job.select("seq", "route", "reason", "sink", "rule_seq", "table_name", "op", "payload")
 
 
 def cdc_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Change records the job cannot route, with the first reason each fails."""
-    return C.rejects(_decisions(spark, folder))
+    """Quarantines the change records the job cannot route, with the first reason each fails."""
+    out = session.run_folder(spark, "cdc_rejects")
+    C.rejects(_decisions(spark, folder)).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def dim_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Current row of every dimension key after all changes."""
-    return D.snapshot(C.dimension_rows(_decisions(spark, folder)))
+    """Current row of every dimension key after all changes, stored in the catalog's tables."""
+    out = session.run_folder(spark, "dim_snapshot")
+    D.snapshot(C.dimension_rows(_decisions(spark, folder))).write.partitionBy("sink_table").parquet(f"{out}/rows")
+    rows = spark.read.schema(D.SNAPSHOT).parquet(f"{out}/rows")
+    cdc_job.store_dimensions(spark, rows, _rules(spark, folder), session.database_of(out), f"{out}/tables")
+    return rows.select("sink_table", "pk", "columns", "last_seq")
 
 
 def dim_snapshot_as_of(spark: SparkSession, folder: str, at: str = DEFAULT_AT) -> DataFrame:
@@ -322,13 +333,13 @@ def dimension_change_rates(spark: SparkSession, folder: str) -> DataFrame:
 def dim_bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension tables with the rows that existed before the change capture began."""
     out = session.run_folder(spark, "dim_bootstrap_load")
-    return cdc_job.load_bootstrapped(spark, _changes(spark, folder), _rules(spark, folder), out)
+    return cdc_job.load_bootstrapped(spark, _changes(spark, folder), _rules(spark, folder), out, session.database_of(out))
 
 
 def rule_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Changes without a usable rule at their receipt, delivered by the rules saved since."""
     out = session.run_folder(spark, "rule_backfill")
-    late = cdc_job.deliver_missed(spark, _changes(spark, folder), _rules(spark, folder), out)
+    late = cdc_job.deliver_missed(spark, _changes(spark, folder), _rules(spark, folder), out, session.database_of(out))
     return late.select("seq", "route", "sink", "rule_seq", "payload")
 
 

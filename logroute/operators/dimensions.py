@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 DELETE = "delete"
 
 
-def snapshot(dim_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Current row of every live key: ``sink_table, pk, columns, last_seq`` and the
-    ``extra`` columns of the change that decided it.
+SNAPSHOT = "pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT, sink_table STRING"
+
+
+def last_changes(dim_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The change with the largest ``seq`` of every key: ``sink_table, pk, seq, op, columns``
+    and the ``extra`` columns.
 
     One aggregation per key with ``max_by`` on ``seq``; it runs partially on the
     map side, so a key changed very often is folded before the shuffle.
     """
-    last = dim_rows.groupBy("sink_table", "pk").agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by(F.struct("op", "columns", *extra), "seq").alias("_last"),
-    )
-    live = last.filter(~F.coalesce(F.col("_last.op") == DELETE, F.lit(False)))
-    return live.select(
-        "sink_table", "pk", F.col("_last.columns").alias("columns"), "last_seq", *[f"_last.{c}" for c in extra]
-    )
+    last = dim_rows.groupBy("sink_table", "pk").agg(F.max_by(F.struct("seq", "op", "columns", *extra), "seq").alias("_last"))
+    return last.select("sink_table", "pk", "_last.*")
+
+
+def snapshot(dim_rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Current row of every live key: ``sink_table, pk, columns, last_seq`` and the
+    ``extra`` columns of the change that decided it."""
+    live = last_changes(dim_rows, extra).filter(~F.coalesce(F.col("op") == DELETE, F.lit(False)))
+    return live.select("sink_table", "pk", "columns", F.col("seq").alias("last_seq"), *extra)
 
 
 def snapshot_as_of(dim_rows: DataFrame, at) -> DataFrame:

@@ -15,11 +15,13 @@ plus a range condition on the receipt time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logroute.session import stored
+from logroute.session import path_exists, stored
 
 RULE_COLUMNS = (
     "rule_seq",
@@ -122,14 +124,44 @@ def _periods(rules: DataFrame, keys: Sequence[str], best) -> DataFrame:
     saved = rules.filter(F.col("updated_at").isNotNull())
     by_time = Window.partitionBy(*keys).orderBy("updated_at")
     winners = saved.withColumn("_best", best("rule_seq").over(by_time)).filter(F.col("rule_seq") == F.col("_best"))
-    changed = F.lag("rule_seq").over(by_time)
+    # A winner that comes again with a later save time was edited in place.
     winners = winners.drop("_best").dropDuplicates([*keys, "updated_at"]).filter(F.col("rule_seq").isNotNull())
-    winners = winners.withColumn("_last", changed).filter(~F.col("_last").eqNullSafe(F.col("rule_seq"))).drop("_last")
     return winners.withColumn("valid_from", F.col("updated_at")).withColumn(
         "valid_to", F.lead("updated_at").over(by_time)
     )
 
 
+def remember_rules(rules: DataFrame, path: str) -> DataFrame:
+    """All rules ever seen: those kept in ``path`` and the ``rules`` of now, which join them.
+
+    The rule table is edited in place and forgets what it held.  With the versions kept
+    here a change routed again later meets the rule that was in force at its receipt.  Each
+    save of a rule has its own ``updated_at``; rules known already are not written again.
+    """
+    spark, rules = rules.sparkSession, rules.select(*RULE_COLUMNS)
+    if path_exists(spark, path):
+        known = spark.read.schema(rules.schema).parquet(path)
+        same = [F.col(f"now.{c}").eqNullSafe(F.col(f"known.{c}")) for c in RULE_COLUMNS]
+        new = stored(rules.alias("now").join(known.alias("known"), reduce(and_, same), "left_anti"))
+    else:
+        new = stored(rules)
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(rules.schema).parquet(path).distinct() if path_exists(spark, path) else new
+
+
+def rule_versions(rules: DataFrame) -> DataFrame:
+    """Every rule that was in force for a source table and operation, in order of time:
+    ``version`` from 1, with the period ``valid_from`` to ``valid_to`` (NULL while in force)."""
+    usable = rules.filter(F.col("source_table").isNotNull() & F.col("operate_type").isNotNull())
+    in_order = Window.partitionBy("source_table", "operate_type").orderBy("valid_from")
+    versions = _periods(usable, ["source_table", "operate_type"], F.max).withColumn("version", F.row_number().over(in_order))
+    return versions.select(
+        "source_table", "operate_type", "version", "rule_seq", "sink_type", "sink_table", "sink_columns", "sink_pk",
+        "sink_extend", "valid_from", "valid_to",
+    )
+
+
 def spec_periods(rules: DataFrame) -> DataFrame:
     """The spec of every dimension table over time.
 

@@ -8,37 +8,39 @@ then read from their own route partitions, so the raw feed is parsed once.
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import rules as RU
 from logroute.sources import topics
 
-# Number of hash buckets of a dimension table's key.  A micro-batch rewrites only
-# the buckets its keys fall in.
+# Number of buckets of a dimension table.  Tables bucketed alike are joined on their keys
+# without moving their rows.
 DIM_BUCKETS = 16
 
+# Column of the stored tables that holds the seq of the change that set the row.
+LAST_SEQ = "_last_seq"
+
 
 def decisions(raw: DataFrame, rules: DataFrame) -> DataFrame:
     return C.job_rows(C.parse_changes(raw), rules)
 
 
-def write_decisions(job: DataFrame, path: str, mode: str = "overwrite") -> None:
-    cols = [c for c in job.columns if c != "pruned_map"]
-    out = job.select(*cols, F.to_json("pruned_map").alias("pruned"))
-    out.write.mode(mode).partitionBy("route").parquet(path)
+def write_decisions(job: DataFrame, path: str, *partitions: str) -> None:
+    """Write decisions into folders by ``partitions`` and route; those present are replaced."""
+    writer = job.drop("pruned_map").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions, "route").parquet(path)
 
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
-    """Decisions read back, with ``pruned_map`` restored as ``map<string, variant>``."""
-    df = spark.read.parquet(path)
-    pm = F.try_variant_get(F.try_parse_json("pruned"), "$", "map<string,variant>")
-    return df.withColumn("pruned_map", pm).drop("pruned")
+    """Decisions read back, with ``pruned_map`` as ``map<string, variant>`` from the payload."""
+    payload = F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>")
+    return spark.read.parquet(path).withColumn("pruned_map", payload)
 
 
 def fact_messages(job: DataFrame) -> DataFrame:
@@ -47,49 +49,43 @@ def fact_messages(job: DataFrame) -> DataFrame:
     return facts.select(F.col("sink").alias("topic"), "seq", F.col("payload").alias("value"))
 
 
-def provision(spark: SparkSession, specs: DataFrame, root: str) -> list[dict]:
-    """Create every valid dimension table that does not exist yet.
+def table_name(database: str, sink_table: str) -> str:
+    """Name of a dimension table in the catalog, which takes only small letters, digits and
+    underscores; all else is written as its code."""
+    coded = re.sub("[^a-z0-9_]|_(?=x)", lambda c: f"_x{ord(c[0]):x}_", sink_table)
+    return f"{database}.{coded}"
+
 
-    A table is a Parquet folder ``<root>/<sink_table>`` with ``pk``, ``last_seq``
-    and one text column per spec column, bucketed by a hash of ``pk``.  Specs are
-    rules, a handful of rows, so this loop runs on the driver over rules only.
-    Names may hold any characters; the creation suffix is kept as a table property and
-    never pasted into SQL.
+def provision(spark: SparkSession, specs: DataFrame, database: str, location: str) -> list[dict]:
+    """Create every valid dimension table that does not exist yet, in ``database``.
+
+    A new database lies in the folder ``location``.  A table has the spec's columns, all
+    text, and ``LAST_SEQ``; it is bucketed by its key and keeps the creation suffix as the
+    property ``extend``.  Specs are rules, a handful of rows, so this loop runs on the
+    driver over rules only.
     """
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args={"name": database, "path": location})
     made = []
     for row in specs.filter(F.col("valid")).collect():
-        name = row["sink_table"]
-        cols = list(dict.fromkeys(row["columns"]))
-        schema = StructType().add("pk", StringType()).add("last_seq", LongType())
-        for c in cols:
-            schema.add(c, StringType())
-        path = f"{root.rstrip('/')}/{quote(name, safe='')}"
-        empty = spark.createDataFrame([], schema.add("bucket", IntegerType()))
-        empty.write.mode("ignore").partitionBy("bucket").parquet(path)
-        # The key, the columns and the opaque creation suffix are kept beside the
-        # data as table metadata (readers skip folders starting with "_").
-        spec = spark.createDataFrame(
-            [(name, row["pk"], cols, row["extend"])], "sink_table STRING, pk STRING, columns ARRAY<STRING>, extend STRING"
-        )
-        spec.coalesce(1).write.mode("ignore").json(f"{path}/_table")
-        made.append({"sink_table": name, "pk": row["pk"], "columns": cols, "extend": row["extend"], "path": path})
+        name = table_name(database, row["sink_table"])
+        if not spark.catalog.tableExists(name):
+            schema = StructType()
+            for column in dict.fromkeys(row["columns"]):
+                schema.add(column, StringType())
+            empty = spark.createDataFrame([], schema.add(LAST_SEQ, LongType())).writeTo(name).using("parquet")
+            empty = empty.tableProperty("extend", row["extend"]).tableProperty("key", row["pk"])
+            empty.partitionedBy(F.partitioning.bucket(DIM_BUCKETS, _quoted(row["pk"]))).create()
+        columns = [c for c in spark.table(name).columns if c != LAST_SEQ]
+        made.append({"sink_table": row["sink_table"], "pk": row["pk"], "columns": columns, "extend": row["extend"], "table": name})
     return made
 
 
-def bucket_of(pk) -> "F.Column":
-    return F.pmod(F.xxhash64(pk), F.lit(DIM_BUCKETS)).cast("int")
-
-
-def table_frame(snapshot: DataFrame, table: dict) -> DataFrame:
-    """One dimension table's rows as typed text columns, from ``snapshot`` rows."""
-    rows = snapshot.filter(F.col("sink_table") == table["sink_table"])
-    cols = [F.col("columns").getItem(c).alias(c) for c in table["columns"]]
-    return rows.select("pk", "last_seq", *cols, bucket_of(F.col("pk")).alias("bucket"))
-
-
-def write_dimensions(spark: SparkSession, snapshot: DataFrame, tables: list[dict]) -> None:
+def write_dimensions(snapshot: DataFrame, tables: list[dict]) -> None:
+    """Store the current rows of every dimension in its table."""
     for t in tables:
-        table_frame(snapshot, t).write.mode("overwrite").partitionBy("bucket").parquet(t["path"])
+        rows = snapshot.filter(F.col("sink_table") == t["sink_table"])
+        rows = rows.select(*[F.col("columns").getItem(c).alias(c) for c in t["columns"]], F.col("last_seq").alias(LAST_SEQ))
+        rows.repartition(DIM_BUCKETS, _quoted(t["pk"])).write.mode("overwrite").insertInto(t["table"])
 
 
 def _quoted(name: str) -> str:
@@ -98,40 +94,44 @@ def _quoted(name: str) -> str:
 
 def read_dimensions(spark: SparkSession, tables: list[dict]) -> DataFrame:
     """All stored dimension tables as ``sink_table, pk, columns, last_seq``."""
-    frames = []
+    out = spark.createDataFrame([], "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT")
     for t in tables:
-        df = spark.read.parquet(t["path"])
+        df = spark.table(t["table"])
         m = F.map_from_arrays(F.array(*[F.lit(c) for c in t["columns"]]), F.array(*[df[_quoted(c)] for c in t["columns"]]))
-        frames.append(df.select(F.lit(t["sink_table"]).alias("sink_table"), "pk", m.alias("columns"), "last_seq"))
-    if not frames:
-        return spark.createDataFrame([], "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        rows = df.select(
+            F.lit(t["sink_table"]).alias("sink_table"), df[_quoted(t["pk"])].alias("pk"), m.alias("columns"), F.col(LAST_SEQ).alias("last_seq")
+        )
+        out = out.unionByName(rows)
     return out
 
 
-def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str) -> DataFrame:
+def store_dimensions(spark: SparkSession, rows: DataFrame, rules: DataFrame, database: str, location: str) -> list[dict]:
+    """Create the tables that the rules name and fill them with the current ``rows``."""
+    tables = provision(spark, RU.dim_table_specs(rules), database, location)
+    write_dimensions(rows, tables)
+    return tables
+
+
+def run_cdc_job(spark: SparkSession, raw: DataFrame, rules: DataFrame, out: str, database: str) -> DataFrame:
     """Backfill: decide every record, write topics, dimension tables and quarantine.
 
     Layout under ``out``: ``decisions/route=...``, ``topics/topic=...``,
-    ``dim_snapshot/sink_table=...`` (current rows, all tables), the typed tables
-    ``dim/<sink_table>/bucket=...`` and ``quarantine``.  Returns the decisions.
+    ``dim_snapshot/sink_table=...`` (current rows, all tables), the tables of ``database``
+    in ``dim`` and ``quarantine``.  Returns the decisions.
     """
     write_decisions(decisions(raw, rules), f"{out}/decisions")
     job = read_decisions(spark, f"{out}/decisions")
     topics.write_folder_topics(fact_messages(job), f"{out}/topics", in_seq_order=True)
     C.rejects(job).write.mode("overwrite").parquet(f"{out}/quarantine")
-    tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
     # One aggregation for all tables, staged by table; each typed table then
     # reads only its own partition.
     D.snapshot(C.dimension_rows(job)).write.mode("overwrite").partitionBy("sink_table").parquet(f"{out}/dim_snapshot")
-    snapshot = spark.read.parquet(f"{out}/dim_snapshot")
-    write_dimensions(spark, snapshot, tables)
+    snapshot = spark.read.schema(D.SNAPSHOT).parquet(f"{out}/dim_snapshot")
+    store_dimensions(spark, snapshot, rules, database, f"{out}/dim")
     return job
 
 
-def load_bootstrapped(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str) -> DataFrame:
+def load_bootstrapped(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str, database: str) -> DataFrame:
     """Fills the dimension tables, rows copied from before the capture included.
 
     A copied row counts as an insert at its place in the feed, so it undoes no later change.
@@ -139,11 +139,11 @@ def load_bootstrapped(spark: SparkSession, changes: DataFrame, rules: DataFrame,
     job = C.job_rows(C.bootstrap_as_insert(changes), rules, [C.BOOTSTRAPPED])
     D.snapshot(C.dimension_rows(job, [C.BOOTSTRAPPED]), [C.BOOTSTRAPPED]).write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    write_dimensions(spark, rows, provision(spark, RU.dim_table_specs(rules), f"{out}/dim"))
+    store_dimensions(spark, rows, rules, database, f"{out}/dim")
     return rows.withColumnRenamed(C.BOOTSTRAPPED, "from_bootstrap")
 
 
-def deliver_missed(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str) -> DataFrame:
+def deliver_missed(spark: SparkSession, changes: DataFrame, rules: DataFrame, out: str, database: str) -> DataFrame:
     """Delivers the changes that had no usable rule at their receipt by today's rules.
 
     Facts go to the topics that the rules name.  Dimension changes take their place among
@@ -155,23 +155,9 @@ def deliver_missed(spark: SparkSession, changes: DataFrame, rules: DataFrame, ou
         F.lit(True).alias("kept"), F.lit(None).cast("string").alias("reason"),
     )
     late = C.job_rows(missed, rules, live=False).where(F.col("route").isin(C.FACT, C.DIMENSION))
-    # JSON text, as files cannot hold maps of variants in every format version.
-    late.withColumn("pruned", F.to_json("pruned_map")).drop("pruned_map").write.parquet(f"{out}/delivered")
+    write_decisions(late, f"{out}/delivered")
     late = read_decisions(spark, f"{out}/delivered")
     topics.write_folder_topics(fact_messages(late), f"{out}/topics", in_seq_order=True)
     D.snapshot(C.dimension_rows(job).unionByName(C.dimension_rows(late))).write.parquet(f"{out}/rows")
-    tables = provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
-    write_dimensions(spark, spark.read.parquet(f"{out}/rows"), tables)
+    store_dimensions(spark, spark.read.parquet(f"{out}/rows"), rules, database, f"{out}/dim")
     return late
-
-
-def write_decisions_partitioned(job: DataFrame, path: str) -> None:
-    """Write one micro-batch's decisions into its own ``batch=<id>`` partitions."""
-    cols = [c for c in job.columns if c != "pruned_map"]
-    out = job.select(*cols, F.to_json("pruned_map").alias("pruned"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "route")
-        .parquet(path)
-    )

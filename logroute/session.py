@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 # Options a job needs from its session.  AQE re-plans joins at run time (turning a
 # small side into a broadcast and splitting skewed partitions of a hot device or
 # user); ANSI mode stays on, so dirty input is only ever read with try_* functions.
+# Streams keep their state on disk and store only what a batch changed.
 JOB_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -63,6 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def numbered_files(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The numbers of the files and folders in ``path`` named ``prefix`` and a number."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of ``name`` under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
@@ -70,3 +82,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def database_of(run: str) -> str:
+    """Name of the catalog database that belongs to a folder of ``run_folder``."""
+    job, number = run.rstrip("/").split("/")[-2:]
+    return f"{job}_{number}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logroute.functions.time import utc_date
+from logroute.session import path_exists
 from logroute.sources.topics import RAW_LOG_TOPIC, read_folder_topics, write_folder_topics
 
 
@@ -57,45 +58,94 @@ def day_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archived lines with ``line_no``, their position day by day in line order, and
-    ``day_line``, their position within the day.  An archive written in batches lists
-    each day's batches in turn.
+# Beside an archive written in batches: the seq and number of text lines of every message.
+# Readers of the text skip folders that start with "_".
+ORDER = "_order"
+
+
+def append_batch(messages: DataFrame, root: str) -> None:
+    """Adds the messages of one batch (``dt, batch, seq, value``) to the archive.
+
+    A late message lies in its day's folder after messages of later seqs.  Its seq is kept
+    beside the text, so that the day can be read in order.  Writing a batch again replaces it.
+    """
+    # Range partitions on seq keep a day's part files of this batch in seq order when
+    # listed by name.
+    rows = messages.repartitionByRange("seq").sortWithinPartitions("dt", "batch", "seq")
+    line = F.coalesce(F.col("value"), F.lit(""))
+    lines = (F.length(line) - F.length(F.replace(line, F.lit("\n"), F.lit(""))) + 1).cast("bigint")
+    for columns, form, path in (
+        ([line.alias("line")], "text", root),
+        (["seq", lines.alias("lines")], "parquet", f"{root}/{ORDER}"),
+    ):
+        writer = rows.select("dt", "batch", *columns).write.mode("overwrite").partitionBy("dt", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").format(form).save(path)
+
+
+def _lines_before(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """``messages`` with the number of lines that those with smaller seqs and the same
+    ``keys`` have.  Seqs are counted in blocks, so no task needs to hold all of a day."""
+    blocks = [*keys, "_seqs"]
+    messages = messages.withColumn("_seqs", F.shiftright("seq", 15))
+    earlier = Window.partitionBy(*blocks).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    totals = messages.groupBy(*blocks).agg(F.sum("lines").alias("_block"))
+    before = Window.partitionBy(*keys).orderBy("_seqs").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*blocks, F.coalesce(F.sum("_block").over(before), F.lit(0)).alias("_before"))
+    inside = messages.withColumn("_inside", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    joined = inside.join(totals, blocks)
+    return joined.withColumn("_lines_before", F.col("_before") + F.col("_inside")).drop("_before", "_inside", "_seqs")
+
+
+def _within(df: DataFrame, first: str | None, last: str | None) -> DataFrame:
+    """The archived days ``first`` to ``last``; others are not read."""
+    df = df.where(F.col("dt") >= F.lit(first).cast("date")) if first is not None else df
+    return df.where(F.col("dt") <= F.lit(last).cast("date")) if last is not None else df
+
+
+def read_archive(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Archived lines of the receipt days ``first`` to ``last`` with ``line_no``, their
+    position in arrival order day by day, and ``day_line``, their position within the day.
 
     Lines of one file split arrive in order within one task, so a split's lines
     are numbered from the task's running row id; the splits themselves (one row
     each) are put in (day, file, offset) order and their line counts summed to
-    give each split's starting number.  An empty line reads back as a null value.
+    give each split's starting number.  Where a day came in several batches, the order kept
+    beside the text gives each line its place.  An empty line reads back as a null value.
     """
-    files = spark.read.text(root, lineSep="\n")
+    files = _within(spark.read.text(root, lineSep="\n"), first, last)
+    in_batches = path_exists(spark, f"{root}/{ORDER}")
     df = files.select(
         "dt",
-        (F.col("batch") if "batch" in files.columns else F.lit(0)).alias("_batch"),
+        (F.col("batch") if in_batches else F.lit(0)).alias("batch"),
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    splits = df.groupBy("dt", "_batch", "_file", "_block").agg(
+    splits = df.groupBy("dt", "batch", "_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
     )
-    # Offsets in two levels: splits are numbered within their own day (one window
-    # per day), and days are offset by the line totals of earlier days (one row
-    # per day), so no step gathers every split of the archive in one task.
-    in_day = Window.partitionBy("dt").orderBy("_batch", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_in_day", F.coalesce(F.sum("_lines").over(in_day), F.lit(0)))
-    days = splits.groupBy("dt").agg(F.sum("_lines").alias("_day_lines"))
+    in_batch = Window.partitionBy("dt", "batch").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(in_batch), F.lit(0)))
+    numbered = df.join(offsets, ["dt", "batch", "_file", "_block"])
+    numbered = numbered.withColumn("day_line", F.col("_offset") + F.col("_row") - F.col("_first_row") + 1)
+    if in_batches:
+        order = _within(spark.read.parquet(f"{root}/{ORDER}"), first, last)
+        order = _lines_before(order, ["dt", "batch"]).withColumnRenamed("_lines_before", "_in_batch")
+        order = _lines_before(order, ["dt"]).withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), "lines")))
+        order = order.select(
+            "dt", "batch", (F.col("_in_batch") + F.col("_i")).alias("day_line"), (F.col("_lines_before") + F.col("_i")).alias("_place")
+        )
+        numbered = numbered.join(order, ["dt", "batch", "day_line"]).withColumn("day_line", F.col("_place"))
+
+    # One row for each day, so no step gathers every split of the archive in one task.
     before = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("dt", F.coalesce(F.sum("_day_lines").over(before), F.lit(0)).alias("_day_offset"))
-    offsets = splits.join(days, "dt").select(
-        "dt", "_batch", "_file", "_block", "_first_row", "_in_day", "_day_offset"
-    )
-    numbered = df.join(offsets, ["dt", "_batch", "_file", "_block"])
-    day_line = F.col("_in_day") + (F.col("_row") - F.col("_first_row")) + 1
-    return numbered.select(
+    days = splits.groupBy("dt").agg(F.sum("_lines").alias("_day_lines"))
+    days = days.select("dt", F.coalesce(F.sum("_day_lines").over(before), F.lit(0)).alias("_earlier"))
+    return numbered.join(days, "dt").select(
         F.col("dt").cast("string").alias("dt"),
-        (F.col("_day_offset") + day_line).alias("line_no"),
-        day_line.alias("day_line"),
+        (F.col("_earlier") + F.col("day_line")).alias("line_no"),
+        "day_line",
         F.when(F.col("line") != "", F.col("line")).alias("value"),
     )
 
@@ -103,12 +153,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def restore_topic(spark: SparkSession, root: str, out: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Publishes the archived lines of the receipt days ``first`` to ``last`` to the raw log
     topic again, unparsed and in order, and returns them."""
-    lines = read_archive(spark, root)
-    if first is not None:
-        lines = lines.where(F.col("dt") >= first)
-    if last is not None:
-        lines = lines.where(F.col("dt") <= last)
-    messages = lines.select(
+    messages = read_archive(spark, root, first, last).select(
         F.lit(RAW_LOG_TOPIC).alias("topic"), "dt", F.col("line_no").alias("seq"), F.col("day_line").alias("line_no"),
         F.coalesce("value", F.lit("")).alias("value"),
     )

@@ -50,16 +50,26 @@ def read_folder_topics(spark: SparkSession, root: str, names: Iterable[str] | No
 
 
 def kafka_writer_frame(df: DataFrame) -> DataFrame:
-    """The frame a Kafka sink takes: ``topic`` per row and a text ``value``, no key."""
-    return df.select(F.col("topic").cast("string"), F.col("value").cast("string"))
+    """The frame a Kafka sink takes: ``topic`` per row and a text ``value``, no key.
+
+    Kafka writes are at least once.  A message's ``seq`` and ``pos`` go along as headers, as
+    far as ``df`` has them, so that consumers can tell a repeat from a new message.
+    """
+    headers = [
+        F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")))
+        for name in ("seq", "pos")
+        if name in df.columns
+    ]
+    message = [F.col("topic").cast("string"), F.col("value").cast("string")]
+    return df.select(*message, *([F.array_compact(F.array(*headers)).alias("headers")] if headers else []))
 
 
-def write_kafka_topics(df: DataFrame, bootstrap_servers: str, **options: str) -> None:
-    """Batch-write ``(topic, value)`` rows to Kafka, one unkeyed message per row."""
-    writer = kafka_writer_frame(df).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save()
+def write_kafka_topics(df: DataFrame, kafka: dict[str, str]) -> None:
+    """Batch-write ``(topic, value)`` rows to Kafka, one unkeyed message per row.
+
+    ``kafka`` holds the sink's options, ``kafka.bootstrap.servers`` among them.
+    """
+    kafka_writer_frame(df).write.format("kafka").options(**kafka).save()
 
 
 def message_seq() -> Column:
@@ -112,33 +122,33 @@ def folder_source(
     """Stream of raw messages landed as Parquet files under ``path``.
 
     Files are taken oldest first, so landing files in arrival order gives
-    micro-batches cut in ``seq`` order.  With ``starting="latest"`` only messages
-    received after the query first started are read: that moment is stored once
-    beside the query's ``checkpoint``.  A query that has a checkpoint goes on as it
-    began, whatever ``starting`` says.
+    micro-batches cut in ``seq`` order.  With ``starting="latest"`` only messages landed
+    after the query first started are read, whenever they were received: that moment is
+    stored once beside the query's ``checkpoint``.  A query that has a checkpoint goes on as
+    it began, whatever ``starting`` says.
     """
+    if starting not in ("earliest", "latest"):
+        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
+    if starting == "latest" and checkpoint is None:
+        raise ValueError("starting='latest' needs the query's checkpoint folder")
     reader = spark.readStream.schema(RAW_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path).select("seq", "received_at", "value")
-    if starting == "latest":
-        if checkpoint is None:
-            raise ValueError("starting='latest' needs the query's checkpoint folder")
-    if checkpoint is not None and starting in ("earliest", "latest"):
+    df = reader.parquet(path)
+    if checkpoint is not None:
         marker = checkpoint.rstrip("/") + "_first_start"
         began = path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
         if path_exists(spark, marker) if began else starting == "latest":
-            df = df.filter(F.col("received_at") > F.lit(_first_start(spark, marker)).cast("timestamp"))
-    elif starting not in ("earliest", "latest"):
-        raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
-    return df
+            landed = F.col("_metadata.file_modification_time")
+            df = df.where(landed > F.lit(_first_start(spark, marker)).cast("timestamp"))
+    return df.select("seq", "received_at", "value")
 
 
 def _first_start(spark: SparkSession, marker: str) -> str:
     """The query's first start time, recorded in ``marker`` on first use."""
     if not path_exists(spark, marker):
-        now = spark.sql("select cast(current_timestamp() as string)").first()[0]
-        spark.createDataFrame([(now,)], "value string").coalesce(1).write.mode("ignore").text(marker)
+        now = spark.sql("SELECT date_format(current_timestamp(), \"yyyy-MM-dd'T'HH:mm:ss.SSSXXX\") AS value")
+        now.coalesce(1).write.mode("ignore").text(marker)
     return spark.read.text(marker).first()[0]
 
 

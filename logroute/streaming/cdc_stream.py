@@ -1,20 +1,17 @@
 """The change job as a checkpointed stream with idempotent writes.
 
-raw change records → drop re-deliveries → ``foreachBatch``: re-read the rule
-table, decide every record of the batch (rules saved after a record's receipt
+raw change records → drop re-deliveries → ``foreachBatch``: look at the rule table and keep
+what it holds, decide every record of the batch (rules saved after a record's receipt
 never apply to it), then write, all keyed by the batch id:
 
 * ``decisions/batch=<id>/``  – one row per record (route, reason, sink, payload);
 * ``topics/batch=<id>/topic=<sink>/`` – fact payloads, one message each;
-* ``dims/data/v=<id>/sink_table=.../bucket=.../`` – the touched buckets of the
-  dimension tables, merged with their previous version;
-* ``dims/manifest/v=<id>/`` – which version of every bucket is current, written
-  last: a batch becomes visible to readers all at once when its manifest lands.
-
-A replayed batch rewrites its own partitions and versions from the manifest of
-the batch before it, so nothing is applied twice.  Dimension rows keep their
-deciding ``seq`` and deletes stay as tombstones, so a replayed or stale change
-never overwrites a row decided by a larger ``seq``.
+* ``dimension_changes/batch=<id>/`` – the last change of each dimension key in the batch.
+
+Dimensions are merged when they are read: for every key the change with the largest
+``seq`` counts, so replayed and stale changes lose, and a batch writes as many rows as it
+changes keys.  ``fold_changes`` is a batch job that keeps reading short, ``fill_tables`` one
+that stores the current rows in tables of their own.
 """
 
 from __future__ import annotations
@@ -29,98 +26,70 @@ from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job
-from logroute.session import path_exists
-from logroute.streaming.log_stream import SERVICE_TRIGGER, distinct_arrivals
-
-DIM_SCHEMA = "sink_table STRING, pk STRING, columns MAP<STRING,STRING>, last_seq BIGINT, op STRING"
-MANIFEST_SCHEMA = "sink_table STRING, bucket INT, version BIGINT"
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers ``v=<n>`` present under ``path`` (a folder listing)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            out.append(int(name[2:]))
-    return out
-
-
-def current_manifest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The latest committed bucket manifest (of a batch before ``before``)."""
-    path = f"{root}/dims/manifest"
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.parquet(f"{path}/v={max(versions)}").select("sink_table", "bucket", "version")
-
-
-def stored_rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
-    """Stored dimension rows (tombstones included) of the buckets in ``manifest``."""
-    path = f"{root}/dims/data"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], DIM_SCHEMA)
-    data = spark.read.parquet(path)
-    # The manifest has one row per (dimension table, bucket): at most the number
-    # of dimension rules times DIM_BUCKETS, whatever the data volume.
-    current = data.join(
-        F.broadcast(manifest.withColumnRenamed("version", "v")), ["sink_table", "bucket", "v"]
-    )
-    return current.select("sink_table", "pk", "columns", "last_seq", "op")
-
-
-def read_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """The published dimension tables: ``sink_table, pk, columns, last_seq``."""
-    rows = stored_rows(spark, root, current_manifest(spark, root))
-    return rows.filter(~F.coalesce(F.col("op") == D.DELETE, F.lit(False))).drop("op")
-
-
-def _merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per key, the row with the largest ``seq`` among stored rows and new changes."""
-    new = changes.select("sink_table", "pk", "columns", F.col("seq").alias("last_seq"), "op")
-    both = old.unionByName(new)
-    best = both.groupBy("sink_table", "pk").agg(
-        F.max("last_seq").alias("last_seq"), F.max_by(F.struct("columns", "op"), "last_seq").alias("_b")
-    )
-    return best.select("sink_table", "pk", F.col("_b.columns").alias("columns"), "last_seq", F.col("_b.op").alias("op"))
-
-
-def upsert_dimensions(spark: SparkSession, root: str, dim_changes: DataFrame, batch_id: int) -> None:
-    """Merge one batch's dimension changes into the touched buckets and publish."""
-    base = current_manifest(spark, root, before=batch_id)
-    keyed = dim_changes.withColumn("bucket", cdc_job.bucket_of(F.col("pk")))
-    # At most (dimension tables x DIM_BUCKETS) rows, so they come to the driver.
-    touched_rows = keyed.select("sink_table", "bucket").distinct().collect()
-    touched = spark.createDataFrame(touched_rows, "sink_table STRING, bucket INT")
-    if not touched_rows:
-        manifest = base
-    else:
-        old_manifest = base.join(touched, ["sink_table", "bucket"])
-        old = stored_rows(spark, root, old_manifest)
-        merged = _merge(old, keyed.drop("bucket")).withColumn("bucket", cdc_job.bucket_of(F.col("pk")))
-        (
-            merged.write.mode("overwrite")
-            .partitionBy("sink_table", "bucket")
-            .parquet(f"{root}/dims/data/v={batch_id}")
-        )
-        fresh = touched.withColumn("version", F.lit(batch_id).cast("bigint"))
-        manifest = base.join(touched, ["sink_table", "bucket"], "left_anti").unionByName(fresh)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/dims/manifest/v={batch_id}")
+from logroute.session import numbered_files, path_exists
+from logroute.sources import topics
+from logroute.streaming.log_stream import SERVICE_TRIGGER
+from logroute.streaming.memory import each_batch, with_memory
+
+CHANGES, FOLDED = "dimension_changes", "dimensions"
+CHANGE_SCHEMA = "sink_table STRING, pk STRING, seq BIGINT, op STRING, columns MAP<STRING,STRING>"
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last batch that the stream finished, -1 before the first."""
+    return max(numbered_files(spark, f"{checkpoint}/commits"), default=-1)
+
+
+def stored_changes(spark: SparkSession, root: str, through: int) -> DataFrame:
+    """The last changes of all dimension keys up to the batch ``through``, perhaps with
+    earlier ones of the same keys."""
+    folded = [n for n in numbered_files(spark, f"{root}/{FOLDED}", "through=") if n <= through]
+    folded = [n for n in folded if path_exists(spark, f"{root}/{FOLDED}/through={n}/_SUCCESS")]
+    found = spark.createDataFrame([], CHANGE_SCHEMA)
+    if path_exists(spark, f"{root}/{CHANGES}"):
+        later = spark.read.schema(f"{CHANGE_SCHEMA}, batch BIGINT").parquet(f"{root}/{CHANGES}")
+        found = later.where(F.col("batch").between(folded[-1] + 1 if folded else 0, through)).drop("batch")
+    if folded:
+        found = found.unionByName(spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/{FOLDED}/through={folded[-1]}"))
+    return found
+
+
+def read_dimensions(spark: SparkSession, root: str, through: int) -> DataFrame:
+    """The dimensions as of the batch ``through``: ``sink_table, pk, columns, last_seq``.
+
+    With ``last_batch`` readers see each batch's changes all at once.
+    """
+    return D.snapshot(stored_changes(spark, root, through))
+
+
+def fold_changes(spark: SparkSession, root: str, through: int) -> None:
+    """Stores one row for each key, deleted ones too, so that reading need not go back
+    beyond the batch ``through``.  Run it now and then, beside the stream."""
+    D.last_changes(stored_changes(spark, root, through)).write.parquet(f"{root}/{FOLDED}/through={through}")
+
+
+def fill_tables(spark: SparkSession, root: str, through: int, database: str) -> list[dict]:
+    """Creates the dimension tables that the rules name and fills them with the rows of now."""
+    rules = spark.read.parquet(f"{root}/rules").distinct()
+    rows = read_dimensions(spark, root, through).persist()
+    try:
+        return cdc_job.store_dimensions(spark, rows, rules, database, f"{root}/tables")
+    finally:
+        rows.unpersist()
+
 
+def process_batch(rules_reader: Callable[[], DataFrame], root: str, kafka: dict[str, str] | None = None):
+    """Decides and delivers one batch of distinct change records.
 
-def process_batch(rules_reader: Callable[[], DataFrame], root: str):
-    """The ``foreachBatch`` function of the change job."""
+    With ``kafka`` (the sink's options) facts also go to Kafka topics, at least once; the
+    folders hold each exactly once.
+    """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rules = rules_reader()
-        decisions = C.job_rows(C.parse_changes(batch), rules).withColumn("batch", F.lit(batch_id))
-        cdc_job.write_decisions_partitioned(decisions, f"{root}/decisions")
+    def run(messages: DataFrame, _: DataFrame | None, batch_id: int) -> None:
+        spark = messages.sparkSession
+        rules = RU.remember_rules(rules_reader(), f"{root}/rules")
+        decisions = C.job_rows(C.parse_changes(messages), rules).withColumn("batch", F.lit(batch_id))
+        cdc_job.write_decisions(decisions, f"{root}/decisions", "batch")
         if not path_exists(spark, f"{root}/decisions/batch={batch_id}"):
             return
         job = cdc_job.read_decisions(spark, f"{root}/decisions/batch={batch_id}")
@@ -133,8 +102,9 @@ def process_batch(rules_reader: Callable[[], DataFrame], root: str):
             .partitionBy("batch", "topic")
             .parquet(f"{root}/topics")
         )
-        cdc_job.provision(spark, RU.dim_table_specs(rules), f"{root}/tables")
-        upsert_dimensions(spark, root, C.dimension_rows(job), batch_id)
+        if kafka:
+            topics.write_kafka_topics(facts, kafka)
+        D.last_changes(C.dimension_rows(job)).write.mode("overwrite").parquet(f"{root}/{CHANGES}/batch={batch_id}")
 
     return run
 
@@ -145,10 +115,11 @@ def start_cdc_job(
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the change job; ``rules_reader`` is called at the start of every batch."""
-    src = distinct_arrivals(raw_stream)
-    writer = src.writeStream.foreachBatch(process_batch(rules_reader, root)).option("checkpointLocation", checkpoint)
+    batches = each_batch(process_batch(rules_reader, root, kafka))
+    writer = with_memory(raw_stream).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
 
 
@@ -163,4 +134,4 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_fact_topics(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/topics").select("topic", "seq", "value")
+    return topics.read_folder_topics(spark, f"{root}/topics").select("topic", "seq", "value")

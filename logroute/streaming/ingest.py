@@ -13,43 +13,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.functions.time import utc_date
-from logroute.sources.topics import RAW_LOG_TOPIC
-from logroute.streaming.log_stream import SERVICE_TRIGGER, distinct_arrivals
+from logroute.sources import archive
+from logroute.sources.topics import RAW_LOG_TOPIC, write_kafka_topics
+from logroute.streaming.log_stream import SERVICE_TRIGGER
+from logroute.streaming.memory import each_batch, with_memory
 
 
-def ingest_batch(archive_root: str, topic_root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+def ingest_batch(archive_root: str, topic_root: str, kafka: dict[str, str] | None = None):
+    """Archives and publishes the messages of one batch.
+
+    With ``kafka`` (the sink's options) they also go to the Kafka topic, at least once; the
+    folders hold each exactly once.
+    """
+
+    def process(messages: DataFrame, _: DataFrame, batch_id: int) -> None:
+        rows = messages.select(
             F.lit(RAW_LOG_TOPIC).alias("topic"), "seq", "received_at", utc_date("received_at").alias("dt"), "value",
             F.lit(batch_id).alias("batch"),
         )
-        # Range partitions on seq keep a day's part files of this batch in seq
-        # order when listed by name.
-        rows = rows.repartitionByRange("seq").sortWithinPartitions("dt", "batch", "seq")
-        (
-            rows.select("dt", "batch", F.coalesce(F.col("value"), F.lit("")).alias("line"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt", "batch")
-            .text(archive_root)
-        )
+        archive.append_batch(rows, archive_root)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(topic_root)
         )
+        if kafka:
+            write_kafka_topics(rows, kafka)
 
-    return run
+    return each_batch(process)
 
 
 def start_ingest(
-    raw_stream: DataFrame, archive_root: str, topic_root: str, checkpoint: str, trigger: dict | None = None
+    raw_stream: DataFrame,
+    archive_root: str,
+    topic_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    src = distinct_arrivals(raw_stream)
-    writer = src.writeStream.foreachBatch(ingest_batch(archive_root, topic_root)).option(
-        "checkpointLocation", checkpoint
-    )
+    batches = ingest_batch(archive_root, topic_root, kafka)
+    writer = with_memory(raw_stream).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
 
 

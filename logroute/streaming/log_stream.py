@@ -1,18 +1,20 @@
 """The log job as one checkpointed Structured Streaming query.
 
-raw messages → drop re-deliveries → parse and validate → per micro-batch: correct
-the flags with the stored first claims → one array of output messages per row →
-one idempotent write.
+raw messages → parse and validate → remember seqs and devices' first claims in keyed state
+→ per micro-batch: drop re-deliveries, correct the flags → one array of output messages per
+row → one idempotent write.
 
 Every micro-batch writes all its outputs (the three topics, the quarantine and
 the devices whose first claim it saw) in one Spark job into
 ``<out>/batch=<id>/topic=<name>/``.  A replayed batch rewrites exactly its own
 partitions, so readers see each message once; the checkpoint folder holds the read
-position and the devices' first claims.
+position and the state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logroute.operators import logs as L
 from logroute.session import path_exists
 from logroute.sources import topics
-from logroute.streaming.first_claims import corrected_batches
+from logroute.streaming.memory import each_batch, with_memory
 
 QUARANTINE = "log_rejects"
 DEVICES = "_devices"
@@ -33,18 +35,27 @@ OUTPUT_COLUMNS = (
 )
 
 
-def distinct_arrivals(raw_stream: DataFrame) -> DataFrame:
-    """Drop re-delivered copies of a raw stream (same ``seq``).
+NEW_VISITOR_CLAIM = "reason IS NULL AND is_new_in = '1'"
+
+
+def parsed_messages(raw_stream: DataFrame, tz: str = "UTC", copies: bool = True, saved: str | None = None) -> DataFrame:
+    """The parsed and checked messages of a stream with what it remembers about them."""
+    return with_memory(L.parse_app_log(raw_stream, tz), NEW_VISITOR_CLAIM, copies, saved)
+
 
-    The seqs seen so far are kept for good, so a copy is recognised however late it
-    comes, and a new message is never taken for late, however far it lags behind.
+def corrected_batches(write: Callable[[DataFrame, DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that corrects the flags of ``parsed_messages``.
+
+    ``write`` gets all messages of the batch with ``is_new`` (NULL for rejected ones), the
+    devices whose first claim is in it (``mid, first_seq, first_day``) and its number.
     """
-    return raw_stream.dropDuplicates(["seq"])
 
+    def process(messages: DataFrame, devices: DataFrame, batch_id: int) -> None:
+        accepted = L.correct_claims(L.accepted(messages), devices)
+        rejected = messages.where("reason IS NOT NULL").withColumn("is_new", F.lit(None).cast("string"))
+        write(accepted.unionByName(rejected), devices.where("new").drop("new"), batch_id)
 
-def parsed_rows(raw_stream: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Every message once, parsed and checked."""
-    return L.parse_app_log(distinct_arrivals(raw_stream), tz)
+    return each_batch(process)
 
 
 def _msg(topic: Column, pos: Column, page_id: Column, value: Column, reason: Column) -> Column:
@@ -107,17 +118,11 @@ def write_batch(out: str, kafka: dict | None = None):
             published = read_outputs(batch.sparkSession, out).filter(
                 (F.col("batch") == batch_id) & F.col("topic").isin(L.START_TOPIC, L.PAGE_TOPIC, L.DISPLAY_TOPIC)
             )
-            options = dict(kafka)
-            servers = options.pop("kafka.bootstrap.servers")
-            topics.write_kafka_topics(published, servers, **options)
+            topics.write_kafka_topics(published, kafka)
 
     return write
 
 
-def _claims_folder(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/first_claims"
-
-
 def start_log_job(
     raw_stream: DataFrame,
     out: str,
@@ -126,19 +131,22 @@ def start_log_job(
     trigger: dict | None = None,
     query_name: str | None = None,
     kafka: dict | None = None,
-    saved: DataFrame | None = None,
+    saved: str | None = None,
     after: int | None = None,
+    copies: bool = True,
 ) -> StreamingQuery:
     """Start the log job over ``raw_stream``; ``trigger`` defaults to every 10 s.
 
-    To go on from a batch run, pass its stored first claims (``mid, first_seq, first_day``)
-    as ``saved`` and the last ``seq`` it covered as ``after``: copies of messages up to there
-    may still arrive and are left out.
+    To go on from a batch run, name the folder of its first claims (``mid, first_seq,
+    first_day``) as ``saved`` and the last ``seq`` it covered as ``after``: copies of
+    messages up to there may still arrive and are left out.  Pass ``copies=False`` for a
+    Kafka topic, whose messages have a ``seq`` of their own even when they repeat.
     """
     if after is not None:
         raw_stream = raw_stream.where(F.col("seq") > after)
-    batches = corrected_batches(_claims_folder(checkpoint), write_batch(out, kafka), saved)
-    writer = parsed_rows(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
+    batches = corrected_batches(write_batch(out, kafka))
+    parsed = parsed_messages(raw_stream, tz, copies, saved)
+    writer = parsed.writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or SERVICE_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
@@ -183,27 +191,22 @@ def read_flags(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- live dashboard
 
 
-COUNTS_SCHEMA = "day STRING, new_devices BIGINT, new_records BIGINT"
+COUNTS_SCHEMA = "day STRING, new_devices BIGINT, new_records BIGINT, batch BIGINT"
 
 
 def daily_counts_batch(root: str):
-    """Merges one corrected batch's new-visitor counts into the stored table.
+    """Adds one corrected batch's new-visitor counts to the stored ones.
 
-    Version ``v=<id>`` is the previous version plus this batch's increments: new
-    devices counted on their first claim day, new records on their event day.
-    A replayed batch is rebuilt from the version before it.
+    New devices count on their first claim day, new records on their event day.  A replayed
+    batch rewrites its own counts.
     """
 
     def write(batch: DataFrame, first_claims: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         none = F.lit(0).cast("bigint")
         devices = first_claims.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_devices"))
         records = batch.where("is_new = '1'").groupBy("day").agg(F.count(F.lit(1)).alias("new_records"))
         counts = devices.withColumn("new_records", none).unionByName(records.withColumn("new_devices", none))
-        if batch_id:
-            counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/v={batch_id - 1}"))
-        merged = counts.groupBy("day").agg(F.sum("new_devices").alias("new_devices"), F.sum("new_records").alias("new_records"))
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return write
 
@@ -211,15 +214,14 @@ def daily_counts_batch(root: str):
 def start_daily_new_visitors(
     raw_stream: DataFrame, root: str, checkpoint: str, tz: str = "UTC", trigger: dict | None = None
 ) -> StreamingQuery:
-    batches = corrected_batches(_claims_folder(checkpoint), daily_counts_batch(root))
-    writer = parsed_rows(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
+    batches = corrected_batches(daily_counts_batch(root))
+    writer = parsed_messages(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
 
 
 def read_daily_new_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """The stored per-day counts as of the last batch."""
+    """The per-day counts as of the last batch."""
     if not path_exists(spark, root):
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    latest = spark.read.schema(f"{COUNTS_SCHEMA}, v BIGINT").parquet(root)
-    newest = latest.agg(F.max("v").alias("v"))
-    return latest.join(F.broadcast(newest), "v").where("new_records > 0").select("day", "new_devices", "new_records")
+        return spark.createDataFrame([], COUNTS_SCHEMA).drop("batch")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(root).groupBy("day")
+    return counts.agg(F.sum("new_devices").alias("new_devices"), F.sum("new_records").alias("new_records")).where("new_records > 0")

@@ -219,8 +219,8 @@ def test_batch_job_stores_dimension_tables(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "db_change_raw.parquet")).select("seq", "received_at", "value")
     rules = spark.read.parquet(os.path.join(sf001, "table_process.parquet")).select(*RU.RULE_COLUMNS)
     out = tempfile.mkdtemp(prefix="cdc-batch-")
-    job = cdc_job.run_cdc_job(spark, raw, rules, out)
-    tables = cdc_job.provision(spark, RU.dim_table_specs(rules), f"{out}/dim")
+    job = cdc_job.run_cdc_job(spark, raw, rules, out, "batch_job_test")
+    tables = cdc_job.provision(spark, RU.dim_table_specs(rules), "batch_job_test", f"{out}/dim")
     stored = cdc_job.read_dimensions(spark, tables).withColumn("columns", F.to_json("columns"))
     expected = D.snapshot(C.dimension_rows(job)).withColumn("columns", F.to_json("columns"))
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
@@ -228,8 +228,27 @@ def test_batch_job_stores_dimension_tables(spark, sf001):
     assert facts.count() == job.filter(F.col("route") == "fact").count()
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == job.filter(F.col("route") == "reject").count()
-    spec = spark.read.json(f"{out}/dim/dim_sku_info/_table").first()
-    assert spec.extend.strip() == "SALT_BUCKETS = 3" and spec.pk == "id"
+    properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES batch_job_test.dim_sku_info").collect()}
+    assert properties["extend"].strip() == "SALT_BUCKETS = 3" and properties["key"] == "id"
+
+
+def test_joins_on_the_key_leave_a_dimension_table_in_place(spark, tmp_path):
+    from logroute.plans import cdc_job
+
+    rules = spark.createDataFrame(
+        [(1, "user_info", "insert", "hbase", "Dim user", "id,login_name", None, "x'; DROP", None)],
+        "rule_seq BIGINT, source_table STRING, operate_type STRING, sink_type STRING, sink_table STRING, "
+        "sink_columns STRING, sink_pk STRING, sink_extend STRING, updated_at TIMESTAMP",
+    )
+    rows = spark.range(100).selectExpr(
+        "'Dim user' AS sink_table", "string(id) AS pk", "map('id', string(id), 'login_name', 'n') AS columns", "id AS last_seq"
+    )
+    (table,) = cdc_job.store_dimensions(spark, rows, rules, "joined_dimensions", str(tmp_path / "dim"))
+    facts = spark.range(1000).selectExpr("string(id % 50) AS id", "id AS fact")
+    joined = facts.join(spark.table(table["table"]).hint("merge"), "id")
+    assert joined.count() == 1000
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
 def test_history_matches_window_on_table(spark, sf001):

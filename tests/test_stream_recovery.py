@@ -2,13 +2,14 @@
 
 import json
 import os
+import time
 
 from conftest import raw_frame
 from pyspark.sql import functions as F
 
 from logroute.operators import logs
-from logroute.sources import topics
-from logroute.streaming import first_claims, ingest, log_stream
+from logroute.sources import archive, topics
+from logroute.streaming import ingest, log_stream, memory
 
 ONCE = {"availableNow": True}
 
@@ -23,13 +24,13 @@ def test_message_seq_keeps_partitions_apart(spark):
 
 
 def test_ingest_keeps_late_lines_drops_copies_and_survives_a_lost_commit(spark, tmp_path):
-    landed, archive, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
+    landed, kept, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
     lines = raw_frame(spark, ["a", "b", "c"])
     late = lines.where("seq = 1").withColumn("received_at", F.expr("received_at - interval 5 hours")).withColumn("seq", F.lit(9).cast("bigint"))
 
     def run(starting="earliest"):
         source = topics.folder_source(spark, landed, starting, checkpoint=state)
-        ingest.start_ingest(source, archive, topic, state, ONCE).awaitTermination()
+        ingest.start_ingest(source, kept, topic, state, ONCE).awaitTermination()
         return sorted(r.seq for r in ingest.read_published(spark, topic).collect())
 
     land(lines, landed)
@@ -66,11 +67,70 @@ def test_log_stream_equals_batch_for_late_and_extreme_event_times(spark, tmp_pat
     assert got == {(r.seq, r.ts, r.is_new) for r in logs.visitor_flags(raw).collect()}
 
 
-def test_stored_claims_are_whole_at_every_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(first_claims, "FAN", 2)
-    store = str(tmp_path)
-    for batch in range(5):
-        first_claims.add_run(spark.createDataFrame([(f"m{batch}", batch, None)], first_claims.SCHEMA), store, batch)
-        runs = [f"{store}/{name}" for name in first_claims.runs_before(batch + 1)]
-        assert len(runs) <= 2
-        assert sorted(r.first_seq for r in spark.read.parquet(*runs).collect()) == list(range(batch + 1))
+def test_memory_drops_copies_and_keeps_first_claims(spark, tmp_path):
+    """Every message comes once, whatever batches its copies are in; a device's first claim
+    is the one with the smallest seq of its first batch."""
+    landed, state, saved = (str(tmp_path / x) for x in ("landed", "state", "saved"))
+    schema = "seq BIGINT, mid STRING, day STRING"
+    batches = [
+        [(70_000, "a", "d2"), (40_000, "a", "d1"), (40_000, "a", "d1"), (1, None, None), (None, None, None)],
+        [(40_000, "a", "d1"), (40_001, "b", None), (40_001, "b", None), (2, "a", "d3"), (1, None, None)],
+        [(32_767, "s", "d4"), (32_768, "b", "d5"), (70_000, "a", "d2")],
+    ]
+    spark.createDataFrame([("s", -5, "d0")], memory.CLAIMS).write.parquet(saved)
+    found = []
+
+    def process(messages, claims, batch):
+        found.append((sorted(r.seq or 0 for r in messages.collect()), sorted(tuple(r) for r in claims.collect())))
+
+    for rows in batches:
+        land(spark.createDataFrame(rows, schema), landed)
+        stream = memory.with_memory(spark.readStream.schema(schema).parquet(landed), "mid IS NOT NULL", saved=saved)
+        stream.writeStream.foreachBatch(memory.each_batch(process)).option("checkpointLocation", state).trigger(**ONCE).start().awaitTermination()
+    assert found == [
+        ([0, 1, 40_000, 70_000], [("a", 40_000, "d1", True), ("s", -5, "d0", True)]),
+        ([2, 40_001], [("a", 40_000, "d1", False), ("b", 40_001, None, True)]),
+        ([32_767, 32_768], [("a", 40_000, "d1", False), ("b", 40_001, None, False), ("s", -5, "d0", False)]),
+    ]
+
+
+def test_late_lines_are_restored_in_their_place(spark, tmp_path):
+    landed, kept, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
+    lines = raw_frame(spark, ["one", None, "three\nand more", "", "five", "six"])
+    next_day = raw_frame(spark, ["seven"], 7).withColumn("received_at", F.expr("received_at + interval 1 day"))
+    for seqs in ("1, 3, 6", "2, 5, 7", "4"):
+        land(lines.union(next_day).where(f"seq IN ({seqs})"), landed)
+        ingest.start_ingest(topics.folder_source(spark, landed), kept, topic, state, ONCE).awaitTermination()
+
+    def restored(name, **days):
+        rows = archive.restore_topic(spark, kept, str(tmp_path / name), **days).orderBy("dt", "line_no").collect()
+        return [(r.dt[-2:], r.line_no, r.value) for r in rows]
+
+    first = list(enumerate(["one", "", "three", "and more", "", "five", "six"], 1))
+    assert restored("all") == [("01", n, value) for n, value in first] + [("02", 1, "seven")]
+    assert restored("second", first="2026-03-02", last="2026-03-02") == [("02", 1, "seven")]
+    plan = archive.read_archive(spark, kept, "2026-03-02")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_latest_reads_what_lands_after_the_start(spark, tmp_path):
+    landed, state, out = (str(tmp_path / x) for x in ("landed", "state", "out"))
+
+    def run():
+        source = topics.folder_source(spark, landed, "latest", checkpoint=state)
+        writer = source.writeStream.format("parquet").option("checkpointLocation", state)
+        writer.trigger(**ONCE).start(out).awaitTermination()
+        return sorted(r.seq for r in spark.read.schema("seq BIGINT").parquet(out).collect())
+
+    land(raw_frame(spark, ["a", "b"]), landed)
+    assert run() == []
+    time.sleep(1)
+    land(raw_frame(spark, ["c"], 3), landed)  # received long before the query started
+    assert run() == [3]
+
+
+def test_kafka_messages_name_their_place(spark):
+    rows = spark.createDataFrame([("t", 7, None, "x"), ("t", 7, 2, "y")], "topic STRING, seq BIGINT, pos INT, value STRING")
+    sent = topics.kafka_writer_frame(rows)
+    assert dict(sent.dtypes) == {"topic": "string", "value": "string", "headers": "array<struct<key:string,value:binary>>"}
+    assert [[(h.key, bytes(h.value)) for h in r.headers] for r in sent.collect()] == [[("seq", b"7")], [("seq", b"7"), ("pos", b"2")]]
