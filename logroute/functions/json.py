@@ -103,26 +103,32 @@ def text(v: Column | str) -> Column:
     """A scalar as text: a string as written, a number or boolean as its JSON text.
 
     NULL for JSON null, objects, arrays and missing values.  Objects and arrays
-    come out of the string conversion as JSON text, so only text that starts
-    like one has its type looked up.
+    come out of the string conversion as JSON text, and ``1.0`` comes out as ``1``, so text
+    that looks like one of them has its type looked up.
     """
     v = _c(v)
     s = F.try_variant_get(v, "$", "string")
     looks_nested = s.substr(1, 1).isin("{", "[")
-    return F.when(looks_nested, F.when(F.schema_of_variant(v) == "STRING", s)).otherwise(s)
+    looks_whole = F.regexp_like(s, F.lit("^-?[0-9]{1,18}$"))
+    return (
+        F.when(looks_nested, F.when(F.schema_of_variant(v) == "STRING", s))
+        .when(looks_whole & F.schema_of_variant(v).startswith("DECIMAL"), F.concat(s, F.lit(".0")))
+        .otherwise(s)
+    )
 
 
 def integer(v: Column | str, digit_strings: bool = False) -> Column:
     """A JSON integer as BIGINT, else NULL.
 
     With ``digit_strings`` a string made only of decimal digits counts too
-    (``"1772693591287"``); a sign, spaces or a fraction never do.
+    (``"1772693591287"``); a sign, spaces or a fraction never do, not even ``1.0``.
     """
     v = _c(v)
     # The JSON text of a scalar tells an integer literal (-12) from a string ("12")
-    # and from a fraction or exponent (1.5, 1e3), which never count.
+    # and from a fraction or exponent (1.5, 1e3); only its type tells it from 12.0.
     j = F.to_json(v)
-    out = F.when(F.regexp_like(j, F.lit("^-?[0-9]+$")), F.try_variant_get(v, "$", "bigint"))
+    whole = F.regexp_like(j, F.lit("^-?[0-9]+$")) & (F.schema_of_variant(v) == "BIGINT")
+    out = F.when(whole, F.try_variant_get(v, "$", "bigint"))
     if digit_strings:
         out = out.when(F.regexp_like(j, F.lit('^"[0-9]+"$')), F.try_variant_get(v, "$", "string").try_cast("bigint"))
     return out

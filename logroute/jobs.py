@@ -119,6 +119,13 @@ def _payload(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     return payload
 
 
+def _displays(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Displays of the accepted records.  They carry no flag, so none is corrected."""
+    parents = ["value", "mid", "day", "page_id", "is_start", "n_displays"]
+    records = L.accepted(L.log_records(_app_log(spark, folder), tz, parents))
+    return L.display_log(L.with_displays(records))
+
+
 def start_log(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """App-start records, whole, with the corrected flag."""
     return L.start_log(_payload(spark, folder, tz))
@@ -131,7 +138,7 @@ def page_log(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
 
 def display_log(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """One row per displays element of the non-start records."""
-    return L.display_log(_payload(spark, folder, tz)).drop("day", "is_new")
+    return _displays(spark, folder, tz).drop("day")
 
 
 def log_fanout(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -435,17 +442,17 @@ def start_entry_counts(spark: SparkSession, folder: str, tz: str = "UTC") -> Dat
 
 def display_counts_by_item(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Impressions per event day, item and display type."""
-    return REP.display_counts_by_item(L.display_log(_payload(spark, folder, tz)))
+    return REP.display_counts_by_item(_displays(spark, folder, tz))
 
 
 def display_item_topk(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """The ten most displayed items of each event day."""
-    return REP.display_item_topk(L.display_log(_payload(spark, folder, tz)))
+    return REP.display_item_topk(_displays(spark, folder, tz))
 
 
 def display_heavy_items_approx(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Items holding at least one percent of a day's impressions."""
-    return REP.display_heavy_items_approx(L.display_log(_payload(spark, folder, tz)))
+    return REP.display_heavy_items_approx(_displays(spark, folder, tz))
 
 
 def log_field_inventory(spark: SparkSession, folder: str) -> DataFrame:

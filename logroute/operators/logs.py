@@ -238,6 +238,15 @@ def _demoted() -> Column:
     return F.coalesce((F.col("is_new_in") == "1") & (F.col("is_new") == "0"), F.lit(False))
 
 
+def _has_displays() -> Column:
+    return ~F.col("is_start") & F.coalesce(F.col("n_displays") > 0, F.lit(False))
+
+
+def with_displays(records: DataFrame) -> DataFrame:
+    """Records with ``doc``, the record parsed again where it yields displays."""
+    return records.withColumn("doc", F.when(_has_displays(), F.parse_json("value")))
+
+
 def with_payload(flagged: DataFrame) -> DataFrame:
     """Add ``doc`` (the record re-parsed, only where it is needed) and ``out_value``.
 
@@ -245,7 +254,7 @@ def with_payload(flagged: DataFrame) -> DataFrame:
     "0" where the flag was demoted, and the original text everywhere else.
     ``doc`` is parsed for demoted records and for records that yield displays.
     """
-    needs_doc = _demoted() | (~F.col("is_start") & F.coalesce(F.col("n_displays") > 0, F.lit(False)))
+    needs_doc = _demoted() | _has_displays()
     with_doc = flagged.withColumn("doc", F.when(needs_doc, F.parse_json("value")))
     rewritten = J.to_text(J.set_path("doc", "common.is_new", J.string_variant(F.lit("0"))))
     return with_doc.withColumn("out_value", F.when(_demoted(), rewritten).otherwise(F.col("value")))
@@ -291,8 +300,7 @@ def fan_out(payload: DataFrame) -> DataFrame:
             m["value"].alias("value"),
         ),
     )
-    has_shows = ~F.col("is_start") & F.coalesce(F.col("n_displays") > 0, F.lit(False))
-    messages = F.when(has_shows, F.concat(F.array(main), shows)).otherwise(F.array(main))
+    messages = F.when(_has_displays(), F.concat(F.array(main), shows)).otherwise(F.array(main))
     exploded = payload.select("seq", "mid", "is_new", F.inline(messages))
     return exploded.select("topic", "seq", "pos", "mid", "is_new", "page_id", "value")
 
@@ -325,12 +333,11 @@ def page_log(payload: DataFrame) -> DataFrame:
     )
 
 
-def display_log(payload: DataFrame) -> DataFrame:
+def display_log(parents: DataFrame) -> DataFrame:
     """One row per displays element of the non-start records, stamped with the
     parent's page id."""
-    parents = payload.filter(~F.col("is_start") & (F.col("n_displays") > 0))
-    rows = parents.select(
-        "seq", "mid", "page_id", "day", "is_new", F.inline(display_messages(F.col("doc"), F.col("page_id")))
+    rows = parents.filter(_has_displays()).select(
+        "seq", "mid", "page_id", "day", F.inline(display_messages(F.col("doc"), F.col("page_id")))
     )
     e = F.col("element")
     return rows.select(
@@ -345,5 +352,4 @@ def display_log(payload: DataFrame) -> DataFrame:
         J.integer(J.field(e, "$.pos_id")).alias("pos_id"),
         "value",
         "day",
-        "is_new",
     )

@@ -192,14 +192,15 @@ def order_lifecycle(changes: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Order lines with their order, and with the user, province, sku and trademark as they
-    were when the line was received.
-
-    An order may arrive before or after its lines.
-    """
+def order_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The change job's decisions about facts and dimensions that order lines are made of.
+    Rows copied from before the capture count as inserts of dimensions, not as facts."""
     job = C.job_rows(C.bootstrap_as_insert(changes), rules, [C.BOOTSTRAPPED, "ts"]).where("sink IS NOT NULL")
-    job = stored(job.drop("value", "payload"))
+    return stored(job.drop("value", "payload"))
+
+
+def order_facts(job: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order lines, and for each change of an order its ``seq, order_id, user_id, province_id``."""
     facts = job.where((F.col("route") == C.FACT) & ~F.col(C.BOOTSTRAPPED))
     field = F.col("pruned_map")
     lines = facts.where("sink = 'dwd_order_detail'").select(
@@ -211,13 +212,14 @@ def order_lines(changes: DataFrame, rules: DataFrame) -> DataFrame:
     )
     orders = facts.where("sink = 'dwd_order_info'").select(
         "seq", J.text(field["id"]).alias("order_id"),
-        F.struct(J.text(field["user_id"]).alias("user_id"), J.text(field["province_id"]).alias("province_id")).alias("order"),
-    ).where("order_id IS NOT NULL").groupBy("order_id").agg(F.max_by("order", "seq").alias("order"))
-    wide = lines.join(orders, "order_id", "left").select(
-        "*", F.col("order").isNotNull().alias("has_order"), "order.user_id", "order.province_id"
-    ).drop("order")
+        J.text(field["user_id"]).alias("user_id"), J.text(field["province_id"]).alias("province_id"),
+    )
+    return lines, orders.where("order_id IS NOT NULL")
+
 
-    dims = C.dimension_rows(job)
+def described_lines(lines: DataFrame, dims: DataFrame) -> DataFrame:
+    """Order lines (with ``has_order, user_id, province_id``) with their user, province, sku
+    and trademark as they were when the line was received."""
     for table, key, columns in (
         ("dim_user_info", "user_id", {"user_level": "user_level"}),
         ("dim_base_province", "province_id", {"name": "province"}),
@@ -225,14 +227,30 @@ def order_lines(changes: DataFrame, rules: DataFrame) -> DataFrame:
         ("dim_base_trademark", "tm_id", {"tm_name": "trademark"}),
     ):
         versions = D.history(dims.where(F.col("sink_table") == table))
-        wide = D.enrich_as_of(stored(wide), key, versions, list(columns)).drop("matched").withColumnsRenamed(columns)
-    return wide.select(
+        lines = D.enrich_as_of(stored(lines), key, versions, list(columns)).drop("matched").withColumnsRenamed(columns)
+    return lines.select(
         "seq", "ts", "order_id", "sku_id", "order_price", "sku_num",
         (F.col("order_price") * F.col("sku_num")).alias("amount"),
         "has_order", "user_id", "user_level", "province", "sku_name", "trademark",
     )
 
 
+def order_lines(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Order lines with their order, and with the user, province, sku and trademark as they
+    were when the line was received.
+
+    An order may arrive before or after its lines.
+    """
+    job = order_changes(changes, rules)
+    lines, orders = order_facts(job)
+    order = F.struct("user_id", "province_id")
+    orders = orders.groupBy("order_id").agg(F.max_by(order, "seq").alias("order"))
+    wide = lines.join(orders, "order_id", "left").select(
+        *lines.columns, F.col("order").isNotNull().alias("has_order"), "order.user_id", "order.province_id"
+    )
+    return described_lines(wide, C.dimension_rows(job))
+
+
 def sales_by_dimension(lines: DataFrame) -> DataFrame:
     """Sales of each day in total and by province, trademark and user level."""
     names = ("province", "trademark", "user_level")

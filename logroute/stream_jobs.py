@@ -19,10 +19,10 @@ from logroute.operators import logs as L
 from logroute.operators import rules as RU
 from logroute.sources import archive, topics
 from logroute.sources import raw as R
-from logroute.streaming import cdc_stream, ingest, log_stream
+from logroute.streaming import cdc_stream, ingest, log_stream, order_stream
 
 ONCE = {"availableNow": True}
-PARTS = 3
+PARTS = 2
 
 
 def _work_folder(spark: SparkSession, name: str) -> str:
@@ -133,14 +133,14 @@ def topic_source(spark: SparkSession, folder: str, start: str = "latest") -> Dat
     return spark.read.schema(R.RAW_SCHEMA).parquet(f"{work}/out")
 
 
-def _change_job(spark: SparkSession, folder: str, name: str) -> str:
-    work = _work_folder(spark, name)
+def _rules_of(spark: SparkSession, folder: str) -> Callable[[], DataFrame]:
+    return lambda: R.read_table(spark, folder, R.RULES).select(*RU.RULE_COLUMNS)
 
-    def rules() -> DataFrame:
-        return R.read_table(spark, folder, R.RULES).select(*RU.RULE_COLUMNS)
 
+def _change_job(spark: SparkSession, folder: str, name: str) -> str:
+    work = _work_folder(spark, name)
     job = partial(
-        cdc_stream.start_cdc_job, rules_reader=rules, root=f"{work}/out", checkpoint=f"{work}/checkpoint", trigger=ONCE
+        cdc_stream.start_cdc_job, rules_reader=_rules_of(spark, folder), root=f"{work}/out", checkpoint=f"{work}/checkpoint", trigger=ONCE
     )
     _run_in_parts(R.read_raw(spark, folder, R.DB_CHANGES), work, job)
     return work
@@ -159,3 +159,17 @@ def dim_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of all dimensions."""
     work = _change_job(spark, folder, "dim_snapshot_stream")
     return cdc_stream.read_dimensions(spark, f"{work}/out", cdc_stream.last_batch(spark, f"{work}/checkpoint"))
+
+
+def order_wide_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their order, user, province, sku and trademark, stored for later jobs."""
+    work = _work_folder(spark, "order_wide_job")
+
+    def both(source: DataFrame) -> StreamingQuery:
+        order_stream.start_order_facts(
+            source, _rules_of(spark, folder), f"{work}/out", f"{work}/checkpoint", ONCE
+        ).awaitTermination()
+        return order_stream.start_order_lines(spark, f"{work}/out", f"{work}/lines_checkpoint", ONCE)
+
+    _run_in_parts(R.read_raw(spark, folder, R.DB_CHANGES), work, both)
+    return order_stream.read_order_lines(spark, f"{work}/out")

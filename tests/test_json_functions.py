@@ -72,3 +72,12 @@ def test_event_day_zones(spark):
     assert rows[0].utc == "20260301" and rows[0].sh == "20260302"
     assert rows[1].utc == "20260301"
     assert rows[2].utc is None
+
+
+def test_a_fraction_is_no_integer_even_if_it_is_zero(spark):
+    texts = ["1", "1.0", "-2.0", "1772380800000.0", "1.5", '"1.0"', '"1"', "12345678901234567890"]
+    rows = spark.createDataFrame([(i, f'{{"x": {t}}}') for i, t in enumerate(texts)], "i INT, v STRING")
+    x = J.field(F.parse_json("v"), "$.x")
+    got = rows.select(J.text(x), J.integer(x, digit_strings=True), "i").orderBy("i").collect()
+    assert [r[0] for r in got] == ["1", "1.0", "-2.0", "1772380800000.0", "1.5", "1.0", "1", "12345678901234567890"]
+    assert [r[1] for r in got] == [1, None, None, None, None, None, 1, None]

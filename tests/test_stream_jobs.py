@@ -25,6 +25,7 @@ def same_rows(got, expected):
     ("visitor_flag_stream", jobs.visitor_flag),
     ("daily_new_visitors_stream", jobs.daily_new_visitors),
     ("cdc_job_stream", jobs.cdc_job_batch),
+    ("order_wide_job", jobs.order_wide_job),
 ])
 def test_stream_equals_batch_on_odd_rows(spark, odd_dir, name, batch):
     assert same_rows(getattr(stream_jobs, name)(spark, odd_dir), batch(spark, odd_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logroute.operators import logs
 from logroute.sources import archive, topics
-from logroute.streaming import ingest, log_stream, memory
+from logroute.streaming import ingest, log_stream, memory, order_stream
 
 ONCE = {"availableNow": True}
 
@@ -134,3 +134,34 @@ def test_kafka_messages_name_their_place(spark):
     sent = topics.kafka_writer_frame(rows)
     assert dict(sent.dtypes) == {"topic": "string", "value": "string", "headers": "array<struct<key:string,value:binary>>"}
     assert [[(h.key, bytes(h.value)) for h in r.headers] for r in sent.collect()] == [[("seq", b"7")], [("seq", b"7"), ("pos", b"2")]]
+
+
+def test_an_order_line_is_completed_when_its_order_comes(spark, tmp_path):
+    """Made-up shop changes: a line before its order, one after it, one without an order, and
+    an order that moves to another user later."""
+    landed, root, state = (str(tmp_path / x) for x in ("landed", "out", "state"))
+    rule = "rule_seq BIGINT, source_table STRING, operate_type STRING, sink_type STRING, sink_table STRING, sink_columns STRING, sink_pk STRING, sink_extend STRING, updated_at TIMESTAMP"
+    rules = spark.createDataFrame([
+        (1, "order_detail", "insert", "kafka", "dwd_order_detail", None, None, None, None),
+        (2, "order_info", "insert", "kafka", "dwd_order_info", None, None, None, None),
+    ], rule).withColumn("updated_at", F.lit("2026-01-01").cast("timestamp"))
+
+    def change(table, **data):
+        return json.dumps({"table": table, "type": "insert", "ts": 5, "data": data})
+
+    lines = raw_frame(spark, [
+        change("order_detail", id=1, order_id=7, order_price=1.5, sku_num=2), change("order_detail", id=2, order_price=1.5),
+        change("order_info", id=7, user_id=70), change("order_detail", id=3, order_id="7"), change("order_info", id=7, user_id=71),
+    ])
+    found = []
+    for seqs in ("1, 2", "2, 3", "3, 4", "5"):
+        land(lines.where(f"seq IN ({seqs})"), landed)
+        order_stream.start_order_facts(topics.folder_source(spark, landed), lambda: rules, root, state, ONCE).awaitTermination()
+        order_stream.start_order_lines(spark, root, f"{state}_lines", ONCE).awaitTermination()
+        found.append(sorted((r.seq, r.has_order, r.user_id, r.amount) for r in order_stream.read_order_lines(spark, root).collect()))
+    assert found == [
+        [(1, False, None, 3.0), (2, False, None, None)],
+        [(1, True, "70", 3.0), (2, False, None, None)],
+        [(1, True, "70", 3.0), (2, False, None, None), (4, True, "70", None)],
+        [(1, True, "71", 3.0), (2, False, None, None), (4, True, "71", None)],
+    ]
