@@ -25,7 +25,7 @@ SHARD_DIGESTS = 20_000
 LEAST_SHARDS = 256
 _SLOTS = 4
 _MOVES = 200
-INDEX_SCHEMA = "shard int, filter binary, digests array<string>, keep_ids array<bigint>, copies array<bigint>"
+INDEX_SCHEMA = "shard int, shards int, filter binary, digests array<string>, keep_ids array<bigint>, copies array<bigint>"
 
 
 class CuckooFilter:
@@ -131,16 +131,36 @@ def _shard(count: int):
     return (F.conv(F.substring("digest", 1, 7), 16, 10).cast("bigint") % count).cast("int")
 
 
+def _folded(added: DataFrame) -> DataFrame:
+    """`digest`, greatest `doc_id` and `copies` within each batch of rows.
+
+    A text with a third of all copies reaches its shard as one row a batch; that rows of
+    different batches have the same text is for the index to find.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by("digest").aggregate([("doc_id", "max"), ("doc_id", "count")])
+            yield from groups.select(["digest", "doc_id_max", "doc_id_count"]).rename_columns(["digest", "doc_id", "copies"]).to_batches()
+
+    return added.select("digest", "doc_id").mapInArrow(fold, "digest string, doc_id bigint, copies bigint")
+
+
 def update_index(index: DataFrame | None, added: DataFrame, shards: int, removed: DataFrame | None = None) -> DataFrame:
     """The index after removing the digests in `removed`, then adding those in `added`.
 
     `added` has `doc_id` and `digest`, one row for each document; `removed` has `digest`.
     A removed digest goes with all its copies; one that the index doesn't hold is
-    ignored.  An index keeps its number of shards for life.
+    ignored.  An index that has another number of shards is dealt anew from its digests, so
+    it can grow with the corpus.
     """
     spark = added.sparkSession
     index = index if index is not None else spark.createDataFrame([], INDEX_SCHEMA)
-    changes = added.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    changes = _folded(added)
+    if not index.where(F.col("shards") != shards).isEmpty():
+        held = index_entries(index).select("digest", F.col("keep_id").alias("doc_id"), F.col("group_size").alias("copies"))
+        changes = changes.union(held if removed is None else held.join(removed.select("digest"), "digest", "left_anti"))
+        index = spark.createDataFrame([], INDEX_SCHEMA)
     if removed is not None:
         changes = changes.union(removed.select("digest").distinct().select("digest", F.lit(None).cast("bigint"), F.lit(0)))
     changes = changes.select(_shard(shards).alias("shard"), "digest", "doc_id", "copies")
@@ -154,8 +174,8 @@ def update_index(index: DataFrame | None, added: DataFrame, shards: int, removed
         for row in new[new.copies > 0].itertuples():
             shard.add(row.digest, int(row.doc_id), int(row.copies))
         keep_ids, copies = zip(*shard.stored.values()) if shard.stored else ((), ())
-        made = [key[0], shard.filter.table.tobytes(), list(shard.stored), list(keep_ids), list(copies)]
-        return pd.DataFrame([made], columns=["shard", "filter", "digests", "keep_ids", "copies"])
+        made = [key[0], shards, shard.filter.table.tobytes(), list(shard.stored), list(keep_ids), list(copies)]
+        return pd.DataFrame([made], columns=["shard", "shards", "filter", "digests", "keep_ids", "copies"])
 
     return index.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(apply, INDEX_SCHEMA)
 

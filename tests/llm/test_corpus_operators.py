@@ -96,6 +96,35 @@ def test_index_update_removes_and_adds(spark):
     assert [tuple(r) for r in exact_copies.index_entries(index).collect()] == [("bb" * 32, 3, 2)]
 
 
+def test_index_grows_to_more_shards(spark):
+    rows = [(i, hashlib.sha256(str(i % 60).encode()).hexdigest()) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, digest STRING")
+    index = exact_copies.update_index(None, docs.where("doc_id < 80"), 2)
+    index = exact_copies.update_index(index, docs.where("doc_id >= 80"), 7, removed=docs.where("doc_id = 5"))
+    got = {r.digest: (r.keep_id, r.group_size) for r in exact_copies.index_entries(index).collect()}
+    assert got == {rows[i][1]: (i + 60, 2) if i < 40 else (i, 1) for i in range(60) if i != 5}
+
+
+def test_copies_in_different_tasks_meet_in_the_filter(spark, monkeypatch):
+    """With a filter that never finds anything, no copies are found either."""
+    docs = spark.createDataFrame([(i, "same" if i % 2 else f"text {i}") for i in range(40)], "doc_id BIGINT, text STRING")
+    docs = docs.repartition(8, "doc_id")
+    digests = exact_copies.text_digests(docs)
+
+    def sizes():
+        return sorted(r.group_size for r in exact_copies.index_entries(exact_copies.update_index(None, digests, 2)).collect())
+
+    assert sizes() == [1] * 20 + [20]
+    blind = exact_copies.Shard
+
+    class Blind(blind):
+        def _holds(self, digest):
+            return False
+
+    monkeypatch.setattr(exact_copies, "Shard", Blind)
+    assert sizes()[-1] < 20
+
+
 @pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
 def test_near_copies(spark, texts, width, percent):
     def shingles(text):
