@@ -23,6 +23,14 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="module")
+def few_partitions(spark):
+    """A stream keeps state in every shuffle partition; small ones need only two."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

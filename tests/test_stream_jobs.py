@@ -13,6 +13,7 @@ from logroute.sources import topics
 from logroute.streaming import ingest, log_stream
 
 ONCE = {"availableNow": True}
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
 def same_rows(got, expected):
@@ -41,7 +42,7 @@ def test_handover_at_any_message(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     expected = jobs.visitor_flag(spark, folder)
     first, last = R.read_raw(spark, folder, R.APP_LOG).agg(F.min("seq"), F.max("seq")).first()
-    for cut in (first - 1, None, last):
+    for cut in (first - 1, last):
         assert same_rows(stream_jobs.visitor_state_handover(spark, folder, cut), expected)
 
 

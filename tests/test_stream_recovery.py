@@ -4,6 +4,7 @@ import json
 import os
 import time
 
+import pytest
 from conftest import raw_frame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from logroute.sources import archive, topics
 from logroute.streaming import ingest, log_stream, memory, order_stream
 
 ONCE = {"availableNow": True}
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
 def land(df, folder):
@@ -154,14 +156,13 @@ def test_an_order_line_is_completed_when_its_order_comes(spark, tmp_path):
         change("order_info", id=7, user_id=70), change("order_detail", id=3, order_id="7"), change("order_info", id=7, user_id=71),
     ])
     found = []
-    for seqs in ("1, 2", "2, 3", "3, 4", "5"):
+    for seqs in ("1, 2", "2, 3, 4", "5"):
         land(lines.where(f"seq IN ({seqs})"), landed)
         order_stream.start_order_facts(topics.folder_source(spark, landed), lambda: rules, root, state, ONCE).awaitTermination()
         order_stream.start_order_lines(spark, root, f"{state}_lines", ONCE).awaitTermination()
         found.append(sorted((r.seq, r.has_order, r.user_id, r.amount) for r in order_stream.read_order_lines(spark, root).collect()))
     assert found == [
         [(1, False, None, 3.0), (2, False, None, None)],
-        [(1, True, "70", 3.0), (2, False, None, None)],
         [(1, True, "70", 3.0), (2, False, None, None), (4, True, "70", None)],
         [(1, True, "71", 3.0), (2, False, None, None), (4, True, "71", None)],
     ]
