@@ -8,6 +8,8 @@ the session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import logs as L
 from logroute.operators import rules as RU
-from logroute.plans import cdc_job, log_job
+from logroute.plans import buyer_reports, cdc_job, change_audit, log_job
 from logroute.plans import reports as REP
 from logroute.plans import shop_reports
 from logroute.sources import raw as R
 from logroute.sources import archive, jdbc, topics
 
+# The pages on the way from an item to its purchase, in order.
+PURCHASE_PAGES = ("good_detail", "cart", "trade", "payment")
+
 
 def _app_log(spark: SparkSession, folder: str) -> DataFrame:
     session.configure(spark)
@@ -385,6 +390,34 @@ def sku_daily_stats(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFr
     return shop_reports.sku_daily_stats(_app_log(spark, folder), _changes(spark, folder), tz)
 
 
+def purchase_funnel(
+    spark: SparkSession, folder: str, pages: Sequence[str] = PURCHASE_PAGES, within_hours: int = 24, tz: str = "UTC"
+) -> DataFrame:
+    """Devices per day that get from an item's page to the payment, step by step."""
+    return buyer_reports.purchase_funnel(_app_log(spark, folder), pages, within_hours * 3_600_000, tz)
+
+
+def order_attribution(spark: SparkSession, folder: str, within_days: int = 7) -> DataFrame:
+    """The app channels that brought each order's buyer in the days before."""
+    return buyer_reports.order_attribution(_app_log(spark, folder), _changes(spark, folder), within_days * 86_400_000)
+
+
+def order_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each order's total, lines and payments agree."""
+    return buyer_reports.order_settlement(_changes(spark, folder))
+
+
+def skus_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of skus that were ordered together, with their lift over chance."""
+    return buyer_reports.skus_bought_together(_changes(spark, folder))
+
+
+def change_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that do not find their row as an earlier change left it."""
+    session.configure(spark)
+    return change_audit.broken_changes(R.read_raw(spark, folder, R.DB_CHANGES))
+
+
 # ---------------------------------------------------------------- reports
 
 

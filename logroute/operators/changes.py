@@ -24,13 +24,14 @@ UNROUTED = "unrouted"
 REJECT = "reject"
 
 
-def parse_changes(raw: DataFrame) -> DataFrame:
+def parse_changes(raw: DataFrame, details: dict[str, Column] | None = None) -> DataFrame:
     """One row per distinct change record with its parsed fields.
 
     Columns: ``seq, received_at, value, ok, table_name, op, ts`` (commit time, epoch
     seconds), ``data`` (the object as ``map<string, variant>``), ``kept`` and ``reason`` (why a JSON
     object is dirty: no_table, no_data or empty_data; not_json_object for text
-    that is not one JSON object).
+    that is not one JSON object).  ``details`` names further columns, as expressions over
+    the parsed text ``_doc``.
     """
     distinct = R.one_per_seq(raw)
     parsed = distinct.withColumn("_doc", J.strict_object("value"))
@@ -47,6 +48,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         J.text(J.field(d, "$.type")).alias("op"),
         J.integer(J.field(d, "$.ts")).alias("ts"),
         data.alias("data"),
+        *[c.alias(name) for name, c in (details or {}).items()],
     )
     has_value = F.exists(F.map_values("data"), lambda v: ~F.is_variant_null(v))
     reason = (
