@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logroute.session import checkpoint_root
+from logroute.session import checkpoint_root, run_folder
 
 SALTS = 8
 
@@ -20,6 +20,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like `settled`, as a compressed table, for many rows of few columns."""
+    path = f"{run_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_hot(many: DataFrame, one: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
     """Joins `many` to the row of `one` that has its `key`, however often a key occurs.
 

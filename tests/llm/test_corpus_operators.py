@@ -332,8 +332,10 @@ def test_passages_are_found_behind_smaller_documents_with_parts_of_them(spark):
 
 def test_compact_windows_are_the_minima_of_long_runs():
     values = np.random.default_rng(9).integers(0, 2**63, 300).astype(np.uint64)
-    places, first, last = repeated_passages.compact_windows(values, 20)
-    assert set(places.tolist()) == {i + int(values[i : i + 20].argmin()) for i in range(281)}
+    places, first, last, starts = repeated_passages.compact_windows(values, 20)
+    minima = [i + int(values[i : i + 20].argmin()) for i in range(281)]
+    assert set(places.tolist()) == set(minima)
+    assert starts.tolist() == [minima.index(at) for at in places.tolist()]
     for at, a, b in zip(places.tolist(), first, last):
         assert values[a : b + 1].min() == values[at]
         assert (a == 0 or values[a - 1] < values[at]) and (b == 299 or values[b + 1] < values[at])
