@@ -412,6 +412,11 @@ def skus_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_reports.skus_bought_together(_changes(spark, folder))
 
 
+def customer_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices and accounts of each customer."""
+    return buyer_reports.customer_identity(_app_log(spark, folder), _changes(spark, folder))
+
+
 def change_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that do not find their row as an earlier change left it."""
     session.configure(spark)

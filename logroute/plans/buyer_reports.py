@@ -12,6 +12,7 @@ from logroute.functions import json as J
 from logroute.functions.time import event_day
 from logroute.operators import changes as C
 from logroute.operators import logs as L
+from logroute.operators.linked import linked_groups
 from logroute.operators.timelines import AFTER, BEFORE, around
 
 CENTS_OFF = 0.005
@@ -145,3 +146,38 @@ def skus_bought_together(changes: DataFrame) -> DataFrame:
     return pairs.join(held, "sku_id").join(others, "other_sku_id").select(
         "sku_id", "other_sku_id", "orders", share.alias("share"), (F.col("orders") * baskets / (F.col("held") * F.col("other_held"))).alias("lift")
     )
+
+
+def customer_identity(raw_logs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Devices and accounts, each with the customer it belongs to.
+
+    A record links its device and account; accounts are linked by a phone number or email
+    that both ever had.  Accounts with equal contacts are linked to the smallest of them, not
+    to each other.  A member is written as its kind and id, so a customer's smallest member
+    is its smallest account, or its device where it has none.
+    """
+
+    def member(kind: str, value: Column) -> Column:
+        return F.when(F.regexp_like(value, F.lit("\\S")), F.concat(F.lit(f"{kind}:"), value))
+
+    records = L.accepted(L.log_records(raw_logs, "UTC", ["mid"], {"uid": J.text(J.field("_doc", "$.common.uid"))}))
+    seen = records.select(member("device", F.col("mid")).alias("a"), member("account", F.col("uid")).alias("b")).distinct()
+
+    data = F.col("data")
+    contacts = F.array(*[F.struct(F.lit(c).alias("kind"), J.text(data[c]).alias("contact")) for c in ("phone_num", "email")])
+    users = C.clean(changes).where("table_name = 'user_info'").select(member("account", J.text(data["id"])).alias("a"), F.inline(contacts))
+    users = users.distinct()
+    reached = users.where(F.regexp_like("contact", F.lit("\\S")) & F.col("a").isNotNull())
+    first = reached.groupBy("kind", "contact").agg(F.min("a").alias("b"))
+    shared = reached.join(first, ["kind", "contact"]).select("a", "b")
+
+    groups = linked_groups(seen.union(shared))
+    members = seen.select(F.explode(F.array("a", "b")).alias("member")).union(users.select("a")).where("member IS NOT NULL").distinct()
+    members = members.join(groups, "member", "left").select("member", F.coalesce("label", "member").alias("customer"))
+    kind = F.substring_index("member", ":", 1)
+    sizes = members.groupBy("customer").agg(
+        F.count_if(kind == "device").alias("devices"), F.count_if(kind == "account").alias("accounts")
+    )
+    return members.join(sizes, "customer").select(
+        kind.alias("kind"), F.expr("substring(member, instr(member, ':') + 1)").alias("id"), "customer", "devices", "accounts"
+    )
