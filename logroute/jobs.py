@@ -22,7 +22,7 @@ from logroute.operators import logs as L
 from logroute.operators import rules as RU
 from logroute.plans import buyer_reports, cdc_job, change_audit, log_job
 from logroute.plans import reports as REP
-from logroute.plans import shop_reports
+from logroute.plans import recommendations, shop_reports
 from logroute.sources import raw as R
 from logroute.sources import archive, jdbc, topics
 
@@ -417,6 +417,12 @@ def customer_identity(spark: SparkSession, folder: str) -> DataFrame:
     return buyer_reports.customer_identity(_app_log(spark, folder), _changes(spark, folder))
 
 
+def sku_recommendations(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+    """The ``count`` skus that each user would like next."""
+    interests = recommendations.interest(_app_log(spark, folder), _changes(spark, folder))
+    return recommendations.recommend(interests, count)
+
+
 def change_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Changes that do not find their row as an earlier change left it."""
     session.configure(spark)
