@@ -1,17 +1,15 @@
 """What a stream remembers: the messages it has had and each device's first claim.
 
 Both live in Spark's keyed state, so they are recovered with the read position and a batch
-touches only the keys that its own messages have.  Messages seen are bitmaps of ``RANGE``
-neighbouring ``seq`` values, 4 KB each, and never expire: a copy is recognised and a new
-message accepted however late it comes.  Only ``mid``, ``seq`` and the day of a claim go
-through the state function; the messages themselves pass beside it.
+touches only the keys that its own messages have.  Neither expires: a copy is recognised and
+a new message accepted however late it comes.  A message seen costs its ``seq`` in the state,
+whether seqs are neighbours or far apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,50 +17,26 @@ from pyspark.sql import functions as F
 from logroute.functions.json import materialize
 from logroute.operators.rules import small_side
 
-RANGE_BITS = 15
-RANGE = 1 << RANGE_BITS
-
 CLAIMS = "mid STRING, first_seq BIGINT, first_day STRING"
-STATE = "seen BINARY, first_seq BIGINT, first_day STRING"
-RECALLED = "_repeated BIGINT, _before BOOLEAN, _mid STRING, first_seq BIGINT, first_day STRING, _new BOOLEAN"
-
-
-def _repeats(parts: Iterator[pd.DataFrame], state) -> pd.DataFrame:
-    """Messages of a range that came before or come several times now."""
-    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(RANGE, np.uint8)
-    now = np.zeros(RANGE, np.int64)
-    base = 0
-    for part in parts:
-        seqs = part["seq"].to_numpy(np.int64)
-        base = int(seqs[0]) >> RANGE_BITS << RANGE_BITS
-        now += np.bincount(seqs - base, minlength=RANGE)
-    repeated = np.flatnonzero((now > 1) | (now > 0) & (seen > 0))
-    state.update((np.packbits(seen | (now > 0)).tobytes(), None, None))
-    return pd.DataFrame({"_repeated": repeated + base, "_before": seen[repeated] > 0})
+STATE = "first_seq BIGINT, first_day STRING"
+RECALLED = "_mid STRING, first_seq BIGINT, first_day STRING, _new BOOLEAN"
 
 
-def _first_claim(mid: str, parts: Iterator[pd.DataFrame], state) -> pd.DataFrame:
+def _first_claim(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """The first claim of a device, in arrival order, and whether it is in this batch."""
     new = not state.exists
     if new:
-        firsts = (part.loc[part["seq"].idxmin()] for part in parts)
-        first = min(firsts, key=lambda row: row["seq"])
-        state.update((None, int(first["seq"]), first["day"]))
-    _, first_seq, first_day = state.get
-    return pd.DataFrame({"_mid": [mid], "first_seq": [first_seq], "first_day": [first_day], "_new": [new]})
-
-
-def _recall(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    found = _repeats(parts, state) if key[0] is None else _first_claim(key[0], parts, state)
-    yield found.reindex(columns=["_repeated", "_before", "_mid", "first_seq", "first_day", "_new"]).astype(
-        {"_repeated": "Int64", "_before": "boolean", "first_seq": "Int64", "_new": "boolean"}
-    )
+        least = ((part["seq"].to_numpy(), part["day"]) for part in parts)
+        state.update(min(((int(seq.min()), day.iat[seq.argmin()]) for seq, day in least), key=lambda claim: claim[0]))
+    first_seq, first_day = state.get
+    yield pd.DataFrame({"_mid": [key[0]], "first_seq": [first_seq], "first_day": [first_day], "_new": [new]})
 
 
 def with_memory(
     messages: DataFrame, claims: str | None = None, copies: bool = True, saved: str | None = None
 ) -> DataFrame:
-    """A stream's ``messages`` and, as rows among them, what is remembered about them.
+    """A stream's ``messages``, each once and none that came before, and, as rows among them,
+    what is remembered about their devices.
 
     ``claims`` is a condition on messages by which a device (``mid``) claims to be new on a
     ``day``.  Without ``copies`` no message is taken for a re-delivered one, which is right
@@ -71,41 +45,31 @@ def with_memory(
 
     ``recalled`` takes the batches apart.
     """
-    # Both uses read the same shuffle, so a batch is read and parsed once.
-    messages = materialize(messages.repartition("seq"))
-    none = F.lit(None)
-    keys = []
-    if copies:
-        keys.append(F.struct(none.cast("string").alias("mid"), F.shiftright("seq", RANGE_BITS).alias("range"), none.cast("string").alias("day")))
+    messages = messages.withColumn("_number", F.col("seq"))
     if claims:
-        device = F.struct("mid", none.cast("bigint").alias("range"), "day")
-        keys.append(F.when(F.expr(claims), device))
-    if not keys:
-        return messages
-    asked = messages.where("seq IS NOT NULL").select("seq", F.explode(F.array_compact(F.array(*keys))).alias("key")).select("seq", "key.*")
+        # All uses read the same shuffle, so a batch is read and parsed once.
+        messages = materialize(messages.repartition("_number"), "_number")
+    once = messages
+    if copies:
+        once = messages.where("seq IS NOT NULL").dropDuplicates(["_number"]).unionByName(messages.where("seq IS NULL"))
+    once = once.drop("_number")
+    if not claims:
+        return once
+    asked = messages.where(claims).where("seq IS NOT NULL").select("mid", "seq", "day")
     if saved:
         earlier = messages.sparkSession.readStream.schema(CLAIMS).parquet(saved)
-        earlier = earlier.select(F.col("first_seq").alias("seq"), "mid", none.cast("bigint").alias("range"), F.col("first_day").alias("day"))
-        asked = asked.unionByName(earlier)
-    memory = asked.groupBy("mid", "range").applyInPandasWithState(_recall, RECALLED, STATE, "append", "NoTimeout")
-    return messages.unionByName(memory, allowMissingColumns=True)
+        asked = asked.union(earlier.select("mid", "first_seq", "first_day"))
+    memory = asked.groupBy("mid").applyInPandasWithState(_first_claim, RECALLED, STATE, "append", "NoTimeout")
+    return once.unionByName(memory, allowMissingColumns=True)
 
 
 def recalled(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages of a batch of ``with_memory``, each once and none that came before, and
-    the first claims of the devices that claim in it: ``CLAIMS`` and ``new``, whether the
-    first claim is in this batch.
-
-    Only messages with copies are compared with each other, so the text of all others stays
-    in place.
-    """
-    if "_repeated" not in batch.columns:
+    """The messages of a batch of ``with_memory`` and the first claims of the devices that
+    claim in it: ``CLAIMS`` and ``new``, whether the first claim is in this batch."""
+    if "_mid" not in batch.columns:
         return batch, batch.sparkSession.createDataFrame([], f"{CLAIMS}, new BOOLEAN")
-    repeats = small_side(batch.where("_repeated IS NOT NULL").select(F.col("_repeated").alias("seq"), "_before"))
     remembered = [field.split()[0] for field in RECALLED.split(", ")]
-    messages = batch.where("_repeated IS NULL AND _mid IS NULL").drop(*remembered)
-    copies = messages.join(repeats.where("NOT _before"), "seq", "left_semi").dropDuplicates(["seq"])
-    messages = messages.join(repeats, "seq", "left_anti").unionByName(copies)
+    messages = batch.where("_mid IS NULL").drop(*remembered)
     claims = batch.where("_mid IS NOT NULL").select(F.col("_mid").alias("mid"), "first_seq", "first_day", F.col("_new").alias("new"))
     return messages, small_side(claims)
 

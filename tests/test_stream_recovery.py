@@ -96,6 +96,20 @@ def test_memory_drops_copies_and_keeps_first_claims(spark, tmp_path):
     ]
 
 
+def test_messages_far_apart_cost_no_state_function_calls(spark, tmp_path):
+    """Seqs made from clock times are far apart; only devices go through the state function."""
+    landed, state = str(tmp_path / "landed"), str(tmp_path / "state")
+    land(spark.range(3_000).selectExpr("id * 10000000000 AS seq", "string(id % 2) AS mid", "'d' AS day"), landed)
+    stream = memory.with_memory(spark.readStream.schema("seq BIGINT, mid STRING, day STRING").parquet(landed), "mid = '1'")
+    counts = []
+    batches = memory.each_batch(lambda messages, claims, _: counts.append((messages.count(), claims.count())))
+    query = stream.writeStream.foreachBatch(batches).option("checkpointLocation", state).trigger(**ONCE).start()
+    query.awaitTermination()
+    kept = {x["operatorName"]: x["numRowsTotal"] for x in json.loads(query.lastProgress.json)["stateOperators"]}
+    assert counts == [(3_000, 1)]
+    assert kept == {"dedupe": 3_000, "applyInPandasWithState": 1}
+
+
 def test_late_lines_are_restored_in_their_place(spark, tmp_path):
     landed, kept, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
     lines = raw_frame(spark, ["one", None, "three\nand more", "", "five", "six"])
