@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from logroute import jobs
 from logroute.functions import json as J
 from logroute.functions.time import event_day
 
@@ -44,6 +45,17 @@ def test_typed_extraction(spark):
     assert rows[0].start_size == 0
 
 
+def test_setting_a_field_parses_each_message_once(spark, tmp_path):
+    raw = spark.createDataFrame([(1, None, '{"common":{"is_new":"1"}}')], "seq BIGINT, received_at TIMESTAMP, value STRING")
+    raw.write.parquet(str(tmp_path / "app_log_raw.parquet"))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(")
+
+    alone = parses(raw.select(J.strict_object("value")))
+    assert parses(jobs.json_set_field(spark, str(tmp_path))) == alone > 0
+
+
 def test_set_path_keeps_everything_else(spark):
     import json
 
