@@ -64,19 +64,20 @@ def _complete(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     known = text.split("\n") if text else []
     new, changed = {}, False
     for part in parts:
-        new.update(dict.fromkeys(part["line"].dropna()))
-        orders = part[part["line"].isna()]
-        if len(orders):
-            last = orders.loc[orders["seq"].idxmax()]
-            if order_seq is None or last["seq"] > order_seq:
-                order_seq, user_id, province_id = int(last["seq"]), last["user_id"], last["province_id"]
-                changed = True
+        # Most orders have a few rows, for which plain values are faster than pandas operations.
+        for line, seq, *order in zip(*(part[name].tolist() for name in ("line", "seq", "user_id", "province_id"))):
+            if isinstance(line, str):
+                new[line] = None
+            elif order_seq is None or seq > order_seq:
+                order_seq, changed = int(seq), True
+                user_id, province_id = (value if isinstance(value, str) else None for value in order)
     new = [line for line in new if line not in known]
     state.update((order_seq, user_id, province_id, "\n".join(known + new)))
     lines = known + new if changed else new
+    n = len(lines)
     yield pd.DataFrame({
-        "line": lines, "has_order": order_seq is not None, "user_id": user_id, "province_id": province_id
-    }, index=range(len(lines))).astype({"has_order": bool, "user_id": object, "province_id": object})
+        "line": lines, "has_order": [order_seq is not None] * n, "user_id": [user_id] * n, "province_id": [province_id] * n
+    })
 
 
 def start_order_lines(spark: SparkSession, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
