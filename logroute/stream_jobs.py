@@ -23,6 +23,8 @@ from logroute.streaming import cdc_stream, ingest, log_stream, order_stream
 
 ONCE = {"availableNow": True}
 PARTS = 2
+# Landed files stay small, so that a batch is read by many tasks of like size.
+FILE_MESSAGES = 50_000
 
 
 def _work_folder(spark: SparkSession, name: str) -> str:
@@ -42,7 +44,7 @@ def _run_in_parts(
     for cut in [*cuts[:-1], None]:
         part = raw if lower is None else raw.where(F.col("seq") > lower)
         part = part if cut is None else part.where(F.col("seq") <= cut)
-        part.write.mode("append").parquet(f"{work}/landed")
+        part.write.mode("append").option("maxRecordsPerFile", FILE_MESSAGES).parquet(f"{work}/landed")
         source = topics.folder_source(spark, f"{work}/landed", starting, checkpoint=f"{work}/checkpoint")
         start(source).awaitTermination()
         lower = cut

@@ -51,9 +51,11 @@ def corrected_batches(write: Callable[[DataFrame, DataFrame, int], None]) -> Cal
     """
 
     def process(messages: DataFrame, devices: DataFrame, batch_id: int) -> None:
-        accepted = L.correct_claims(L.accepted(messages), devices)
-        rejected = messages.where("reason IS NOT NULL").withColumn("is_new", F.lit(None).cast("string"))
-        write(accepted.unionByName(rejected), devices.where("new").drop("new"), batch_id)
+        # Only a claim can change, so all other messages pass by in one step.
+        claimed = L.correct_flags(messages.where(NEW_VISITOR_CLAIM), devices).drop("first_day")
+        others = messages.where(~F.coalesce(F.expr(NEW_VISITOR_CLAIM), F.lit(False)))
+        others = others.withColumn("is_new", F.when(F.col("reason").isNull(), F.col("is_new_in")))
+        write(claimed.unionByName(others), devices.where("new").drop("new"), batch_id)
 
     return each_batch(process)
 

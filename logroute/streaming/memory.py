@@ -1,7 +1,7 @@
 """What a stream remembers: the messages it has had and each device's first claim.
 
 Both live in Spark's keyed state, so they are recovered with the read position and a batch
-touches only the keys that its own messages have.  Neither expires: a copy is recognised and
+touches only the seqs and groups of devices that its own messages have.  Neither expires: a copy is recognised and
 a new message accepted however late it comes.  A message seen costs its ``seq`` in the state,
 whether seqs are neighbours or far apart.
 """
@@ -18,18 +18,29 @@ from logroute.functions.json import materialize
 from logroute.operators.rules import small_side
 
 CLAIMS = "mid STRING, first_seq BIGINT, first_day STRING"
-STATE = "first_seq BIGINT, first_day STRING"
+STATE = "mids ARRAY<STRING>, seqs ARRAY<BIGINT>, days ARRAY<STRING>"
 RECALLED = "_mid STRING, first_seq BIGINT, first_day STRING, _new BOOLEAN"
 
-
-def _first_claim(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The first claim of a device, in arrival order, and whether it is in this batch."""
-    new = not state.exists
+# Devices are remembered in so many groups.  A batch calls the state function once for each
+# group that it touches, however many devices claim; streams that have begun rely on the number.
+GROUPS = 4096
+
+
+def _first_claims(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The first claims, in arrival order, of the group's devices that claim in this batch, and
+    whether they are in it."""
+    known = {mid: (seq, day) for mid, seq, day in zip(*state.get)} if state.exists else {}
+    asked, new = set(), {}
+    for part in parts:
+        for mid, seq, day in zip(part["mid"], part["seq"].tolist(), part["day"]):
+            asked.add(mid)
+            if mid not in known and (mid not in new or seq < new[mid][0]):
+                new[mid] = (seq, day)
     if new:
-        least = ((part["seq"].to_numpy(), part["day"]) for part in parts)
-        state.update(min(((int(seq.min()), day.iat[seq.argmin()]) for seq, day in least), key=lambda claim: claim[0]))
-    first_seq, first_day = state.get
-    yield pd.DataFrame({"_mid": [key[0]], "first_seq": [first_seq], "first_day": [first_day], "_new": [new]})
+        known |= new
+        state.update(([*known], *map(list, zip(*known.values()))))
+    rows = [(mid, *known[mid], mid in new) for mid in asked]
+    yield pd.DataFrame(rows, columns=["_mid", "first_seq", "first_day", "_new"])
 
 
 def with_memory(
@@ -59,7 +70,8 @@ def with_memory(
     if saved:
         earlier = messages.sparkSession.readStream.schema(CLAIMS).parquet(saved)
         asked = asked.union(earlier.select("mid", "first_seq", "first_day"))
-    memory = asked.groupBy("mid").applyInPandasWithState(_first_claim, RECALLED, STATE, "append", "NoTimeout")
+    groups = asked.withColumn("_group", F.pmod(F.hash("mid"), F.lit(GROUPS))).groupBy("_group")
+    memory = groups.applyInPandasWithState(_first_claims, RECALLED, STATE, "append", "NoTimeout")
     return once.unionByName(memory, allowMissingColumns=True)
 
 

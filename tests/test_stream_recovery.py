@@ -110,6 +110,29 @@ def test_messages_far_apart_cost_no_state_function_calls(spark, tmp_path):
     assert kept == {"dedupe": 3_000, "applyInPandasWithState": 1}
 
 
+def test_devices_of_a_group_share_one_state_call(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(memory, "GROUPS", 4)
+    landed, state, schema = str(tmp_path / "landed"), str(tmp_path / "state"), "seq BIGINT, mid STRING, day STRING"
+    found = []
+
+    def process(messages, claims, batch):
+        found.append({r.mid: (r.first_seq, r.first_day, r.new) for r in claims.collect()})
+
+    for start, devices in ((0, 200), (1_000, 300)):
+        # Two claims of every device, the later one first.
+        claims = spark.range(2 * devices).selectExpr(f"{start} + {2 * devices} - id AS seq", f"string(id % {devices}) AS mid", f"'d{start}' AS day")
+        land(claims, landed)
+        stream = memory.with_memory(spark.readStream.schema(schema).parquet(landed), "mid IS NOT NULL")
+        query = stream.writeStream.foreachBatch(memory.each_batch(process)).option("checkpointLocation", state).trigger(**ONCE).start()
+        query.awaitTermination()
+        kept = {x["operatorName"]: x["numRowsTotal"] for x in json.loads(query.lastProgress.json)["stateOperators"]}
+        assert kept["applyInPandasWithState"] == 4
+    first = {str(i): (200 - i, "d0") for i in range(200)}
+    assert found[0] == {mid: (*claim, True) for mid, claim in first.items()}
+    later = {str(i): (1_300 - i, "d1000", True) for i in range(200, 300)}
+    assert found[1] == {mid: (*claim, False) for mid, claim in first.items()} | later
+
+
 def test_late_lines_are_restored_in_their_place(spark, tmp_path):
     landed, kept, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
     lines = raw_frame(spark, ["one", None, "three\nand more", "", "five", "six"])
