@@ -330,6 +330,17 @@ def test_passages_are_found_behind_smaller_documents_with_parts_of_them(spark):
     assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words, r.source_first_word) for r in got) == [(3 + i, i, 60, 50, 106) for i in range(3)]
 
 
+def test_changed_passages_are_found_behind_smaller_documents_with_parts_of_them(spark):
+    rng = random.Random(21)
+    around = lambda inner: " ".join([invented(rng, 60), *inner, invented(rng, 60)])
+    passages = [invented(rng, 56).split() for _ in range(60)]
+    parts = [around(x[:30]) for x in passages] + [around(x[-25:]) for x in passages]
+    changed = [around([*x[:28], "other", *x[29:]]) for x in passages]
+    got = repeated_passages.repeated_passages(frame(spark, parts + [around(x) for x in passages] + changed)).collect()
+    assert {(r.doc_id - 60, r.source_id) for r in got} <= {(i, i) for i in range(120, 180)}
+    assert len({r.doc_id for r in got}) >= 54
+
+
 def test_compact_windows_are_the_minima_of_long_runs():
     values = np.random.default_rng(9).integers(0, 2**63, 300).astype(np.uint64)
     places, first, last, starts = repeated_passages.compact_windows(values, 20)
