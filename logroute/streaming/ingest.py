@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.functions.time import utc_date
+from logroute.session import start_stream
 from logroute.sources import archive
 from logroute.sources.topics import RAW_LOG_TOPIC, write_kafka_topics
 from logroute.streaming.log_stream import SERVICE_TRIGGER
@@ -54,7 +55,7 @@ def start_ingest(
 ) -> StreamingQuery:
     batches = ingest_batch(archive_root, topic_root, kafka)
     writer = with_memory(raw_stream).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    return start_stream(raw_stream.sparkSession, writer.trigger(**(trigger or SERVICE_TRIGGER)))
 
 
 def read_published(spark: SparkSession, topic_root: str) -> DataFrame:

@@ -48,6 +48,20 @@ def test_ingest_keeps_late_lines_drops_copies_and_survives_a_lost_commit(spark,
     assert run() == [1, 2, 3, 9, 10]
 
 
+def test_a_stream_keeps_state_in_few_partitions(spark, tmp_path):
+    """However many partitions the session asks for, two a core hold the state."""
+    landed, kept, topic, state = (str(tmp_path / x) for x in ("landed", "archive", "topic", "state"))
+    land(raw_frame(spark, ["a", "b"]), landed)
+    most, before = 2 * spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 3))
+    try:
+        ingest.start_ingest(topics.folder_source(spark, landed), kept, topic, state, ONCE).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([x for x in os.listdir(f"{state}/state/0") if x.isdigit()]) == most
+
+
 def test_topic_names_stay_text(spark, tmp_path):
     topics.write_folder_topics(spark.createDataFrame([("007", 1, "x")], "topic STRING, seq BIGINT, value STRING"), str(tmp_path / "t"))
     assert topics.read_folder_topics(spark, str(tmp_path / "t")).first().topic == "007"
