@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logroute.operators import logs as L
-from logroute.session import path_exists
+from logroute.session import path_exists, start_stream
 from logroute.sources import topics
 from logroute.streaming.memory import each_batch, with_memory
 
@@ -152,7 +152,7 @@ def start_log_job(
     writer = writer.trigger(**(trigger or SERVICE_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_stream(raw_stream.sparkSession, writer)
 
 
 # Stored layout of the job's outputs; ``batch`` and ``topic`` are folder partitions.
