@@ -13,7 +13,7 @@ position and the state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,12 @@ OUTPUT_COLUMNS = (
 NEW_VISITOR_CLAIM = "reason IS NULL AND is_new_in = '1'"
 
 
-def parsed_messages(raw_stream: DataFrame, tz: str = "UTC", copies: bool = True, saved: str | None = None) -> DataFrame:
-    """The parsed and checked messages of a stream with what it remembers about them."""
-    return with_memory(L.parse_app_log(raw_stream, tz), NEW_VISITOR_CLAIM, copies, saved)
+def parsed_messages(
+    raw_stream: DataFrame, tz: str = "UTC", copies: bool = True, saved: str | None = None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The parsed and checked messages of a stream, or only some ``columns`` of them, with
+    what it remembers about them."""
+    return with_memory(L.parse_app_log(raw_stream, tz).select(*columns), NEW_VISITOR_CLAIM, copies, saved)
 
 
 def corrected_batches(write: Callable[[DataFrame, DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -217,8 +220,10 @@ def start_daily_new_visitors(
     raw_stream: DataFrame, root: str, checkpoint: str, tz: str = "UTC", trigger: dict | None = None
 ) -> StreamingQuery:
     batches = corrected_batches(daily_counts_batch(root))
-    writer = parsed_messages(raw_stream, tz).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    # Counting needs no text, so none is shuffled.
+    parsed = parsed_messages(raw_stream, tz, columns=["seq", "mid", "day", "is_new_in", "reason"])
+    writer = parsed.writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
+    return start_stream(raw_stream.sparkSession, writer.trigger(**(trigger or SERVICE_TRIGGER)))
 
 
 def read_daily_new_visitors(spark: SparkSession, root: str) -> DataFrame:
