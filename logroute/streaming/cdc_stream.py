@@ -26,7 +26,7 @@ from logroute.operators import changes as C
 from logroute.operators import dimensions as D
 from logroute.operators import rules as RU
 from logroute.plans import cdc_job
-from logroute.session import numbered_files, path_exists
+from logroute.session import numbered_files, path_exists, start_stream
 from logroute.sources import topics
 from logroute.streaming.log_stream import SERVICE_TRIGGER
 from logroute.streaming.memory import each_batch, with_memory
@@ -120,7 +120,7 @@ def start_cdc_job(
     """Start the change job; ``rules_reader`` is called at the start of every batch."""
     batches = each_batch(process_batch(rules_reader, root, kafka))
     writer = with_memory(raw_stream).writeStream.foreachBatch(batches).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    return start_stream(raw_stream.sparkSession, writer.trigger(**(trigger or SERVICE_TRIGGER)))
 
 
 def read_decisions(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logroute.operators import changes as C
 from logroute.operators import rules as RU
 from logroute.plans import shop_reports
-from logroute.session import path_exists
+from logroute.session import path_exists, start_stream
 from logroute.streaming.log_stream import SERVICE_TRIGGER
 from logroute.streaming.memory import each_batch, with_memory
 
@@ -55,7 +55,7 @@ def start_order_facts(
         facts.write.mode("overwrite").parquet(f"{root}/facts/batch={batch_id}")
 
     writer = with_memory(raw_stream).writeStream.foreachBatch(each_batch(process)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    return start_stream(raw_stream.sparkSession, writer.trigger(**(trigger or SERVICE_TRIGGER)))
 
 
 def _complete(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -96,7 +96,7 @@ def start_order_lines(spark: SparkSession, root: str, checkpoint: str, trigger:
         _complete, COMPLETED, ORDER_STATE, "append", "NoTimeout"
     )
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or SERVICE_TRIGGER)).start()
+    return start_stream(spark, writer.trigger(**(trigger or SERVICE_TRIGGER)))
 
 
 def read_order_lines(spark: SparkSession, root: str) -> DataFrame:
