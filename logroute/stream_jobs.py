@@ -84,7 +84,10 @@ def visitor_state_handover(spark: SparkSession, folder: str, cut: int | None = N
     raw = R.read_raw(spark, folder, R.APP_LOG)
     if cut is None:
         cut = raw.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    accepted = L.accepted(L.log_records(raw.where(F.col("seq") <= cut), tz))
+    # Parsed once, without the text, for the first claims and for the flags.
+    records = L.log_records(raw.where(F.col("seq") <= cut), tz, ["mid", "ts", "day", "is_new_in"])
+    L.accepted(records).write.parquet(f"{work}/accepted")
+    accepted = spark.read.parquet(f"{work}/accepted")
     L.first_visit_days(accepted).select("mid", "first_seq", "first_day").write.parquet(f"{work}/saved")
     saved = spark.read.parquet(f"{work}/saved")
     columns = ["seq", "mid", "ts", "day", "is_new_in", "is_new"]

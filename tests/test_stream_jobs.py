@@ -5,6 +5,7 @@ import glob
 import os
 
 import pytest
+from conftest import raw_frame, write_tables
 from pyspark.sql import functions as F
 
 from logroute import jobs, stream_jobs
@@ -46,6 +47,14 @@ def test_handover_at_any_message(spark, data_dir):
         assert same_rows(stream_jobs.visitor_state_handover(spark, folder, cut), expected)
 
 
+def test_handover_parses_the_batch_part_once(spark, tmp_path):
+    line = '{"common": {"mid": "m", "is_new": "1"}, "ts": 1772380800000, "page": {"page_id": "p"}}'
+    folder = write_tables(spark, str(tmp_path), app_log_raw=raw_frame(spark, [line] * 4))
+    flags = stream_jobs.visitor_state_handover(spark, folder)
+    assert not [name for name in flags.inputFiles() if "app_log_raw" in name]
+    assert sorted((r.seq, r.is_new) for r in flags.collect()) == [(n, "1") for n in range(1, 5)]
+
+
 def test_late_copies_give_no_new_rows(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     raw = R.read_raw(spark, folder, R.APP_LOG)
